@@ -14,7 +14,7 @@ DAYFIRST_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 def parse_dayfirst_date(text: Column) -> Column:
     """``D/M/YYYY`` text to a date; anything else, or an impossible date, is null."""
     return F.when(text.rlike(DAYFIRST_PATTERN),
-                  F.try_to_date(text, F.lit("d/M/yyyy")))
+                  F.try_to_date(text, "d/M/yyyy"))
 
 
 def parse_sales(text: Column) -> Column:
