@@ -222,8 +222,8 @@ def warehouse_db_load(spark, data_dir, url: str, batch_size: int = 500, properti
 
 def _stream_to_end(spark, data_dir) -> str:
     target = output_dir(spark, "stream_export_ingest", data_dir)
-    ingest.run_to_end(spark, table_path(data_dir, "order_export"), f"{target}/table",
-                      f"{target}/checkpoint")
+    ingest.run_to_end(spark, data_dir, f"{target}/table", f"{target}/checkpoint",
+                      file_pattern="order_export.parquet")
     return f"{target}/table"
 
 

@@ -71,15 +71,18 @@ def monthly_totals(lines: DataFrame) -> DataFrame:
 
 def start_export_stream(spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str,
                         max_files_per_trigger: int | None = None, available_now: bool = True,
-                        refresh_kpis: bool = True):
-    """Start the ingest stream; returns the running ``StreamingQuery``.
+                        refresh_kpis: bool = True, file_pattern: str | None = None):
+    """Start the ingest stream over the landing folder ``source``; returns the ``StreamingQuery``.
 
-    With ``available_now`` the stream processes every file present and
-    stops; otherwise it keeps polling for new files.
+    ``file_pattern`` restricts the stream to matching file names. With
+    ``available_now`` the stream processes every file present and stops;
+    otherwise it keeps polling for new files.
     """
     reader = spark.readStream.schema(schema.EXPORT)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if file_pattern:
+        reader = reader.option("pathGlobFilter", file_pattern)
     stream = _line_rows(reader.parquet(source))
 
     def land(batch: DataFrame, batch_id: int) -> None:
