@@ -179,12 +179,13 @@ def category_revenue_share(wh: Warehouse) -> DataFrame:
     subs = views.category_performance(wh)
     cats = subs.groupBy("category").agg(F.sum("revenue").alias("revenue"))
     everything = Window.partitionBy()
-    share = F.try_divide(F.lit(100) * F.col("revenue"), F.sum("revenue").over(everything))
-    shares = cats.withColumn("_share", share)
-    out = shares.select(
-        "category", "revenue", F.round("_share", 2).alias("pct_of_total"),
-        F.round(F.max("_share").over(everything) - F.min("_share").over(everything), 2)
-        .alias("spread_pct"))
+    total = F.sum("revenue").over(everything)
+    # The largest share minus the smallest is 100 * (max - min) / |total|:
+    # one exact division, rounded once.
+    spread = percent(F.max("revenue").over(everything) - F.min("revenue").over(everything),
+                     F.abs(total), 2)
+    out = cats.select("category", "revenue", percent(F.col("revenue"), total, 2).alias("pct_of_total"),
+                      spread.alias("spread_pct"))
     return _typed(out, "category string, revenue decimal(32,4), pct_of_total decimal(38,2), "
                        "spread_pct decimal(38,2)")
 

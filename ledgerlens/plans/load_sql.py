@@ -53,12 +53,12 @@ SELECT row_id AS order_item_id, order_id, {dayfirst_date('order_date')} AS order
        {dayfirst_date('ship_date')} AS ship_date, ship_mode, customer_id, customer_name, segment,
        country, city, state, {postal_norm('postal_code')} AS postal_code, {REGION_ID} AS region_id,
        product_id, category, sub_category, product_name, {sales_value('sales')} AS sales,
-       source_file, extracted_at
+       source_file, timezone('UTC', extracted_at) AS extracted_at
 FROM order_export
 """
 
 DEDUP_EXPORT_LINES_SQL = """
-SELECT * EXCLUDE (rn) FROM (
+SELECT * EXCLUDE (rn, extracted_at), timezone('UTC', extracted_at) AS extracted_at FROM (
   SELECT *, row_number() OVER (PARTITION BY row_id ORDER BY extracted_at DESC, source_file DESC) AS rn
   FROM order_export)
 WHERE rn = 1

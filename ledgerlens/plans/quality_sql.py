@@ -122,7 +122,8 @@ _REASONS = ", ".join([
                       "OR coalesce(length(city) > 100, false) OR coalesce(length(product_name) > 255, false)"),
 ])
 EXPORT_QUARANTINE_SQL = f"""
-SELECT row_id, source_file, extracted_at, reasons, len(reasons) = 0 AS is_clean
+SELECT row_id, source_file, timezone('UTC', extracted_at) AS extracted_at, reasons,
+       len(reasons) = 0 AS is_clean
 FROM (SELECT row_id, source_file, extracted_at,
              list_filter([{_REASONS}], lambda r: r IS NOT NULL) AS reasons
       FROM order_export)

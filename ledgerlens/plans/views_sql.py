@@ -59,13 +59,18 @@ SELECT order_year, order_month, printf('%04d-%02d-01', order_year, order_month)
 FROM w
 """
 
-_CUSTOMER_LINES = """
+def customer_lines(customers: str = "customers", headers: str = "order_headers",
+                   items: str = "order_items") -> str:
+    return f"""
 SELECT c.customer_id, c.customer_name, c.segment, o.order_id, o.order_date, oi.sales
-FROM customers c
-JOIN order_headers o ON c.customer_id = o.customer_id
-JOIN order_items oi ON o.order_id = oi.order_id
+FROM {customers} c
+JOIN {headers} o ON c.customer_id = o.customer_id
+JOIN {items} oi ON o.order_id = oi.order_id
 """
 
+
+_CUSTOMER_LINES = customer_lines()
+
 TOP_CUSTOMERS_SQL = f"""
 WITH l AS ({_CUSTOMER_LINES}),
 g AS (
@@ -126,14 +131,17 @@ FROM g
 
 _TIE = "customer_id ASC NULLS FIRST, customer_name ASC NULLS FIRST, segment ASC NULLS FIRST"
 
-CUSTOMER_RFM_SQL = f"""
-WITH l AS ({_CUSTOMER_LINES}),
+def customer_rfm_sql(customers: str = "customers", headers: str = "order_headers",
+                     items: str = "order_items") -> str:
+    """RFM scores over the given tables; recency counts back from their latest order date."""
+    return f"""
+WITH l AS ({customer_lines(customers, headers, items)}),
 g AS (
   SELECT customer_id, customer_name, segment, max(order_date) AS last_d,
          count(DISTINCT order_id) AS freq, sum(sales) AS mon
   FROM l GROUP BY customer_id, customer_name, segment),
 s AS (
-  SELECT g.*, CAST((SELECT max(order_date) FROM order_headers) - last_d AS INTEGER) AS recency
+  SELECT g.*, CAST((SELECT max(order_date) FROM {headers}) - last_d AS INTEGER) AS recency
   FROM g),
 t AS (
   SELECT *,
@@ -152,6 +160,9 @@ SELECT customer_id, customer_name, segment, recency AS recency_days,
 FROM t
 """
 
+
+CUSTOMER_RFM_SQL = customer_rfm_sql()
+
 TOP_PRODUCTS_PER_CATEGORY_SQL = """
 WITH g AS (
   SELECT p.category, p.sub_category, p.product_id, p.product_name,
