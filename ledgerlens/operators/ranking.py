@@ -29,7 +29,11 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.session import ensure_checkpoint_dir
+
 KINDS = ("row_number", "rank", "dense_rank", "ntile")
+# Cut points are literals in the plan; this keeps the plan small.
+MAX_BUCKETS = 1024
 
 
 @dataclass(frozen=True)
@@ -59,41 +63,49 @@ def desc(name: str, nulls_first: bool | None = None) -> SortKey:
     return SortKey(name, True, nulls_first)
 
 
-def _key_after(key: SortKey, cut) -> tuple[Column, Column]:
-    """(row sorts strictly after the cut value, row equals the cut value) for one key."""
-    x = F.col(key.name)
+def _sql_literal(value, dtype) -> str:
+    """A typed SQL literal; text goes through its UTF-8 bytes so nothing needs escaping."""
+    if isinstance(value, str):
+        return f"CAST(X'{value.encode('utf-8').hex()}' AS STRING)"
+    if isinstance(value, bool):
+        return "TRUE" if value else "FALSE"
+    return f"CAST('{value}' AS {dtype.simpleString()})"
+
+
+def _key_after(key: SortKey, cut, dtype) -> tuple[str, str]:
+    """SQL for (row sorts strictly after the cut value, row equals the cut value) on one key."""
+    x = f"`{key.name}`"
     if cut is None:
-        after = x.isNotNull() if key.nulls_go_first else F.lit(False)
-        return after, x.isNull()
-    value = F.lit(cut)
-    beyond = (x < value) if key.descending else (x > value)
-    if key.nulls_go_first:
-        after = x.isNotNull() & beyond
-    else:
-        after = x.isNull() | beyond
-    return after, x.eqNullSafe(value)
-
-
-def _row_after(keys: Sequence[SortKey], cut: Sequence) -> Column:
-    """The row's full key sorts strictly after ``cut`` (lexicographic)."""
+        after = f"({x} IS NOT NULL)" if key.nulls_go_first else "FALSE"
+        return after, f"({x} IS NULL)"
+    value = _sql_literal(cut, dtype)
+    beyond = f"({x} < {value})" if key.descending else f"({x} > {value})"
+    after = (f"({x} IS NOT NULL AND {beyond})" if key.nulls_go_first
+             else f"({x} IS NULL OR {beyond})")
+    return after, f"({x} = {value})"
+
+
+def _row_after(keys: Sequence[SortKey], cut: Sequence, dtypes) -> str:
+    """SQL: the row's full key sorts strictly after ``cut`` (lexicographic)."""
     result = None
     for key, value in reversed(list(zip(keys, cut))):
-        after, equal = _key_after(key, value)
-        result = after if result is None else (after | (equal & result))
+        after, equal = _key_after(key, value, dtypes[key.name])
+        result = after if result is None else f"({after} OR ({equal} AND {result}))"
     return result
 
 
-def _bucket_expr(keys: Sequence[SortKey], cuts: Sequence[Sequence]) -> Column:
+def _bucket_expr(keys: Sequence[SortKey], cuts: Sequence[Sequence], dtypes) -> Column:
     """Number of cut points that sort strictly before the row, by binary search."""
 
-    def search(lo: int, hi: int) -> Column:
+    def search(lo: int, hi: int) -> str:
         # Answer lies in [lo, hi]: cuts[lo-1] is before the row, cuts[hi] is not.
         if lo == hi:
-            return F.lit(lo)
+            return str(lo)
         mid = (lo + hi + 1) // 2
-        return F.when(_row_after(keys, cuts[mid - 1]), search(mid, hi)).otherwise(search(lo, mid - 1))
+        return (f"CASE WHEN {_row_after(keys, cuts[mid - 1], dtypes)} "
+                f"THEN {search(mid, hi)} ELSE {search(lo, mid - 1)} END")
 
-    return search(0, len(cuts))
+    return F.expr(search(0, len(cuts)))
 
 
 def _conf_int(df: DataFrame, key: str, default: int) -> int:
@@ -110,77 +122,153 @@ def _ntile_from_position(pos: Column, n: Column, tiles: int) -> Column:
         .otherwise(r + F.floor(F.try_divide(pos - 1 - big, q)) + 1).cast("int")
 
 
-def add_rank(df: DataFrame, order: Sequence[SortKey], out: str, kind: str = "row_number",
-             partition_by: Sequence[str] = (), tiles: int | None = None,
-             buckets: int | None = None, sample_rows: int | None = None,
-             seed: int = 17) -> DataFrame:
-    """Add ``out``: the window function ``kind`` over ``partition_by`` ordered by ``order``.
+class _Descending:
+    """Sort wrapper that reverses the order of a value."""
 
-    ``partition_by`` is meant for few partitions (segments, categories);
-    many small partitions are better served by a native partitioned window.
-    """
-    if kind not in KINDS:
-        raise ValueError(f"unknown ranking kind {kind!r}")
-    if kind == "ntile" and not tiles:
-        raise ValueError("ntile needs a tile count")
-    parts = list(partition_by)
-    order = list(order)
-    spark = df.sparkSession
-    if buckets is None:
-        buckets = _conf_int(df, "ledgerlens.ranking.buckets",
-                            2 * _conf_int(df, "spark.sql.shuffle.partitions", 200))
-    buckets = max(2, buckets)
-    if sample_rows is None:
-        sample_rows = _conf_int(df, "ledgerlens.ranking.sampleRows", 64 * buckets)
+    __slots__ = ("value",)
+
+    def __init__(self, value):
+        self.value = value
+
+    def __lt__(self, other):
+        return other.value < self.value
+
+    def __eq__(self, other):
+        return self.value == other.value
+
+
+def _python_sort_key(keys: Sequence[SortKey]):
+    """Sort key for collected rows matching Spark's order (binary text order)."""
 
-    full_keys = [asc(p, True) for p in parts] + order
-    key_names = [k.name for k in full_keys]
-    sample = (df.select(*key_names).orderBy(F.rand(seed)).limit(sample_rows + 1))
-    sorted_sample = spark.createDataFrame(sample.collect(), sample.schema) \
-        .orderBy(*[k.sort_column() for k in full_keys]).collect()
-
-    window_order = [k.sort_column() for k in order]
-    if len(sorted_sample) <= sample_rows:
-        # The whole input fits in the sample: a native window is bounded.
-        w = Window.partitionBy(*parts).orderBy(*window_order)
-        fn = {"row_number": F.row_number(), "rank": F.rank(),
-              "dense_rank": F.dense_rank()}.get(kind) if kind != "ntile" else F.ntile(tiles)
-        return df.withColumn(out, fn.over(w).cast("int"))
-
-    step = len(sorted_sample) / buckets
+    def key(row):
+        parts = []
+        for k in keys:
+            value = row[k.name]
+            if value is None:
+                parts.append((0 if k.nulls_go_first else 2, 0))
+            else:
+                parts.append((1, _Descending(value) if k.descending else value))
+        return parts
+
+    return key
+
+
+@dataclass(frozen=True)
+class RankSpec:
+    """One ranking column: window function ``kind`` over ``partition_by`` ordered by ``order``."""
+
+    out: str
+    order: tuple
+    kind: str = "row_number"
+    partition_by: tuple = ()
+    tiles: int | None = None
+
+    def __post_init__(self):
+        if self.kind not in KINDS:
+            raise ValueError(f"unknown ranking kind {self.kind!r}")
+        if self.kind == "ntile" and not self.tiles:
+            raise ValueError("ntile needs a tile count")
+
+    def native(self) -> Column:
+        w = Window.partitionBy(*self.partition_by).orderBy(*[k.sort_column() for k in self.order])
+        if self.kind == "ntile":
+            return F.ntile(self.tiles).over(w)
+        fn = {"row_number": F.row_number(), "rank": F.rank(), "dense_rank": F.dense_rank()}
+        return fn[self.kind].over(w)
+
+
+def _cut_points(sample: list, keys: Sequence[SortKey], buckets: int) -> list[tuple]:
+    ordered = sorted(sample, key=_python_sort_key(keys))
+    step = len(ordered) / buckets
     cuts = []
     for i in range(1, buckets):
-        row = tuple(sorted_sample[min(len(sorted_sample) - 1, int(i * step))])
-        if not cuts or row != cuts[-1]:
-            cuts.append(row)
+        row = ordered[min(len(ordered) - 1, int(i * step))]
+        cut = tuple(row[k.name] for k in keys)
+        if not cuts or cut != cuts[-1]:
+            cuts.append(cut)
+    return cuts
 
-    bucketed = df.withColumn("_bucket", _bucket_expr(full_keys, cuts))
-    local_window = Window.partitionBy("_bucket", *parts).orderBy(*window_order)
-    local_fn = {"rank": F.rank(), "dense_rank": F.dense_rank()}.get(kind, F.row_number())
-    numbered = bucketed.withColumn("_local", local_fn.over(local_window))
 
-    size = (F.count_distinct(F.struct(*[k.name for k in order])) if kind == "dense_rank"
+def _bucket_offsets(base: DataFrame, spec: RankSpec, bucket: Column) -> DataFrame:
+    """Per (bucket, partition): the rows (or distinct keys) before it and the partition total."""
+    parts = list(spec.partition_by)
+    size = (F.count_distinct(F.struct(*[k.name for k in spec.order])) if spec.kind == "dense_rank"
             else F.count(F.lit(1)))
-    stats = bucketed.groupBy("_bucket", *parts).agg(
+    stats = base.groupBy(bucket.alias("_bucket"), *parts).agg(
         F.count(F.lit(1)).alias("_rows"), size.alias("_size"))
     before = Window.partitionBy(*parts).orderBy("_bucket") \
         .rowsBetween(Window.unboundedPreceding, -1)
-    stats = stats.select(
-        "_bucket", *parts,
+    return stats.select(
+        "_bucket", *[F.col(p).alias(f"_part_{i}") for i, p in enumerate(parts)],
         F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"),
-        F.sum("_rows").over(Window.partitionBy(*parts)).alias("_total"),
-    )
-    # The count table holds one row per bucket and partition value: bounded
-    # by the bucket count times the (few) partition values.
-    joined = numbered.join(F.broadcast(stats), on=["_bucket", *parts], how="inner") \
-        if not parts else numbered.join(
-            F.broadcast(stats),
-            on=[numbered["_bucket"] == stats["_bucket"]]
-            + [numbered[p].eqNullSafe(stats[p]) for p in parts],
-            how="inner").drop(stats["_bucket"]).drop(*[stats[p] for p in parts])
-    position = F.col("_offset") + F.col("_local")
-    if kind == "ntile":
-        value = _ntile_from_position(position, F.col("_total"), tiles)
-    else:
-        value = position.cast("int")
-    return joined.withColumn(out, value).drop("_bucket", "_local", "_offset", "_total")
+        F.sum("_rows").over(Window.partitionBy(*parts)).alias("_total"))
+
+
+def add_ranks(df: DataFrame, specs: Sequence[RankSpec], buckets: int | None = None,
+              sample_rows: int | None = None, seed: int = 17) -> DataFrame:
+    """Add one column per spec, each equal to its native window function.
+
+    The input is checkpointed once; one sampling job serves every spec, and
+    the per-bucket count tables are aggregated from the checkpoint, so the
+    plan grows linearly with the number of specs. ``partition_by`` is meant for few partitions
+    (segments, categories); many small partitions are better served by a
+    native partitioned window.
+    """
+    specs = list(specs)
+    if buckets is None:
+        buckets = _conf_int(df, "ledgerlens.ranking.buckets",
+                            2 * _conf_int(df, "spark.sql.shuffle.partitions", 200))
+    buckets = min(max(2, buckets), MAX_BUCKETS)
+    if sample_rows is None:
+        sample_rows = _conf_int(df, "ledgerlens.ranking.sampleRows", 64 * buckets)
+
+    needed = []
+    for spec in specs:
+        for name in list(spec.partition_by) + [k.name for k in spec.order]:
+            if name not in needed:
+                needed.append(name)
+    # The input is read by the sample, by each spec's bucket counts and by the
+    # numbering: a checkpoint in the shared checkpoint folder computes it once
+    # and cuts the lineage.
+    ensure_checkpoint_dir(df.sparkSession)
+    base = df.checkpoint(eager=True)
+    sample = base.select(*needed).orderBy(F.rand(seed)).limit(sample_rows + 1).collect()
+
+    if len(sample) <= sample_rows:
+        # The whole input fits in the sample: native windows are bounded.
+        out = base
+        for spec in specs:
+            out = out.withColumn(spec.out, spec.native().cast("int"))
+        return out
+
+    dtypes = {f.name: f.dataType for f in base.schema.fields}
+    out = base
+    for spec in specs:
+        keys = [asc(p, True) for p in spec.partition_by] + list(spec.order)
+        bucket = _bucket_expr(keys, _cut_points(sample, keys, buckets), dtypes)
+        # One row per bucket and partition value: bounded by the bucket count
+        # times the (few) partition values, so it is broadcast.
+        offsets = F.broadcast(_bucket_offsets(base, spec, bucket))
+        parts = list(spec.partition_by)
+        local_fn = {"rank": F.rank(), "dense_rank": F.dense_rank()}.get(spec.kind, F.row_number())
+        local = Window.partitionBy("_bucket", *parts).orderBy(*[k.sort_column() for k in spec.order])
+        numbered = out.withColumn("_bucket", bucket).withColumn("_local", local_fn.over(local))
+        cond = [numbered["_bucket"] == offsets["_bucket"]] + \
+            [numbered[p].eqNullSafe(offsets[f"_part_{i}"]) for i, p in enumerate(parts)]
+        joined = numbered.join(offsets, cond, "inner")
+        position = F.col("_offset") + F.col("_local")
+        value = (_ntile_from_position(position, F.col("_total"), spec.tiles)
+                 if spec.kind == "ntile" else position.cast("int"))
+        out = joined.withColumn(spec.out, value).drop(
+            "_local", "_offset", "_total", *[f"_part_{i}" for i in range(len(parts))]) \
+            .drop(numbered["_bucket"]).drop(offsets["_bucket"])
+    return out
+
+
+def add_rank(df: DataFrame, order: Sequence[SortKey], out: str, kind: str = "row_number",
+             partition_by: Sequence[str] = (), tiles: int | None = None,
+             buckets: int | None = None, sample_rows: int | None = None,
+             seed: int = 17) -> DataFrame:
+    """Add ``out``: the window function ``kind`` over ``partition_by`` ordered by ``order``."""
+    spec = RankSpec(out, tuple(order), kind, tuple(partition_by), tiles)
+    return add_ranks(df, [spec], buckets=buckets, sample_rows=sample_rows, seed=seed)

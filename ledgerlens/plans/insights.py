@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.numeric import growth_percent, percent, ratio
-from ledgerlens.operators.ranking import add_rank, asc, desc
+from ledgerlens.operators.ranking import RankSpec, add_rank, add_ranks, asc, desc
 from ledgerlens.plans import views
 from ledgerlens.plans.views import _typed
 from ledgerlens.sources.tables import Warehouse
@@ -41,14 +41,10 @@ def customer_profiles(wh: Warehouse) -> DataFrame:
         "recency_days": F.datediff(anchor, F.col("last_order_date")),
         "frequency": F.col("total_orders"),
     })
-    ranked = add_rank(base, [desc("lifetime_value")], "overall_rank", kind="rank")
-    ranked = add_rank(ranked, [desc("lifetime_value")], "rank_within_segment",
-                      kind="dense_rank", partition_by=["segment"])
-    tie = [asc("customer_id"), asc("customer_name"), asc("segment")]
-    ranked = add_rank(ranked, [desc("recency_days")] + tie, "r_score", kind="ntile", tiles=5)
-    ranked = add_rank(ranked, [asc("frequency")] + tie, "f_score", kind="ntile", tiles=5)
-    ranked = add_rank(ranked, [asc("lifetime_value", True)] + tie, "m_score", kind="ntile",
-                      tiles=5)
+    tiles = [RankSpec(spec.out, tuple(asc("lifetime_value", True) if k.name == "monetary_raw"
+                                      else k for k in spec.order), spec.kind, tiles=spec.tiles)
+             for spec in views.RFM_TILES]
+    ranked = add_ranks(base, list(views.LIFETIME_RANKS) + tiles)
     score = F.col("r_score") + F.col("f_score") + F.col("m_score")
     return ranked.withColumns({
         "avg_line_value": ratio(F.col("lifetime_value"), F.col("priced_lines"), 2),

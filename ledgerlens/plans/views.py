@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.numeric import growth_percent, percent, ratio
-from ledgerlens.operators.ranking import add_rank, asc, desc
+from ledgerlens.operators.ranking import RankSpec, add_rank, add_ranks, asc, desc
 from ledgerlens.sources.tables import Warehouse
 
 VIEW_NAMES = (
@@ -155,10 +155,14 @@ TOP_CUSTOMERS_COLUMNS = (
     "first_order_date date, last_order_date date, overall_rank int, rank_within_segment int")
 
 
+LIFETIME_RANKS = (
+    RankSpec("overall_rank", (desc("lifetime_value"),), "rank"),
+    RankSpec("rank_within_segment", (desc("lifetime_value"),), "dense_rank", ("segment",)),
+)
+
+
 def top_customers_from_totals(totals: DataFrame) -> DataFrame:
-    ranked = add_rank(totals, [desc("lifetime_value")], "overall_rank", kind="rank")
-    ranked = add_rank(ranked, [desc("lifetime_value")], "rank_within_segment",
-                      kind="dense_rank", partition_by=["segment"])
+    ranked = add_ranks(totals, LIFETIME_RANKS)
     out = ranked.select(
         "customer_id", "customer_name", "segment", "total_orders", "lifetime_value",
         ratio(F.col("lifetime_value"), F.col("priced_lines"), 2).alias("avg_line_value"),
@@ -178,7 +182,14 @@ CUSTOMER_RFM_COLUMNS = (
     "frequency bigint, monetary decimal(22,2), r_score int, f_score int, m_score int, "
     "rfm_cell string, rfm_segment string")
 
-_CUSTOMER_TIE_BREAK = [asc("customer_id"), asc("customer_name"), asc("segment")]
+_CUSTOMER_TIE_BREAK = (asc("customer_id"), asc("customer_name"), asc("segment"))
+
+# Quintiles: 5 is best, so recency sorts descending, frequency and spend ascending.
+RFM_TILES = (
+    RankSpec("r_score", (desc("recency_days"),) + _CUSTOMER_TIE_BREAK, "ntile", tiles=5),
+    RankSpec("f_score", (asc("frequency"),) + _CUSTOMER_TIE_BREAK, "ntile", tiles=5),
+    RankSpec("m_score", (asc("monetary_raw", True),) + _CUSTOMER_TIE_BREAK, "ntile", tiles=5),
+)
 
 
 def rfm_label(total_score):
@@ -197,12 +208,7 @@ def customer_rfm_from_totals(totals: DataFrame, anchor_date) -> DataFrame:
         F.col("total_orders").alias("frequency"),
         F.col("lifetime_value").alias("monetary_raw"),
     )
-    scored = add_rank(base, [desc("recency_days")] + _CUSTOMER_TIE_BREAK, "r_score",
-                      kind="ntile", tiles=5)
-    scored = add_rank(scored, [asc("frequency")] + _CUSTOMER_TIE_BREAK, "f_score",
-                      kind="ntile", tiles=5)
-    scored = add_rank(scored, [asc("monetary_raw", True)] + _CUSTOMER_TIE_BREAK, "m_score",
-                      kind="ntile", tiles=5)
+    scored = add_ranks(base, RFM_TILES)
     total = F.col("r_score") + F.col("f_score") + F.col("m_score")
     out = scored.select(
         "customer_id", "customer_name", "segment", "recency_days", "frequency",

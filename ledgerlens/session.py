@@ -23,6 +23,8 @@ def build_session(app_name: str = "ledgerlens", master: str | None = None,
         builder = builder.master(master)
     conf = dict(REQUIRED_CONF)
     conf["spark.ui.enabled"] = "false"
+    # Remove checkpoint files once their DataFrames are garbage collected.
+    conf["spark.cleaner.referenceTracking.cleanCheckpoints"] = "true"
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra_conf or {})
@@ -42,8 +44,18 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
     a machine-local temporary folder.
     """
     base = (spark.conf.get("ledgerlens.output.dir", None)
-            or spark.sparkContext.getCheckpointDir()
             or spark.conf.get("spark.checkpoint.dir", None)
             or spark.conf.get("spark.sql.warehouse.dir"))
     base = base.rstrip("/")
     return f"{base}/ledgerlens/{purpose}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The checkpoint folder of the session, set from the cluster settings if unset."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    folder = spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark, "checkpoints")
+    sc.setCheckpointDir(folder)
+    return folder

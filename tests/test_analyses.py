@@ -41,3 +41,23 @@ def test_matches_sql(spark, data_root, folder, name):
     got = rows_of_spark(getattr(jobs, name)(spark, data_dir))
     want = rows_of_sql(duck(data_dir), CASES[name])
     assert_same_rows(got, want, f"{name} on {folder}")
+
+
+BUCKETED = ["v_top_customers", "v_customer_rfm", "v_top_products_per_category", "customer_360",
+            "at_risk_winback_list", "sort_by_key"]
+
+
+@pytest.mark.parametrize("name", BUCKETED)
+def test_bucketed_ranking_matches_sql(spark, data_root, name):
+    """Force the distributed ranking path with a tiny sample and compare with SQL."""
+    from ledgerlens.plans import views_sql
+    sql = {**views_sql.VIEW_SQL, **CASES}[name]
+    data_dir = f"{data_root}/odd"
+    spark.conf.set("ledgerlens.ranking.sampleRows", "40")
+    spark.conf.set("ledgerlens.ranking.buckets", "7")
+    try:
+        got = rows_of_spark(getattr(jobs, name)(spark, data_dir))
+    finally:
+        spark.conf.unset("ledgerlens.ranking.sampleRows")
+        spark.conf.unset("ledgerlens.ranking.buckets")
+    assert_same_rows(got, rows_of_sql(duck(data_dir), sql), f"{name} bucketed")
