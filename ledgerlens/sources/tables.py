@@ -92,8 +92,12 @@ def read_export_csv(spark: SparkSession, path: str, null_tokens: tuple[str, ...]
            .option("multiLine", multi_line)
            .option("inferSchema", False)
            .csv(path))
+    # Either the source system's headers ("Row ID") or the export's own column
+    # names ("row_id"), as written by the flat export.
+    names = schema.CSV_HEADERS if "Row ID" in raw.columns else {
+        name: name for name in schema.CSV_HEADERS.values()}
     cols = []
-    for header, name in schema.CSV_HEADERS.items():
+    for header, name in names.items():
         c = F.col(f"`{header}`")
         if null_tokens:
             c = F.when(c.isin(*null_tokens), F.lit(None)).otherwise(c)

@@ -1,0 +1,254 @@
+"""Jobs that write: loads, snapshots, scripts, merges, flat files and streams.
+
+These have no single reference query, so each is checked by a law: a rerun
+gives the same output, what is written reads back unchanged, a round trip
+rebuilds its input, or a streamed result equals the batch result.
+"""
+
+from __future__ import annotations
+
+import os
+from collections import Counter
+
+import pytest
+from pyspark.sql import functions as F
+
+from compare import duck, rows_of_spark, rows_of_sql
+from ledgerlens import jobs
+from ledgerlens.plans import estimates, load, load_sql, refresh, views
+from ledgerlens.sources import sinks
+from ledgerlens.sources.tables import (load_export, load_warehouse, read_export_csv, region_seed,
+                                       warehouse_from_frames)
+from ledgerlens.streaming import ingest
+from test_golden import GOLDEN_CSV
+
+
+def _multiset(df):
+    return Counter(rows_of_spark(df))
+
+
+def test_export_to_warehouse_counts_and_rerun(spark, data_root, scratch_dir):
+    # The clean table set: no tied copies, so two builds pick the same rows.
+    export = load_export(spark, f"{data_root}/sf0.01")
+    target = f"{scratch_dir}/wh"
+    first = dict(refresh.export_to_warehouse(spark, export, target).collect())
+    tables = load_warehouse(spark, f"{target}/tables")
+    snapshot = {name: _multiset(df) for name, df in tables.tables().items()}
+    items_before = tables.order_items.count()
+    assert first["order_export"] == export.count()
+    assert first["order_items"] + first["rejected"] == first["order_export"]
+    assert first["regions"] == 4
+    frames = load.build_warehouse_frames(export)
+    assert _multiset(tables.customers) == _multiset(frames["customers"].select(*tables.customers.columns))
+    second = dict(refresh.export_to_warehouse(spark, export, target).collect())
+    assert first == second
+    again = load_warehouse(spark, f"{target}/tables")
+    for name, df in again.tables().items():
+        if name in ("customers", "products", "order_headers"):
+            # Keys are unique after the load, so a rerun rebuilds the same rows.
+            assert _multiset(df) == snapshot[name], name
+    assert again.order_items.count() == items_before
+
+
+def test_kpi_snapshot_reads_back(spark, data_root, scratch_dir):
+    wh = load_warehouse(spark, f"{data_root}/sf0.001")
+    counts = dict(refresh.kpi_snapshot(spark, wh, f"{scratch_dir}/kpi").collect())
+    for name, build in views.VIEW_BUILDERS.items():
+        stored = spark.read.parquet(f"{scratch_dir}/kpi/{name}")
+        view = build(wh)
+        assert [(f.name, f.dataType) for f in stored.schema] == \
+            [(f.name, f.dataType) for f in view.schema], name
+        assert counts[name] == stored.count()
+        assert _multiset(stored) == _multiset(view), name
+
+
+def test_publish_kpi_views(spark, data_root):
+    wh = load_warehouse(spark, f"{data_root}/sf0.001")
+    counts = dict(refresh.publish_kpi_views(spark, wh).collect())
+    assert set(counts) == set(views.VIEW_BUILDERS)
+    assert spark.sql("SELECT count(*) FROM v_monthly_revenue").first()[0] == \
+        counts["v_monthly_revenue"]
+
+
+def _golden_warehouse(spark, tmp_path, csv_text=GOLDEN_CSV):
+    path = os.path.join(tmp_path, "export.csv")
+    with open(path, "w", encoding="utf-8") as handle:
+        handle.write(csv_text)
+    frames = load.build_warehouse_frames(read_export_csv(spark, path))
+    return warehouse_from_frames(regions=region_seed(spark), **frames)
+
+
+def test_insert_script_format(spark, tmp_path):
+    wh = _golden_warehouse(spark, str(tmp_path))
+    script = sinks.insert_script(wh.tables(), batch_size=5)
+    rows = {(r["table_name"], r["batch_no"]): r for r in script.collect()}
+    assert sorted(k for k in rows if k[0] == "order_items") == [
+        ("order_items", 1), ("order_items", 2), ("order_items", 3)]
+    assert [rows[("order_items", b)]["rows_in_batch"] for b in (1, 2, 3)] == [5, 5, 2]
+    first = rows[("customers", 1)]["statement"]
+    assert first.startswith(
+        "INSERT INTO `customers` (`customer_id`, `customer_name`, `segment`) VALUES\n"
+        "    ('C1', 'Ada Reed', 'Consumer'),\n    ('C2', 'Bo O''Neil', 'Corporate'),\n")
+    assert first.endswith(";\n")
+    orders = rows[("orders", 1)]["statement"]
+    assert "('O-04', 'C3', '2021-12-15', '2021-12-18', 'Second Class', 'United States', " \
+           "'Barre', 'Vermont', NULL, 2)" in orders
+    products = "".join(r["statement"] for k, r in rows.items() if k[0] == "products")
+    assert "('P4', 'Cable A\\\\B', 'Technology', 'Phones')" in products
+    items = rows[("order_items", 1)]["statement"]
+    assert "(2, 'O-01', 'P3', 50.0050)" in items
+
+
+def test_export_to_insert_script_batches(spark, data_root):
+    statements = jobs.export_to_insert_script(spark, f"{data_root}/sf0.001")
+    sizes = statements.groupBy("table_name").agg(F.sum("rows_in_batch").alias("rows"),
+                                                 F.max("rows_in_batch").alias("largest"),
+                                                 F.count("*").alias("batches")).collect()
+    frames = load.build_warehouse_frames(load_export(spark, f"{data_root}/sf0.001"))
+    expected = {"customers": frames["customers"].count(), "products": frames["products"].count(),
+                "orders": frames["order_headers"].count(),
+                "order_items": frames["order_items"].count()}
+    for row in sizes:
+        assert row["rows"] == expected[row["table_name"]]
+        assert row["largest"] <= 500
+        assert row["batches"] == -(-row["rows"] // 500)
+
+
+def test_flatten_then_load_round_trip(spark, tmp_path):
+    # One spelling per product, so the round trip law applies.
+    text = GOLDEN_CSV.replace('"Desk, 48"" oak"', "Oak desk").replace("Handset A", "Handset Z")
+    wh = _golden_warehouse(spark, str(tmp_path), text)
+    flat_dir = os.path.join(str(tmp_path), "flat")
+    sinks.write_flat_export(refresh.warehouse_to_flat_export(wh), flat_dir)
+    frames = load.build_warehouse_frames(read_export_csv(spark, flat_dir))
+    for name in ("customers", "products", "order_headers", "order_items"):
+        cols = wh.table(name).columns
+        assert _multiset(frames[name].select(*cols)) == _multiset(wh.table(name)), name
+
+
+def test_incremental_merge_counts_and_idempotence(spark, data_root, scratch_dir):
+    data_dir = f"{data_root}/sf0.001"
+    export = load_export(spark, data_dir)
+    stored = load_warehouse(spark, data_dir)
+    report = {r["table_name"]: r for r in
+              refresh.warehouse_incremental_merge(spark, export, stored, f"{scratch_dir}/m1").collect()}
+    merged = {name: sinks.read_current_version(spark, f"{scratch_dir}/m1/{name}")
+              for name, _ in refresh.MERGE_TABLES}
+    for name, key in refresh.MERGE_TABLES:
+        row = report[name]
+        assert merged[name].count() == row["rows_after"]
+        assert row["rows_before"] == stored.table(name).count()
+    again = stored.with_tables(**merged)
+    report2 = {r["table_name"]: r for r in
+               refresh.warehouse_incremental_merge(spark, export, again, f"{scratch_dir}/m2").collect()}
+    for name, _ in refresh.MERGE_TABLES:
+        second = sinks.read_current_version(spark, f"{scratch_dir}/m2/{name}")
+        assert _multiset(second) == _multiset(merged[name]), name
+        assert report2[name]["rows_inserted"] == 0
+
+
+def test_stream_ingest_restart_and_late_copies(spark, data_root, scratch_dir):
+    export = load_export(spark, f"{data_root}/sf0.01")
+    landing = f"{scratch_dir}/landing"
+    ordered = export.withColumn("_half", F.col("row_id") % 2)
+    ordered.where("_half = 0").drop("_half").write.parquet(f"{landing}/part_a")
+    table_dir, checkpoint = f"{scratch_dir}/lines", f"{scratch_dir}/ckpt"
+    options = dict(file_pattern="*.parquet")
+    ingest.run_to_end(spark, f"{landing}/part_a", table_dir, checkpoint, **options)
+    before = ingest.read_line_table(spark, table_dir).count()
+    # A restart with nothing new changes nothing.
+    ingest.run_to_end(spark, f"{landing}/part_a", table_dir, checkpoint, **options)
+    assert ingest.read_line_table(spark, table_dir).count() == before
+    # The other half, plus re-sent copies exported later with new amounts.
+    resent = export.where("row_id % 7 = 0").withColumn(
+        "extracted_at", F.col("extracted_at") + F.expr("INTERVAL 30 DAYS")).withColumn(
+        "sales", F.lit("1.5"))
+    ordered.where("_half = 1").drop("_half").unionByName(resent) \
+        .write.mode("append").parquet(f"{landing}/part_a")
+    ingest.run_to_end(spark, f"{landing}/part_a", table_dir, checkpoint,
+                      file_pattern="*.parquet")
+    got = ingest.read_line_table(spark, table_dir)
+    expected = load.latest_copy_per_line(export.unionByName(resent))
+    want = ingest.latest_lines(ingest._line_rows(expected).withColumn("source_file", F.lit("")))
+    assert _multiset(got) == _multiset(want)
+    kpi = spark.read.parquet(f"{table_dir}/kpi_summary").first()
+    assert kpi["total_lines"] == expected.count()
+
+
+def test_sketch_estimates_within_bounds(spark, data_root):
+    wh = load_warehouse(spark, f"{data_root}/sf0.1")
+    exact = views.kpi_summary(wh).first()
+    est = estimates.approx_kpi_summary(wh).first()
+    for e, x in (("est_orders", "total_orders"), ("est_customers", "total_customers"),
+                 ("est_products", "total_products")):
+        assert abs(est[e] - exact[x]) <= 0.03 * exact[x]
+    assert est["total_revenue"] == exact["total_revenue"]
+    monthly = {(r["order_year"], r["order_month"]): r["active_customers"]
+               for r in views.monthly_revenue(wh).collect()}
+    for r in estimates.approx_monthly_active_customers(wh).collect():
+        exact_n = monthly[(r["order_year"], r["order_month"])]
+        assert abs(r["est_active_customers"] - exact_n) <= 0.03 * exact_n
+
+
+def test_quantiles_rank_error(spark, data_root):
+    wh = load_warehouse(spark, f"{data_root}/sf0.01")
+    orders = views.order_revenue(wh).groupBy("order_id", "segment") \
+        .agg(F.sum("sales").alias("v")).where("v IS NOT NULL").collect()
+    values = {}
+    for r in orders:
+        values.setdefault(r["segment"], []).append(float(r["v"]))
+    for r in estimates.approx_order_value_quantiles(wh).collect():
+        seg = values[r["segment"]]
+        at_or_below = sum(1 for v in seg if v <= r["value_at_p"])
+        assert r["orders"] == len(seg)
+        assert abs(at_or_below - r["p"] * len(seg)) <= 0.01 * len(seg) + 1
+
+
+def test_kmeans_assigns_every_customer_once(spark, data_root):
+    wh = load_warehouse(spark, f"{data_root}/sf0.01")
+    first = estimates.rfm_kmeans_segments(wh)
+    customers = views.top_customers(wh).count()
+    assert first.count() == customers
+    assert first.select("customer_id", "customer_name", "segment").distinct().count() == customers
+    clusters = sorted(r[0] for r in first.select("cluster").distinct().collect())
+    assert clusters == [1, 2, 3, 4, 5]
+    second = estimates.rfm_kmeans_segments(wh)
+    assert _multiset(first.select("customer_id", "cluster")) == \
+        _multiset(second.select("customer_id", "cluster"))
+
+
+def test_forecast_uses_last_years_month(spark, data_root):
+    wh = load_warehouse(spark, f"{data_root}/sf0.01")
+    forecast = estimates.monthly_revenue_forecast(wh, horizon=6).collect()
+    regions = {r["region_name"] for r in views.regional_sales(wh).collect()}
+    assert {r["region_name"] for r in forecast} == regions
+    assert len(forecast) == 6 * len(regions)
+    history = {(r["region_name"], r["order_year"], r["order_month"]): r["revenue"]
+               for r in views.order_revenue(wh).groupBy("region_name", "order_year", "order_month")
+               .agg(F.sum("sales").alias("revenue")).collect()}
+    for r in forecast:
+        assert r["base_revenue"] == history.get((r["region_name"], r["order_year"] - 1,
+                                                  r["order_month"]))
+
+
+def test_quarantine_and_validation_write_their_rows(spark, data_root):
+    data_dir = f"{data_root}/odd"
+    verdicts = jobs.export_quarantine(spark, data_dir)
+    target = jobs.output_dir(spark, "export_quarantine", data_dir)
+    clean = spark.read.parquet(f"{target}/clean").count()
+    quarantined = spark.read.parquet(f"{target}/quarantined")
+    assert clean == verdicts.where("is_clean").count()
+    assert quarantined.count() == verdicts.where("NOT is_clean").count()
+    report = jobs.validate_warehouse(spark, data_dir)
+    failed = report.where("NOT passed").collect()
+    folder = jobs.output_dir(spark, "validate_warehouse", data_dir)
+    for row in failed:
+        rows = spark.read.parquet(f"{folder}/offending/{row['check']}/"
+                                  f"{row['table_name']}.{row['column_name']}")
+        assert rows.count() == row["violations"]
+
+
+def test_dedup_matches_sql_on_sf001(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    got = rows_of_spark(jobs.dedup_export_lines(spark, data_dir))
+    assert Counter(got) == Counter(rows_of_sql(duck(data_dir), load_sql.DEDUP_EXPORT_LINES_SQL))
