@@ -272,3 +272,36 @@ def add_rank(df: DataFrame, order: Sequence[SortKey], out: str, kind: str = "row
     """Add ``out``: the window function ``kind`` over ``partition_by`` ordered by ``order``."""
     spec = RankSpec(out, tuple(order), kind, tuple(partition_by), tiles)
     return add_ranks(df, [spec], buckets=buckets, sample_rows=sample_rows, seed=seed)
+
+
+def add_positions(df: DataFrame, order: Sequence[SortKey], out: str,
+                  rows_per_partition: int = 2_000_000) -> DataFrame:
+    """Add ``out``: 1-based position of each row in the global sort order.
+
+    For whole fact tables. Spark's range partitioning sorts the rows across
+    as many partitions as the data needs; the sorted rows, with their
+    partition index and a row id that counts up inside each partition, are
+    checkpointed so both stay fixed. A table of per-partition counts (one
+    row per partition) then gives each partition its offset. Rows equal on
+    the whole sort key may take any order among themselves.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    rows = df.count()
+    partitions = max(_conf_int(df, "spark.sql.shuffle.partitions", 200),
+                     -(-rows // rows_per_partition), 1)
+    sort_cols = [k.sort_column() for k in order]
+    placed = (df.repartitionByRange(partitions, *sort_cols)
+              .sortWithinPartitions(*sort_cols)
+              .withColumn("_part", F.spark_partition_id())
+              .withColumn("_row_id", F.monotonically_increasing_id())
+              .checkpoint(eager=True))
+    counts = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"),
+                                         F.min("_row_id").alias("_first"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition: a bounded table, broadcast back to every task.
+    offsets = counts.select("_part", "_first",
+                            F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    return (placed.join(F.broadcast(offsets), "_part")
+            .withColumn(out, F.col("_offset") + F.col("_row_id") - F.col("_first") + 1)
+            .drop("_part", "_row_id", "_first", "_offset"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.numeric import growth_percent, percent, ratio
-from ledgerlens.operators.ranking import RankSpec, add_rank, add_ranks, asc, desc
+from ledgerlens.operators.ranking import RankSpec, add_positions, add_rank, add_ranks, asc, desc
 from ledgerlens.plans import views
 from ledgerlens.plans.views import _typed
 from ledgerlens.sources.tables import Warehouse
@@ -336,6 +336,6 @@ def top_n_products_per_category(wh: Warehouse, n: int = 10) -> DataFrame:
 def sort_by_key(wh: Warehouse) -> DataFrame:
     """Line items in ascending key order with their 1-based positions."""
     order = [asc("order_item_id"), asc("order_id"), asc("product_id"), asc("sales", True)]
-    ranked = add_rank(wh.order_items, order, "position", kind="row_number")
+    ranked = add_positions(wh.order_items, order, "position")
     return _typed(ranked, "position bigint, order_item_id bigint, order_id string, "
                           "product_id string, sales decimal(12,4)")

@@ -157,13 +157,56 @@ def rule_violations(wh: Warehouse) -> list[tuple[str, str, str, DataFrame]]:
     return rules
 
 
+def _row_rules(wh: Warehouse) -> dict[str, list[tuple[str, str, Column]]]:
+    """Per table: (check, column, violating-row predicate) for every row-local rule."""
+    rules: dict[str, list] = {t: [] for t in WAREHOUSE_TABLES}
+    for table, column in required_columns(wh):
+        rules[table].append(("check_not_null", column, F.col(column).isNull()))
+    for table, column, allowed in schema.ENUM_RULES:
+        rules[table].append(("check_enum_domains", column,
+                             F.col(column).isNotNull() & ~F.col(column).isin(*allowed)))
+    for table, column, limit in schema.MAX_LENGTHS:
+        rules[table].append(("check_type_bounds", column, F.char_length(F.col(column)) > limit))
+    for table, column, upper in schema.RANGES:
+        value = F.col(column).cast("decimal(38,0)")
+        rules[table].append(("check_type_bounds", column, (value < 0) | (value > upper)))
+    return rules
+
+
 def validation_report(wh: Warehouse) -> DataFrame:
-    """One row per rule instance with its violation count; passed means none."""
-    frames = [rows.agg(F.count(F.lit(1)).alias("violations")).select(
-        F.lit(check).alias("check"), F.lit(table).alias("table_name"),
-        F.lit(column).alias("column_name"), "violations")
-        for check, table, column, rows in rule_violations(wh)]
-    return _union(frames).withColumn("passed", F.col("violations") == 0)
+    """One row per rule instance with its violation count; passed means none.
+
+    Row-local rules (not-null, domain, length, range) are counted in one
+    aggregation pass per table; keys and references need a grouping or an
+    anti-join each.
+    """
+    frames = []
+    for table, key in schema.KEY_RULES:
+        df = wh.table(table)
+        frames.append(df.where(F.col(key).isNotNull()).groupBy(key)
+                      .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+                      .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("violations"))
+                      .select(F.lit("check_unique_keys").alias("check"),
+                              F.lit(table).alias("table_name"), F.lit(key).alias("column_name"),
+                              "violations"))
+    for table, rules in _row_rules(wh).items():
+        if not rules:
+            continue
+        counts = wh.table(table).agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(f"r{i}")
+                                       for i, (_, _, cond) in enumerate(rules)])
+        entries = F.array(*[F.struct(F.lit(check).alias("check"), F.lit(table).alias("table_name"),
+                                     F.lit(column).alias("column_name"),
+                                     F.col(f"r{i}").alias("violations"))
+                            for i, (check, column, _) in enumerate(rules)])
+        frames.append(counts.select(F.inline(entries)))
+    for ct, cc, pt, pc in schema.FOREIGN_KEYS:
+        missing = missing_references(wh.table(ct), cc, wh.table(pt), pc, ct, pt)
+        frames.append(missing.agg(F.coalesce(F.sum("child_rows"), F.lit(0)).alias("violations"))
+                      .select(F.lit("check_foreign_keys").alias("check"),
+                              F.lit(ct).alias("table_name"), F.lit(cc).alias("column_name"),
+                              "violations"))
+    return _union(frames).withColumn("violations", F.col("violations").cast("bigint")) \
+        .withColumn("passed", F.col("violations") == 0)
 
 
 def write_offending_rows(wh: Warehouse, report_rows, target: str) -> list[str]:

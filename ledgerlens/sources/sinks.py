@@ -12,7 +12,7 @@ from typing import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.ranking import add_rank, asc
+from ledgerlens.operators.ranking import add_positions, asc
 
 # Load order: parents before children.
 PARENT_FIRST = ("regions", "customers", "products", "order_headers", "order_items")
@@ -126,14 +126,14 @@ def insert_statements(df: DataFrame, table: str, key: str, columns, batch_size:
                       ) -> DataFrame:
     """One multi-row INSERT per batch of ``batch_size`` rows in ascending key order.
 
-    Positions come from the distributed ranking operator, so the sort is
-    never a single task; each statement gathers at most ``batch_size`` rows.
+    Positions come from a distributed range sort, so the sort is never a
+    single task; each statement gathers at most ``batch_size`` rows.
     """
     names = [c for c, _ in columns]
     tuple_text = F.concat(F.lit("("), F.concat_ws(", ", *[sql_literal(c, k) for c, k in columns]),
                           F.lit(")"))
     keyed = df.select(*names).withColumn("_tuple", tuple_text)
-    ranked = add_rank(keyed, [asc(key)], "_pos", kind="row_number")
+    ranked = add_positions(keyed, [asc(key)], "_pos")
     batched = ranked.withColumn("batch_no", (F.floor((F.col("_pos") - 1) / batch_size) + 1)
                                 .cast("int"))
     header = "INSERT INTO `{}` ({}) VALUES\n    ".format(

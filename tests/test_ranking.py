@@ -70,3 +70,15 @@ def test_ntile_sizes_differ_by_at_most_one(spark, sample_frame):
 def test_empty_input(spark):
     empty = spark.createDataFrame([], "id string, value int")
     assert add_rank(empty, [desc("value")], "r", kind="rank", sample_rows=10).count() == 0
+
+
+def test_positions_follow_the_sort(spark, sample_frame):
+    from ledgerlens.operators.ranking import add_positions
+    got = add_positions(sample_frame, [desc("value"), asc("id"), asc("name")], "pos",
+                        rows_per_partition=100)
+    rows = got.select("pos", "value", "id", "name").collect()
+    assert sorted(r["pos"] for r in rows) == list(range(1, len(rows) + 1))
+    want = _native(sample_frame, "row_number", [desc("value"), asc("id"), asc("name")])
+    a = sorted((r["id"], r["name"], r["value"], r["pos"]) for r in rows)
+    b = sorted((r["id"], r["name"], r["value"], r["want"]) for r in want.collect())
+    assert a == b
