@@ -34,6 +34,8 @@ from ledgerlens.session import ensure_checkpoint_dir
 KINDS = ("row_number", "rank", "dense_rank", "ntile")
 # Cut points are literals in the plan; this keeps the plan small.
 MAX_BUCKETS = 1024
+# Inputs up to this many rows are ranked by one native window task.
+SMALL_INPUT_ROWS = 50_000
 
 
 @dataclass(frozen=True)
@@ -220,7 +222,8 @@ def add_ranks(df: DataFrame, specs: Sequence[RankSpec], buckets: int | None = No
                             2 * _conf_int(df, "spark.sql.shuffle.partitions", 200))
     buckets = min(max(2, buckets), MAX_BUCKETS)
     if sample_rows is None:
-        sample_rows = _conf_int(df, "ledgerlens.ranking.sampleRows", 64 * buckets)
+        sample_rows = _conf_int(df, "ledgerlens.ranking.sampleRows",
+                                max(64 * buckets, SMALL_INPUT_ROWS))
 
     needed = []
     for spec in specs:
