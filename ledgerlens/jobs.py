@@ -238,7 +238,7 @@ def stream_kpi_summary(spark, data_dir):
 
 
 def stream_monthly_revenue(spark, data_dir):
-    return spark.read.parquet(f"{_stream_to_end(spark, data_dir)}/monthly_revenue")
+    return ingest.read_monthly_table(spark, _stream_to_end(spark, data_dir))
 
 
 # ---------------------------------------------------------------- estimates

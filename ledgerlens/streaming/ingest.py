@@ -8,8 +8,12 @@ table is the latest copy of each ``row_id`` over all batch folders (latest
 ``extracted_at``, then greatest ``source_file``): re-sent and late lines
 replace earlier copies whatever order the files arrive in.
 
-The KPI outputs are recomputed from that deduplicated table after each
-batch, so distinct counts stay exact instead of being added up per batch.
+Landed lines are partitioned by order month. After each batch the monthly
+table is recomputed only for the months the batch touches (the months of
+its lines and of earlier copies of the same line ids) and published as a
+new version, so its cost follows the batch, not the history. The headline
+totals need distinct counts over every line, so they are recomputed from
+the deduplicated table; distinct counts are never added up per batch.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens import schema
 from ledgerlens.functions.parsing import parse_dayfirst_date, parse_sales
-from ledgerlens.plans.load import latest_copy_per_line
+from ledgerlens.sources.sinks import read_current_version, write_new_version
 
 LINE_COLUMNS = "order_item_id bigint, order_id string, customer_id string, product_id string, " \
                "order_date date, sales decimal(12,4), extracted_at timestamp"
@@ -41,6 +45,36 @@ def latest_lines(batches: DataFrame) -> DataFrame:
     return latest.select("order_item_id", *[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
+def _month_key(date_col) -> "F.Column":
+    return (F.year(date_col) * 100 + F.month(date_col)).cast("int")
+
+
+def refresh_months(spark: SparkSession, table_dir: str, batch: DataFrame) -> None:
+    """Publish a new monthly table with the months touched by ``batch`` recomputed."""
+    landed = spark.read.parquet(f"{table_dir}/batches")
+    batch_ids = batch.select("order_item_id").distinct()
+    touched = (batch.select("order_ym")
+               .union(landed.join(batch_ids, "order_item_id", "left_semi").select("order_ym"))
+               .where(F.col("order_ym").isNotNull()).distinct())
+    # Calendar months: a bounded list, used as a partition filter.
+    months = [r[0] for r in touched.collect()]
+    if not months:
+        return
+    in_months = landed.where(F.col("order_ym").isin(months))
+    ids = in_months.select("order_item_id").distinct()
+    latest = latest_lines(landed.join(ids, "order_item_id", "left_semi"))
+    fresh = monthly_totals(latest.where(_month_key(F.col("order_date")).isin(months)))
+    previous = read_current_version(spark, f"{table_dir}/monthly_revenue")
+    if previous is not None:
+        kept = previous.where(~(F.col("order_year") * 100 + F.col("order_month")).isin(months))
+        fresh = kept.unionByName(fresh)
+    write_new_version(fresh, f"{table_dir}/monthly_revenue")
+
+
+def read_monthly_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    return read_current_version(spark, f"{table_dir}/monthly_revenue")
+
+
 def read_line_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current line table: latest copy per line id over every landed batch."""
     return latest_lines(spark.read.parquet(f"{table_dir}/batches"))
@@ -87,11 +121,15 @@ def start_export_stream(spark: SparkSession, source: str, table_dir: str, checkp
 
     def land(batch: DataFrame, batch_id: int) -> None:
         # Each batch overwrites only its own folder: replaying it is idempotent.
-        batch.write.mode("overwrite").parquet(f"{table_dir}/batches/batch_id={batch_id}")
+        keyed = batch.withColumn("order_ym", _month_key(F.col("order_date")))
+        keyed.write.mode("overwrite").partitionBy("order_ym") \
+            .parquet(f"{table_dir}/batches/batch_id={batch_id}")
         if refresh_kpis:
-            lines = read_line_table(batch.sparkSession, table_dir)
-            kpi_totals(lines).write.mode("overwrite").parquet(f"{table_dir}/kpi_summary")
-            monthly_totals(lines).write.mode("overwrite").parquet(f"{table_dir}/monthly_revenue")
+            session = batch.sparkSession
+            stored = session.read.parquet(f"{table_dir}/batches/batch_id={batch_id}")
+            refresh_months(session, table_dir, stored)
+            kpi_totals(read_line_table(session, table_dir)) \
+                .write.mode("overwrite").parquet(f"{table_dir}/kpi_summary")
 
     writer = stream.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer

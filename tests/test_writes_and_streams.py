@@ -252,3 +252,22 @@ def test_dedup_matches_sql_on_sf001(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
     got = rows_of_spark(jobs.dedup_export_lines(spark, data_dir))
     assert Counter(got) == Counter(rows_of_sql(duck(data_dir), load_sql.DEDUP_EXPORT_LINES_SQL))
+
+
+def test_stream_monthly_table_matches_batch(spark, data_root, scratch_dir):
+    export = load_export(spark, f"{data_root}/sf0.01")
+    landing = f"{scratch_dir}/land"
+    export.where("row_id % 3 = 0").write.parquet(landing)
+    table_dir, checkpoint = f"{scratch_dir}/t", f"{scratch_dir}/c"
+    ingest.run_to_end(spark, landing, table_dir, checkpoint, file_pattern="*.parquet")
+    # Later files: the remaining lines and re-sent copies with new dates and amounts.
+    resent = export.where("row_id % 5 = 0").withColumn(
+        "extracted_at", F.col("extracted_at") + F.expr("INTERVAL 3 DAYS")).withColumn(
+        "order_date", F.lit("01/01/2016")).withColumn("sales", F.lit("2.25"))
+    export.where("row_id % 3 != 0").unionByName(resent).write.mode("append").parquet(landing)
+    ingest.run_to_end(spark, landing, table_dir, checkpoint, file_pattern="*.parquet")
+    got = ingest.read_monthly_table(spark, table_dir)
+    lines = ingest.latest_lines(ingest._line_rows(export.unionByName(resent)))
+    assert _multiset(got) == _multiset(ingest.monthly_totals(lines))
+    kpi = spark.read.parquet(f"{table_dir}/kpi_summary")
+    assert _multiset(kpi) == _multiset(ingest.kpi_totals(lines))
