@@ -77,6 +77,9 @@ def shipping_lag_by_mode(spark, data_dir): return insights.shipping_lag_by_mode(
 def revenue_reconciliation(spark, data_dir): return insights.revenue_reconciliation(load_warehouse(spark, data_dir))
 
 
+def customer_cohort_revenue(spark, data_dir): return insights.customer_cohort_revenue(load_warehouse(spark, data_dir))
+
+
 def sort_by_key(spark, data_dir):
     """Line items with positions in key order; also written in that order."""
     ranked = insights.sort_by_key(load_warehouse(spark, data_dir))
@@ -119,6 +122,9 @@ def product_name_mode(spark, data_dir): return load.product_name_mode(load_expor
 def product_name_variants(spark, data_dir): return load.product_name_variants(load_export(spark, data_dir))
 
 
+def load_row_counts(spark, data_dir): return load.load_row_counts(load_export(spark, data_dir))
+
+
 def map_region_id(spark, data_dir):
     return load.region_id_map(load_export(spark, data_dir), read_table(spark, data_dir, "regions"))
 

@@ -339,3 +339,34 @@ def sort_by_key(wh: Warehouse) -> DataFrame:
     ranked = add_positions(wh.order_items, order, "position")
     return _typed(ranked, "position bigint, order_item_id bigint, order_id string, "
                           "product_id string, sales decimal(12,4)")
+
+
+def customer_cohort_revenue(wh: Warehouse) -> DataFrame:
+    """Revenue and active customers by first-order cohort and months since the first order.
+
+    Lines are summed per (customer, month) before anything else, so a
+    customer holding a large share of all lines becomes one row per month;
+    the first month per customer is a second aggregate of those rows.
+    """
+    monthly = (wh.order_items.select("order_id", "sales")
+               .join(wh.order_headers.select("order_id", "customer_id", "order_date"), "order_id")
+               .join(wh.customers.select("customer_id").distinct(), "customer_id", "left_semi")
+               .withColumn("month", F.year("order_date") * 12 + F.month("order_date") - 1)
+               .groupBy("customer_id", "month")
+               .agg(F.sum("sales").alias("revenue"),
+                    F.count_distinct("order_id").alias("orders")))
+    first = monthly.groupBy("customer_id").agg(F.min("month").alias("cohort"))
+    cells = monthly.join(first, "customer_id").groupBy("cohort", "month").agg(
+        F.count(F.lit(1)).alias("active_customers"), F.sum("orders").alias("orders"),
+        F.sum("revenue").alias("revenue"))
+    size = Window.partitionBy("cohort")
+    out = cells.select(
+        F.format_string("%04d-%02d-01", F.floor(F.col("cohort") / 12).cast("int"),
+                        (F.col("cohort") % 12 + 1).cast("int")).alias("cohort_month"),
+        (F.col("month") - F.col("cohort")).cast("int").alias("months_since_first"),
+        "active_customers", "orders", "revenue",
+        percent(F.col("active_customers").cast("decimal(20,0)"),
+                F.max(F.when(F.col("month") == F.col("cohort"), F.col("active_customers")))
+                .over(size), 2).alias("retention_pct"))
+    return _typed(out, "cohort_month string, months_since_first int, active_customers bigint, "
+                       "orders bigint, revenue decimal(32,4), retention_pct decimal(38,2)")

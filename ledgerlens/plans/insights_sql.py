@@ -282,3 +282,22 @@ UNION ALL SELECT 'regions', CAST(region_id AS VARCHAR), count(*) FROM regions_k
 
 SLICED_CUSTOMER_RFM_SQL = _NARROWED.rstrip() + ",\nrfm AS (" + customer_rfm_sql(
     "customers_k", "headers_k", "items_k") + ")\nSELECT * FROM rfm"
+
+CUSTOMER_COHORT_REVENUE_SQL = f"""
+WITH m AS (
+  SELECT o.customer_id, year(o.order_date) * 12 + month(o.order_date) - 1 AS month,
+         sum(oi.sales) AS rev, count(DISTINCT oi.order_id) AS orders
+  FROM order_items oi JOIN order_headers o ON oi.order_id = o.order_id
+  WHERE o.customer_id IN (SELECT customer_id FROM customers)
+  GROUP BY o.customer_id, month),
+f AS (SELECT customer_id, min(month) AS cohort FROM m GROUP BY customer_id),
+c AS (SELECT cohort, month, count(*) AS active, sum(orders) AS orders, sum(rev) AS rev
+      FROM m JOIN f USING (customer_id) GROUP BY cohort, month)
+SELECT printf('%04d-%02d-01', cohort // 12, cohort % 12 + 1) AS cohort_month,
+       CAST(month - cohort AS INTEGER) AS months_since_first, active AS active_customers,
+       CAST(orders AS BIGINT) AS orders, CAST(rev AS DECIMAL(32,4)) AS revenue,
+       CAST({round_half_away('100 * active',
+                             'max(CASE WHEN month = cohort THEN active END) OVER (PARTITION BY cohort)',
+                             2)} AS DECIMAL(38,2)) AS retention_pct
+FROM c
+"""

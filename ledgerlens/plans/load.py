@@ -178,3 +178,27 @@ def build_warehouse_frames(export: DataFrame, region_map=schema.REGION_MAP) -> d
         "order_headers": build_orders(kept, region_map),
         "order_items": build_order_items(kept),
     }
+
+
+def load_row_counts(export: DataFrame) -> DataFrame:
+    """Rows the load would read, set aside and write per table, without writing.
+
+    One aggregation pass: the kept rows' distinct customers, products and
+    orders are the row counts of the tables built from them.
+    """
+    flagged = export.withColumn("_kept", F.size(rejection_reasons(export)) == 0)
+
+    def kept_key(column: str) -> Column:
+        return F.when(F.col("_kept"), F.col(column))
+
+    counts = flagged.agg(
+        F.count(F.lit(1)).alias("order_export"),
+        F.count_if(~F.col("_kept")).alias("rejected"),
+        F.count_distinct(kept_key("customer_id")).alias("customers"),
+        F.count_distinct(kept_key("product_id")).alias("products"),
+        F.count_distinct(kept_key("order_id")).alias("orders"),
+        F.count_if(F.col("_kept")).alias("order_items"))
+    names = ["order_export", "rejected", "customers", "products", "orders", "order_items"]
+    entries = F.array(*[F.struct(F.lit(n).alias("table_name"), F.col(n).alias("row_count"))
+                        for n in names])
+    return counts.select(F.inline(entries))

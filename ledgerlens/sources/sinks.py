@@ -193,4 +193,7 @@ def jdbc_append(tables: Mapping[str, DataFrame], url: str, batch_size: int = 500
 
 def write_flat_export(df: DataFrame, target: str) -> None:
     """Write flat export rows as a headed CSV file set."""
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(target)
+    # Spark trims spaces around CSV fields by default; names may end in a space.
+    (df.write.mode("overwrite").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(target))

@@ -84,7 +84,9 @@ def read_export_csv(spark: SparkSession, path: str, null_tokens: tuple[str, ...]
 
     Every field is read as text (no inference) and renamed to the export's
     column names, so the column order of the file does not matter and extra
-    columns are ignored. ``null_tokens`` lists text that means missing.
+    columns are ignored. An empty field reads as missing (null), as CSV
+    cannot tell the two apart; ``null_tokens`` lists further text that means
+    missing.
     """
     raw = (spark.read
            .option("header", True)

@@ -31,6 +31,7 @@ CASES = {
     "sliced_customers_global_rank": insights_sql.SLICED_CUSTOMERS_GLOBAL_RANK_SQL,
     "cross_filter": insights_sql.CROSS_FILTER_SQL,
     "sliced_customer_rfm": insights_sql.SLICED_CUSTOMER_RFM_SQL,
+    "customer_cohort_revenue": insights_sql.CUSTOMER_COHORT_REVENUE_SQL,
 }
 
 

@@ -271,3 +271,10 @@ def test_stream_monthly_table_matches_batch(spark, data_root, scratch_dir):
     assert _multiset(got) == _multiset(ingest.monthly_totals(lines))
     kpi = spark.read.parquet(f"{table_dir}/kpi_summary")
     assert _multiset(kpi) == _multiset(ingest.kpi_totals(lines))
+
+
+def test_load_row_counts_match_the_written_load(spark, data_root, scratch_dir):
+    export = load_export(spark, f"{data_root}/odd")
+    written = dict(refresh.export_to_warehouse(spark, export, f"{scratch_dir}/w").collect())
+    counted = dict(load.load_row_counts(export).collect())
+    assert counted == {k: v for k, v in written.items() if k != "regions"}
