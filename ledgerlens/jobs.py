@@ -31,10 +31,15 @@ DEFAULT_DATE_RANGE = {"order_date": (date(2017, 1, 1), date(2018, 12, 31))}
 
 
 def output_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The job's folder for this input; each run writes a new subfolder in it."""
     digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
     return shared_dir(spark, f"{job}/{digest}")
 
 
+def run_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    return sinks.fresh_folder(output_dir(spark, job, data_dir))
+
+
 # ------------------------------------------------------------------ views
 
 def v_order_revenue(spark, data_dir): return views.order_revenue(load_warehouse(spark, data_dir))
@@ -83,9 +88,9 @@ def customer_cohort_revenue(spark, data_dir): return insights.customer_cohort_re
 def sort_by_key(spark, data_dir):
     """Line items with positions in key order; also written in that order."""
     ranked = insights.sort_by_key(load_warehouse(spark, data_dir))
-    target = output_dir(spark, "sort_by_key", data_dir)
+    target = run_dir(spark, "sort_by_key", data_dir)
     ranked.repartitionByRange("position").sortWithinPartitions("position") \
-        .write.mode("overwrite").parquet(target)
+        .write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 
@@ -155,9 +160,9 @@ def check_functional_dependencies(spark, data_dir):
 def validate_warehouse(spark, data_dir):
     """The full rule report; offending rows of failed rules are written for inspection."""
     wh = load_warehouse(spark, data_dir)
-    target = output_dir(spark, "validate_warehouse", data_dir)
+    target = run_dir(spark, "validate_warehouse", data_dir)
     report = quality.validation_report(wh)
-    report.write.mode("overwrite").parquet(f"{target}/report")
+    report.write.mode("errorifexists").parquet(f"{target}/report")
     stored = spark.read.parquet(f"{target}/report")
     quality.write_offending_rows(wh, stored.where(~F.col("passed")).collect(),
                                  f"{target}/offending")
@@ -167,7 +172,7 @@ def validate_warehouse(spark, data_dir):
 def export_quarantine(spark, data_dir):
     """Per-line verdicts; clean and quarantined lines are written to two folders."""
     export = load_export(spark, data_dir)
-    target = output_dir(spark, "export_quarantine", data_dir)
+    target = run_dir(spark, "export_quarantine", data_dir)
     quality.split_quarantine(export, f"{target}/clean", f"{target}/quarantined")
     return quality.export_quarantine(export)
 
@@ -175,12 +180,12 @@ def export_quarantine(spark, data_dir):
 # --------------------------------------------------------- loads and sinks
 
 def export_to_warehouse(spark, data_dir):
-    target = output_dir(spark, "export_to_warehouse", data_dir)
+    target = run_dir(spark, "export_to_warehouse", data_dir)
     return refresh.export_to_warehouse(spark, load_export(spark, data_dir), target)
 
 
 def kpi_snapshot(spark, data_dir):
-    target = output_dir(spark, "kpi_snapshot", data_dir)
+    target = run_dir(spark, "kpi_snapshot", data_dir)
     return refresh.kpi_snapshot(spark, load_warehouse(spark, data_dir), target)
 
 
@@ -189,7 +194,7 @@ def publish_kpi_views(spark, data_dir):
 
 
 def export_to_kpi_snapshot(spark, data_dir):
-    target = output_dir(spark, "export_to_kpi_snapshot", data_dir)
+    target = run_dir(spark, "export_to_kpi_snapshot", data_dir)
     return refresh.export_to_kpi_snapshot(spark, load_export(spark, data_dir), target)
 
 
@@ -197,8 +202,8 @@ def export_to_insert_script(spark, data_dir, batch_size: int = 500):
     """Insert statements for the tables built from the export, also written as text files."""
     frames = load.build_warehouse_frames(load_export(spark, data_dir))
     statements = sinks.insert_script(frames, batch_size)
-    target = output_dir(spark, "export_to_insert_script", data_dir)
-    statements.write.mode("overwrite").parquet(f"{target}/statements")
+    target = run_dir(spark, "export_to_insert_script", data_dir)
+    statements.write.mode("errorifexists").parquet(f"{target}/statements")
     stored = spark.read.parquet(f"{target}/statements")
     sinks.write_insert_script(stored, f"{target}/script")
     return stored
@@ -206,13 +211,13 @@ def export_to_insert_script(spark, data_dir, batch_size: int = 500):
 
 def warehouse_to_flat_export(spark, data_dir):
     flat = refresh.warehouse_to_flat_export(load_warehouse(spark, data_dir))
-    target = output_dir(spark, "warehouse_to_flat_export", data_dir)
+    target = run_dir(spark, "warehouse_to_flat_export", data_dir)
     sinks.write_flat_export(flat, target)
     return flat
 
 
 def warehouse_incremental_merge(spark, data_dir):
-    target = output_dir(spark, "warehouse_incremental_merge", data_dir)
+    target = run_dir(spark, "warehouse_incremental_merge", data_dir)
     return refresh.warehouse_incremental_merge(spark, load_export(spark, data_dir),
                                                load_warehouse(spark, data_dir), target)
 
@@ -240,7 +245,7 @@ def stream_export_ingest(spark, data_dir):
 
 
 def stream_kpi_summary(spark, data_dir):
-    return spark.read.parquet(f"{_stream_to_end(spark, data_dir)}/kpi_summary")
+    return ingest.read_kpi_summary(spark, _stream_to_end(spark, data_dir))
 
 
 def stream_monthly_revenue(spark, data_dir):

@@ -1,4 +1,4 @@
-"""Reference SQL for the dashboard analyses and selections, written for DuckDB.
+"""Independent SQL for the dashboard analyses and selections, written for DuckDB.
 
 Each statement restates an analysis over the view SQL of ``views_sql``.
 Selections use the same defaults as the runnable jobs in ``ledgerlens.jobs``.

@@ -1,4 +1,4 @@
-"""Reference SQL for the export-cleaning and load queries, written for DuckDB.
+"""Independent SQL for the export-cleaning and load queries, written for DuckDB.
 
 Tests run these statements over the same tables as the DataFrame jobs and
 compare the results row for row. They restate each rule directly in SQL.

@@ -217,7 +217,7 @@ def write_offending_rows(wh: Warehouse, report_rows, target: str) -> list[str]:
     for check, table, column, rows in rule_violations(wh):
         if (check, table, column) in failed:
             path = f"{target}/{check}/{table}.{column}"
-            rows.write.mode("overwrite").parquet(path)
+            rows.write.mode("errorifexists").parquet(path)
             written.append(path)
     return written
 
@@ -285,5 +285,5 @@ def split_quarantine(export: DataFrame, clean_dir: str, quarantine_dir: str) ->
     """Write clean lines to one folder and failed lines, with reasons, to another."""
     flagged = export.withColumn("reasons", quarantine_reasons())
     flagged.where(F.size("reasons") == 0).drop("reasons") \
-        .write.mode("overwrite").parquet(clean_dir)
-    flagged.where(F.size("reasons") > 0).write.mode("overwrite").parquet(quarantine_dir)
+        .write.mode("errorifexists").parquet(clean_dir)
+    flagged.where(F.size("reasons") > 0).write.mode("errorifexists").parquet(quarantine_dir)

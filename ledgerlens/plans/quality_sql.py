@@ -1,4 +1,4 @@
-"""Reference SQL for the data-quality checks, written for DuckDB.
+"""Independent SQL for the data-quality checks, written for DuckDB.
 
 The statements are generated from the same rule lists the checks use
 (``ledgerlens.schema``), one SELECT per rule, so tests compare each check

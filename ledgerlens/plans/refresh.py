@@ -19,12 +19,15 @@ LOAD_REPORT_ORDER = ("order_export", "rejected", "regions", "customers", "produc
 
 def export_to_warehouse(spark: SparkSession, export: DataFrame, target: str,
                         region_map=schema.REGION_MAP) -> DataFrame:
-    """Clean the export, split it into the five tables, validate and overwrite them.
+    """Clean the export, split it into the five tables, validate and write them.
 
+    ``target`` is a new folder (see ``sinks.fresh_folder``): the full refresh
+    writes a complete new table set rather than deleting the previous one.
     Rows with an invalid day-first date or an unreadable amount are set
     aside with their reasons under ``target/rejected``. The validation report
     of the built tables is written under ``target/validation``. Tables are
-    written parents first; a rerun on the same input writes identical tables.
+    written parents first under ``target/tables``; a rerun on the same input
+    writes identical tables.
     """
     kept, rejected = load.split_kept_rejected(export)
     frames = load.build_warehouse_frames(export, region_map)
@@ -32,7 +35,7 @@ def export_to_warehouse(spark: SparkSession, export: DataFrame, target: str,
     sinks.write_parquet(rejected, f"{target}/rejected")
     built = warehouse_from_frames(**frames)
     report = quality.validation_report(built)
-    report.write.mode("overwrite").parquet(f"{target}/validation")
+    report.write.mode("errorifexists").parquet(f"{target}/validation")
     counts = sinks.write_tables(built.tables(), f"{target}/tables")
     read = export.count()
     rejected_rows = spark.read.parquet(f"{target}/rejected").count()
@@ -43,7 +46,7 @@ def export_to_warehouse(spark: SparkSession, export: DataFrame, target: str,
 
 
 def kpi_snapshot(spark: SparkSession, wh: Warehouse, target: str) -> DataFrame:
-    """Materialize the eight KPI views, each into its own folder under ``target``.
+    """Materialize the eight KPI views, each into its own folder under the new folder ``target``.
 
     All views are built from the same ``Warehouse`` frames, whose file
     listings were fixed when the tables were opened, so every view reads

@@ -1,4 +1,4 @@
-"""Reference SQL for the KPI views, written for DuckDB over the same tables.
+"""Independent SQL for the KPI views, written for DuckDB over the same tables.
 
 The tests run these statements on DuckDB against the tables the Spark views
 read and compare the results row for row. The SQL is written straight from

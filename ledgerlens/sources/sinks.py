@@ -7,6 +7,8 @@ footers carry them.
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime, timezone
 from typing import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,15 +20,25 @@ from ledgerlens.operators.ranking import add_positions, asc
 PARENT_FIRST = ("regions", "customers", "products", "order_headers", "order_items")
 
 
+def fresh_folder(base: str, prefix: str = "run") -> str:
+    """A new, unused folder name under ``base`` for one run's output.
+
+    Writers only create: a rerun writes a new folder instead of deleting
+    the last one, and a stopped run leaves earlier output untouched.
+    """
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return f"{base.rstrip('/')}/{prefix}={stamp}-{uuid.uuid4().hex[:8]}"
+
+
 def write_parquet(df: DataFrame, path: str) -> int:
-    """Replace the dataset at ``path`` with ``df`` and return the rows written."""
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` to the new folder ``path`` and return the rows written."""
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path).count()
 
 
 def write_tables(tables: Mapping[str, DataFrame], target: str,
                  order=PARENT_FIRST) -> dict[str, int]:
-    """Overwrite each table under ``target/<name>.parquet``, parents before children."""
+    """Write each table to ``target/<name>.parquet``, parents before children."""
     counts = {}
     for name in order:
         if name in tables:
@@ -47,6 +59,20 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def committed_folders(spark: SparkSession, base: str, prefix: str) -> list[str]:
+    """Subfolders ``<prefix>=...`` of ``base`` whose write finished, in name order."""
+    fs, root = _fs(spark, base)
+    if not fs.exists(root):
+        return []
+    path_cls = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    done = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith(prefix + "=") and fs.exists(path_cls(status.getPath(), "_SUCCESS")):
+            done.append(f"{base.rstrip('/')}/{name}")
+    return sorted(done)
+
+
 def committed_versions(spark: SparkSession, base: str) -> list[int]:
     """Version numbers under ``base`` whose write finished (they hold ``_SUCCESS``)."""
     fs, root = _fs(spark, base)
@@ -163,7 +189,7 @@ def write_insert_script(statements: DataFrame, target: str) -> list[str]:
         path = f"{target.rstrip('/')}/{name}.sql"
         statements.where(F.col("table_name") == name).orderBy("batch_no") \
             .select(F.regexp_replace("statement", "\n$", "").alias("value")) \
-            .write.mode("overwrite").text(path)
+            .write.mode("errorifexists").text(path)
         paths.append(path)
     return paths
 
@@ -194,6 +220,6 @@ def jdbc_append(tables: Mapping[str, DataFrame], url: str, batch_size: int = 500
 def write_flat_export(df: DataFrame, target: str) -> None:
     """Write flat export rows as a headed CSV file set."""
     # Spark trims spaces around CSV fields by default; names may end in a space.
-    (df.write.mode("overwrite").option("header", True).option("escape", '"')
+    (df.write.mode("errorifexists").option("header", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(target))

@@ -1,9 +1,11 @@
 """Ingest export files as a stream into a restart-safe line table.
 
-The stream reads new export files, and each micro-batch is written under
-its own ``batch_id`` folder by ``foreachBatch``. Re-running a batch after a
-failure rewrites the same folder, and the checkpoint records which files
-were read, so a restart neither loses nor double counts a line. The line
+The stream reads new export files, and each micro-batch is written by
+``foreachBatch`` into a new attempt folder under its ``batch_id``. Readers
+take one committed attempt (holding ``_SUCCESS``) per batch, a replayed
+batch that already committed is not written again, and the checkpoint
+records which files were read, so a restart neither loses nor double counts
+a line, and nothing is ever deleted. The line
 table is the latest copy of each ``row_id`` over all batch folders (latest
 ``extracted_at``, then greatest ``source_file``): re-sent and late lines
 replace earlier copies whatever order the files arrive in.
@@ -23,7 +25,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens import schema
 from ledgerlens.functions.parsing import parse_dayfirst_date, parse_sales
-from ledgerlens.sources.sinks import read_current_version, write_new_version
+from ledgerlens.sources.sinks import (committed_folders, fresh_folder, read_current_version,
+                                     write_new_version)
 
 LINE_COLUMNS = "order_item_id bigint, order_id string, customer_id string, product_id string, " \
                "order_date date, sales decimal(12,4), extracted_at timestamp"
@@ -49,9 +52,38 @@ def _month_key(date_col) -> "F.Column":
     return (F.year(date_col) * 100 + F.month(date_col)).cast("int")
 
 
+def _batch_dirs(spark: SparkSession, table_dir: str) -> list[str]:
+    """One committed attempt folder per landed batch."""
+    found = []
+    for batch in _batch_folders(spark, table_dir):
+        attempts = committed_folders(spark, batch, "attempt")
+        if attempts:
+            found.append(attempts[0])
+    return found
+
+
+def _batch_folders(spark: SparkSession, table_dir: str) -> list[str]:
+    base = f"{table_dir}/batches"
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(base)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    return sorted(f"{base}/{s.getPath().getName()}" for s in fs.listStatus(root)
+                  if s.getPath().getName().startswith("batch_id="))
+
+
+def landed_lines(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every landed line copy, from one committed attempt per batch."""
+    paths = _batch_dirs(spark, table_dir)
+    if not paths:
+        return spark.createDataFrame([], LINE_COLUMNS + ", source_file string, order_ym int")
+    return spark.read.option("basePath", f"{table_dir}/batches").parquet(*paths)
+
+
 def refresh_months(spark: SparkSession, table_dir: str, batch: DataFrame) -> None:
     """Publish a new monthly table with the months touched by ``batch`` recomputed."""
-    landed = spark.read.parquet(f"{table_dir}/batches")
+    landed = landed_lines(spark, table_dir)
     batch_ids = batch.select("order_item_id").distinct()
     touched = (batch.select("order_ym")
                .union(landed.join(batch_ids, "order_item_id", "left_semi").select("order_ym"))
@@ -77,7 +109,11 @@ def read_monthly_table(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def read_line_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current line table: latest copy per line id over every landed batch."""
-    return latest_lines(spark.read.parquet(f"{table_dir}/batches"))
+    return latest_lines(landed_lines(spark, table_dir))
+
+
+def read_kpi_summary(spark: SparkSession, table_dir: str) -> DataFrame:
+    return read_current_version(spark, f"{table_dir}/kpi_summary")
 
 
 def kpi_totals(lines: DataFrame) -> DataFrame:
@@ -120,16 +156,21 @@ def start_export_stream(spark: SparkSession, source: str, table_dir: str, checkp
     stream = _line_rows(reader.parquet(source))
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        # Each batch overwrites only its own folder: replaying it is idempotent.
-        keyed = batch.withColumn("order_ym", _month_key(F.col("order_date")))
-        keyed.write.mode("overwrite").partitionBy("order_ym") \
-            .parquet(f"{table_dir}/batches/batch_id={batch_id}")
+        session = batch.sparkSession
+        folder = f"{table_dir}/batches/batch_id={batch_id}"
+        done = committed_folders(session, folder, "attempt")
+        if done:
+            # A replay of a batch that already landed: its lines are there.
+            attempt = done[0]
+        else:
+            attempt = fresh_folder(folder, "attempt")
+            batch.withColumn("order_ym", _month_key(F.col("order_date"))) \
+                .write.mode("errorifexists").partitionBy("order_ym").parquet(attempt)
         if refresh_kpis:
-            session = batch.sparkSession
-            stored = session.read.parquet(f"{table_dir}/batches/batch_id={batch_id}")
+            stored = session.read.option("basePath", f"{table_dir}/batches").parquet(attempt)
             refresh_months(session, table_dir, stored)
-            kpi_totals(read_line_table(session, table_dir)) \
-                .write.mode("overwrite").parquet(f"{table_dir}/kpi_summary")
+            write_new_version(kpi_totals(read_line_table(session, table_dir)),
+                              f"{table_dir}/kpi_summary")
 
     writer = stream.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer

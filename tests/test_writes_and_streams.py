@@ -1,6 +1,6 @@
 """Jobs that write: loads, snapshots, scripts, merges, flat files and streams.
 
-These have no single reference query, so each is checked by a law: a rerun
+These have no single SQL restatement, so each is checked by a law: a rerun
 gives the same output, what is written reads back unchanged, a round trip
 rebuilds its input, or a streamed result equals the batch result.
 """
@@ -40,9 +40,9 @@ def test_export_to_warehouse_counts_and_rerun(spark, data_root, scratch_dir):
     assert first["regions"] == 4
     frames = load.build_warehouse_frames(export)
     assert _multiset(tables.customers) == _multiset(frames["customers"].select(*tables.customers.columns))
-    second = dict(refresh.export_to_warehouse(spark, export, target).collect())
+    second = dict(refresh.export_to_warehouse(spark, export, f"{scratch_dir}/wh2").collect())
     assert first == second
-    again = load_warehouse(spark, f"{target}/tables")
+    again = load_warehouse(spark, f"{scratch_dir}/wh2/tables")
     for name, df in again.tables().items():
         if name in ("customers", "products", "order_headers"):
             # Keys are unique after the load, so a rerun rebuilds the same rows.
@@ -171,7 +171,7 @@ def test_stream_ingest_restart_and_late_copies(spark, data_root, scratch_dir):
     expected = load.latest_copy_per_line(export.unionByName(resent))
     want = ingest.latest_lines(ingest._line_rows(expected).withColumn("source_file", F.lit("")))
     assert _multiset(got) == _multiset(want)
-    kpi = spark.read.parquet(f"{table_dir}/kpi_summary").first()
+    kpi = ingest.read_kpi_summary(spark, table_dir).first()
     assert kpi["total_lines"] == expected.count()
 
 
@@ -231,19 +231,20 @@ def test_forecast_uses_last_years_month(spark, data_root):
                                                   r["order_month"]))
 
 
-def test_quarantine_and_validation_write_their_rows(spark, data_root):
+def test_quarantine_and_validation_write_their_rows(spark, data_root, scratch_dir):
+    from ledgerlens.plans import quality
     data_dir = f"{data_root}/odd"
-    verdicts = jobs.export_quarantine(spark, data_dir)
-    target = jobs.output_dir(spark, "export_quarantine", data_dir)
-    clean = spark.read.parquet(f"{target}/clean").count()
-    quarantined = spark.read.parquet(f"{target}/quarantined")
-    assert clean == verdicts.where("is_clean").count()
-    assert quarantined.count() == verdicts.where("NOT is_clean").count()
-    report = jobs.validate_warehouse(spark, data_dir)
-    failed = report.where("NOT passed").collect()
-    folder = jobs.output_dir(spark, "validate_warehouse", data_dir)
+    export = load_export(spark, data_dir)
+    quality.split_quarantine(export, f"{scratch_dir}/clean", f"{scratch_dir}/quarantined")
+    verdicts = quality.export_quarantine(export)
+    assert spark.read.parquet(f"{scratch_dir}/clean").count() == verdicts.where("is_clean").count()
+    assert spark.read.parquet(f"{scratch_dir}/quarantined").count() == \
+        verdicts.where("NOT is_clean").count()
+    wh = load_warehouse(spark, data_dir)
+    failed = quality.validation_report(wh).where("NOT passed").collect()
+    quality.write_offending_rows(wh, failed, f"{scratch_dir}/offending")
     for row in failed:
-        rows = spark.read.parquet(f"{folder}/offending/{row['check']}/"
+        rows = spark.read.parquet(f"{scratch_dir}/offending/{row['check']}/"
                                   f"{row['table_name']}.{row['column_name']}")
         assert rows.count() == row["violations"]
 
@@ -269,10 +270,18 @@ def test_stream_monthly_table_matches_batch(spark, data_root, scratch_dir):
     got = ingest.read_monthly_table(spark, table_dir)
     lines = ingest.latest_lines(ingest._line_rows(export.unionByName(resent)))
     assert _multiset(got) == _multiset(ingest.monthly_totals(lines))
-    kpi = spark.read.parquet(f"{table_dir}/kpi_summary")
+    kpi = ingest.read_kpi_summary(spark, table_dir)
     assert _multiset(kpi) == _multiset(ingest.kpi_totals(lines))
 
 
+def test_writers_never_replace_existing_output(spark, data_root, scratch_dir):
+    wh = load_warehouse(spark, f"{data_root}/sf0.001")
+    refresh.kpi_snapshot(spark, wh, f"{scratch_dir}/k")
+    with pytest.raises(Exception):
+        refresh.kpi_snapshot(spark, wh, f"{scratch_dir}/k")
+    assert sinks.fresh_folder(scratch_dir) != sinks.fresh_folder(scratch_dir)
+
+
 def test_load_row_counts_match_the_written_load(spark, data_root, scratch_dir):
     export = load_export(spark, f"{data_root}/odd")
     written = dict(refresh.export_to_warehouse(spark, export, f"{scratch_dir}/w").collect())
