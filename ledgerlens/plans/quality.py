@@ -26,15 +26,21 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 # ----------------------------------------------------------------- unique keys
 
 def duplicate_keys(df: DataFrame, table: str, key: str) -> DataFrame:
-    """Key values held by two or more rows, and whether those rows are all identical."""
-    return (df.where(F.col(key).isNotNull())
-            .groupBy(key)
-            .agg(F.count(F.lit(1)).alias("occurrences"),
-                 F.count_distinct(F.struct(*df.columns)).alias("_versions"))
-            .where(F.col("occurrences") > 1)
-            .select(F.lit(table).alias("table_name"), F.lit(key).alias("key_column"),
-                    F.col(key).cast("string").alias("key_value"), "occurrences",
-                    (F.col("_versions") == 1).alias("identical")))
+    """Key values held by two or more rows, and whether those rows are all identical.
+
+    Repeated keys are found from the key column alone; only their rows
+    are then compared column by column, so the wide comparison touches a
+    small share of the table.
+    """
+    repeated = (df.where(F.col(key).isNotNull()).groupBy(key)
+                .agg(F.count(F.lit(1)).alias("occurrences"))
+                .where(F.col("occurrences") > 1))
+    versions = (df.join(repeated.select(key), key, "left_semi").groupBy(key)
+                .agg(F.count_distinct(F.struct(*df.columns)).alias("_versions")))
+    return repeated.join(versions, key).select(
+        F.lit(table).alias("table_name"), F.lit(key).alias("key_column"),
+        F.col(key).cast("string").alias("key_value"), "occurrences",
+        (F.col("_versions") == 1).alias("identical"))
 
 
 def check_unique_keys(wh: Warehouse) -> DataFrame:
