@@ -232,7 +232,7 @@ def warehouse_db_load(spark, data_dir, url: str, batch_size: int = 500, properti
 # ---------------------------------------------------------------- streaming
 
 def _stream_to_end(spark, data_dir) -> str:
-    target = output_dir(spark, "stream_export_ingest", data_dir)
+    target = output_dir(spark, f"stream_export_ingest/layout{ingest.LAYOUT_VERSION}", data_dir)
     ingest.run_to_end(spark, data_dir, f"{target}/table", f"{target}/checkpoint",
                       file_pattern="order_export.parquet")
     return f"{target}/table"

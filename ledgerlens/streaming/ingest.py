@@ -28,6 +28,10 @@ from ledgerlens.functions.parsing import parse_dayfirst_date, parse_sales
 from ledgerlens.sources.sinks import (committed_folders, fresh_folder, read_current_version,
                                      write_new_version)
 
+# Folder layout of the landed batches. A new layout starts a new state
+# folder, so a restart never resumes from state written in an older layout.
+LAYOUT_VERSION = 2
+
 LINE_COLUMNS = "order_item_id bigint, order_id string, customer_id string, product_id string, " \
                "order_date date, sales decimal(12,4), extracted_at timestamp"
 
