@@ -20,14 +20,18 @@ from ledgerlens.operators.ranking import add_positions, asc
 PARENT_FIRST = ("regions", "customers", "products", "order_headers", "order_items")
 
 
+def run_stamp() -> str:
+    """A sortable, unique name part: UTC time and a random suffix."""
+    return f"{datetime.now(timezone.utc).strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
+
+
 def fresh_folder(base: str, prefix: str = "run") -> str:
     """A new, unused folder name under ``base`` for one run's output.
 
     Writers only create: a rerun writes a new folder instead of deleting
     the last one, and a stopped run leaves earlier output untouched.
     """
-    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
-    return f"{base.rstrip('/')}/{prefix}={stamp}-{uuid.uuid4().hex[:8]}"
+    return f"{base.rstrip('/')}/{prefix}={run_stamp()}"
 
 
 def write_parquet(df: DataFrame, path: str) -> int:

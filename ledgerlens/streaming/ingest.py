@@ -10,7 +10,10 @@ table is the latest copy of each ``row_id`` over all batch folders (latest
 ``extracted_at``, then greatest ``source_file``): re-sent and late lines
 replace earlier copies whatever order the files arrive in.
 
-Landed lines are partitioned by order month. After each batch the monthly
+Every few batches the latest copy of each line is written as a snapshot,
+and readers take the newest snapshot plus the batches after it, so reads
+do not grow with the number of batches. Landed lines are partitioned by
+order month. After each batch the monthly
 table is recomputed only for the months the batch touches (the months of
 its lines and of earlier copies of the same line ids) and published as a
 new version, so its cost follows the batch, not the history. The headline
@@ -26,7 +29,7 @@ from pyspark.sql import functions as F
 from ledgerlens import schema
 from ledgerlens.functions.parsing import parse_dayfirst_date, parse_sales
 from ledgerlens.sources.sinks import (committed_folders, fresh_folder, read_current_version,
-                                     write_new_version)
+                                     run_stamp, write_new_version)
 
 # Folder layout of the landed batches. A new layout starts a new state
 # folder, so a restart never resumes from state written in an older layout.
@@ -56,16 +59,56 @@ def _month_key(date_col) -> "F.Column":
     return (F.year(date_col) * 100 + F.month(date_col)).cast("int")
 
 
-def _batch_dirs(spark: SparkSession, table_dir: str) -> list[str]:
-    """One committed attempt folder per landed batch."""
+def _batch_dirs(spark: SparkSession, table_dir: str, after: int = -1) -> list[str]:
+    """One committed attempt folder per landed batch with an id above ``after``."""
     found = []
     for batch in _batch_folders(spark, table_dir):
+        if int(batch.rsplit("=", 1)[1]) <= after:
+            continue
         attempts = committed_folders(spark, batch, "attempt")
         if attempts:
             found.append(attempts[0])
     return found
 
 
+def _latest_snapshot(spark: SparkSession, table_dir: str) -> tuple[str | None, int]:
+    """The newest committed compacted snapshot and the last batch id it covers."""
+    done = committed_folders(spark, f"{table_dir}/compacted", "snapshot")
+    if not done:
+        return None, -1
+
+    def covered(path: str) -> int:
+        return int(path.rsplit("/", 1)[1].split("=", 1)[1].split("_", 1)[0])
+
+    newest = max(done, key=covered)
+    return newest, covered(newest)
+
+
+def _latest_copies(copies: DataFrame) -> DataFrame:
+    """Latest copy per line id, keeping every landed column."""
+    cols = [c for c in copies.columns if c != "order_item_id"]
+    latest = copies.groupBy("order_item_id").agg(
+        F.max_by(F.struct(*cols), F.struct("extracted_at", "source_file")).alias("_row"))
+    return latest.select("order_item_id", *[F.col(f"_row.{c}").alias(c) for c in cols])
+
+
+LANDED_COLUMNS = ["order_item_id", "order_id", "customer_id", "product_id", "order_date", "sales",
+                  "extracted_at", "source_file", "order_ym"]
+
+
+def compact(spark: SparkSession, table_dir: str, upto: int) -> None:
+    """Write the latest copy of every line landed up to batch ``upto`` as a snapshot.
+
+    The snapshot is a new folder, complete once it holds ``_SUCCESS``;
+    readers then skip the batches it covers. Nothing is deleted.
+    """
+    if _latest_snapshot(spark, table_dir)[1] >= upto:
+        return
+    lines = _latest_copies(landed_lines(spark, table_dir, upto=upto).select(*LANDED_COLUMNS))
+    lines.write.mode("errorifexists").parquet(
+        f"{table_dir}/compacted/snapshot={upto}_{run_stamp()}")
+
+
 def _batch_folders(spark: SparkSession, table_dir: str) -> list[str]:
     base = f"{table_dir}/batches"
     jvm = spark.sparkContext._jvm
@@ -77,12 +120,29 @@ def _batch_folders(spark: SparkSession, table_dir: str) -> list[str]:
                   if s.getPath().getName().startswith("batch_id="))
 
 
-def landed_lines(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Every landed line copy, from one committed attempt per batch."""
-    paths = _batch_dirs(spark, table_dir)
-    if not paths:
+def landed_lines(spark: SparkSession, table_dir: str, upto: int | None = None) -> DataFrame:
+    """Every line copy that still counts: the newest snapshot plus later batches.
+
+    With ``upto``, only batches up to that id are read (used to build a
+    snapshot).
+    """
+    snapshot, covered = _latest_snapshot(spark, table_dir)
+    if upto is not None and covered > upto:
+        snapshot, covered = None, -1
+    paths = [p for p in _batch_dirs(spark, table_dir, after=covered)
+             if upto is None or int(p.rsplit("/", 2)[-2].split("=")[1]) <= upto]
+    frames = []
+    if snapshot is not None:
+        frames.append(spark.read.parquet(snapshot).select(*LANDED_COLUMNS))
+    if paths:
+        frames.append(spark.read.option("basePath", f"{table_dir}/batches").parquet(*paths)
+                      .select(*LANDED_COLUMNS))
+    if not frames:
         return spark.createDataFrame([], LINE_COLUMNS + ", source_file string, order_ym int")
-    return spark.read.option("basePath", f"{table_dir}/batches").parquet(*paths)
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
 
 
 def refresh_months(spark: SparkSession, table_dir: str, batch: DataFrame) -> None:
@@ -145,7 +205,8 @@ def monthly_totals(lines: DataFrame) -> DataFrame:
 
 def start_export_stream(spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str,
                         max_files_per_trigger: int | None = None, available_now: bool = True,
-                        refresh_kpis: bool = True, file_pattern: str | None = None):
+                        refresh_kpis: bool = True, file_pattern: str | None = None,
+                        compact_every: int = 20):
     """Start the ingest stream over the landing folder ``source``; returns the ``StreamingQuery``.
 
     ``file_pattern`` restricts the stream to matching file names. With
@@ -170,6 +231,8 @@ def start_export_stream(spark: SparkSession, source: str, table_dir: str, checkp
             attempt = fresh_folder(folder, "attempt")
             batch.withColumn("order_ym", _month_key(F.col("order_date"))) \
                 .write.mode("errorifexists").partitionBy("order_ym").parquet(attempt)
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            compact(session, table_dir, batch_id - 1)
         if refresh_kpis:
             stored = session.read.option("basePath", f"{table_dir}/batches").parquet(attempt)
             refresh_months(session, table_dir, stored)

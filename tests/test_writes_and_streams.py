@@ -287,3 +287,23 @@ def test_load_row_counts_match_the_written_load(spark, data_root, scratch_dir):
     written = dict(refresh.export_to_warehouse(spark, export, f"{scratch_dir}/w").collect())
     counted = dict(load.load_row_counts(export).collect())
     assert counted == {k: v for k, v in written.items() if k != "regions"}
+
+
+def test_stream_compaction_keeps_results(spark, data_root, scratch_dir):
+    export = load_export(spark, f"{data_root}/sf0.001")
+    landing = f"{scratch_dir}/land"
+    export.where("row_id % 2 = 0").write.parquet(landing)
+    table_dir, checkpoint = f"{scratch_dir}/t", f"{scratch_dir}/c"
+    run = dict(file_pattern="*.parquet", max_files_per_trigger=1, compact_every=2)
+    ingest.run_to_end(spark, landing, table_dir, checkpoint, **run)
+    resent = export.where("row_id % 3 = 0").withColumn(
+        "extracted_at", F.col("extracted_at") + F.expr("INTERVAL 1 DAYS")).withColumn(
+        "sales", F.lit("7.0"))
+    for part in (export.where("row_id % 2 = 1"), resent):
+        part.repartition(3).write.mode("append").parquet(landing)
+    ingest.run_to_end(spark, landing, table_dir, checkpoint, **run)
+    assert ingest._latest_snapshot(spark, table_dir)[1] >= 0
+    lines = ingest.latest_lines(ingest._line_rows(export.unionByName(resent)))
+    assert _multiset(ingest.read_line_table(spark, table_dir)) == _multiset(lines)
+    assert _multiset(ingest.read_monthly_table(spark, table_dir)) == \
+        _multiset(ingest.monthly_totals(lines))
