@@ -11,8 +11,8 @@ computes the same numbers in parallel:
    from ordinary comparison expressions (whole-stage code generation keeps
    it in the JVM).
 3. Rows are numbered inside their bucket with a native window partitioned by
-   the bucket; a small per-bucket count table, broadcast back, supplies each
-   bucket's offset.
+   the bucket; a small per-bucket count table, joined back (broadcast when
+   its size is bounded), supplies each bucket's offset.
 
 Rows that tie on the whole sort key share a bucket, so ``rank`` and
 ``dense_rank`` are exact; ``row_number`` and ``ntile`` need a sort key that
@@ -249,9 +249,13 @@ def add_ranks(df: DataFrame, specs: Sequence[RankSpec], buckets: int | None = No
     for spec in specs:
         keys = [asc(p, True) for p in spec.partition_by] + list(spec.order)
         bucket = _bucket_expr(keys, _cut_points(sample, keys, buckets), dtypes)
-        # One row per bucket and partition value: bounded by the bucket count
-        # times the (few) partition values, so it is broadcast.
-        offsets = F.broadcast(_bucket_offsets(base, spec, bucket))
+        # One row per bucket: at most MAX_BUCKETS rows, so it is broadcast.
+        # With partitions it also grows with the partition values, which the
+        # data does not bound; adaptive execution then broadcasts it only
+        # when its measured size allows.
+        offsets = _bucket_offsets(base, spec, bucket)
+        if not spec.partition_by:
+            offsets = F.broadcast(offsets)
         parts = list(spec.partition_by)
         local_fn = {"rank": F.rank(), "dense_rank": F.dense_rank()}.get(spec.kind, F.row_number())
         local = Window.partitionBy("_bucket", *parts).orderBy(*[k.sort_column() for k in spec.order])

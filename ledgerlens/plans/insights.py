@@ -278,7 +278,7 @@ def customer_multi_state_report(wh: Warehouse) -> DataFrame:
 
 def shipping_lag_by_mode(wh: Warehouse) -> DataFrame:
     """Days to ship per region and ship mode, and orders shipped before they were placed."""
-    orders = wh.order_headers.distinct().join(F.broadcast(wh.regions), "region_id")
+    orders = wh.order_headers.distinct().join(wh.regions, "region_id")
     lagged = orders.withColumn("lag", F.datediff("ship_date", "order_date"))
     out = lagged.groupBy("region_name", "ship_mode").agg(
         F.count_distinct("order_id").alias("orders"),

@@ -58,9 +58,9 @@ def postal_code_map(export: DataFrame) -> DataFrame:
 def region_id_map(export: DataFrame, regions: DataFrame) -> DataFrame:
     """Each distinct region text with its lookup id (null when unknown) and line count."""
     counts = export.groupBy("region").agg(F.count(F.lit(1)).alias("lines"))
-    # The region lookup is a fixed four-row table.
-    lookup = F.broadcast(regions.select(F.col("region_name").alias("region"),
-                                        F.col("region_id").cast("smallint")))
+    # Spark broadcasts the lookup when its measured size allows.
+    lookup = regions.select(F.col("region_name").alias("region"),
+                            F.col("region_id").cast("smallint"))
     return counts.join(lookup, "region", "left").select("region", "region_id", "lines")
 
 

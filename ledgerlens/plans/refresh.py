@@ -135,7 +135,7 @@ def warehouse_to_flat_export(wh: Warehouse) -> DataFrame:
              .join(wh.order_headers, "order_id")
              .join(wh.customers, "customer_id")
              .join(wh.products, "product_id")
-             .join(F.broadcast(wh.regions), "region_id"))
+             .join(wh.regions, "region_id"))
     return lines.select(
         F.col("order_item_id").cast("bigint").alias("row_id"), "order_id",
         F.date_format("order_date", "dd/MM/yyyy").alias("order_date"),

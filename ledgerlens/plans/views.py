@@ -40,8 +40,14 @@ def _typed(df: DataFrame, spec: str) -> DataFrame:
 
 
 def _small_dim(df: DataFrame) -> DataFrame:
-    """Broadcast a fixed lookup (the four-row region table)."""
-    return F.broadcast(df)
+    """The region lookup, left to Spark's size-checked join planning.
+
+    It is expected to hold four rows, but that is a property of the data,
+    not a bound: Spark broadcasts it when its measured size is under the
+    broadcast threshold (at plan time, or at run time under adaptive
+    execution) and falls back to a sort-merge join otherwise.
+    """
+    return df
 
 
 # ---------------------------------------------------------------- line level
