@@ -14,9 +14,12 @@ computes the same numbers in parallel:
    the bucket; a small per-bucket count table, joined back (broadcast when
    its size is bounded), supplies each bucket's offset.
 
-Rows that tie on the whole sort key share a bucket, so ``rank`` and
-``dense_rank`` are exact; ``row_number`` and ``ntile`` need a sort key that
-is unique up to identical rows. When the sample shows the input holds no
+``row_number`` and ``ntile`` cut on the sort key, which must be unique up
+to identical rows. ``rank`` and ``dense_rank`` cut on the sort key plus a
+hash of the whole row, so even one value shared by a third of all rows is
+spread over many buckets; a tie group that spans buckets is then corrected
+from the per-bucket table (first and last value, size of the last group),
+so ranks stay exact. When the sample shows the input holds no
 more rows than the sample size, the native window is used: its size is then
 proven small.
 """
@@ -206,6 +209,49 @@ def _bucket_offsets(base: DataFrame, spec: RankSpec, bucket: Column) -> DataFram
         F.sum("_rows").over(Window.partitionBy(*parts)).alias("_total"))
 
 
+TIE = "_tie"
+
+
+def _tie_aware_offsets(numbered: DataFrame, spec: RankSpec) -> DataFrame:
+    """Per (bucket, partition): where its ranks start, allowing tie groups across buckets."""
+    parts = list(spec.partition_by)
+    value = F.struct(*[k.name for k in spec.order])
+    stats = numbered.groupBy("_bucket", *parts).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.max("_local").alias("_top"),
+        F.count_if(F.col("_local") == F.col("_bucket_top")).alias("_last_n"),
+        F.min_by(value, F.col("_local")).alias("_first_v"),
+        F.max_by(value, F.col("_local")).alias("_last_v"))
+    order = Window.partitionBy(*parts).orderBy("_bucket")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # The bucket's first value continues the previous bucket's last group.
+    linked = F.coalesce(F.lag("_last_v").over(order).eqNullSafe(F.col("_first_v")), F.lit(False))
+    prev_whole = F.coalesce(F.lag("_first_v").over(order).eqNullSafe(F.lag("_last_v").over(order)),
+                            F.lit(False))
+    flagged = stats.select(
+        "*", linked.alias("_linked"), prev_whole.alias("_prev_whole"),
+        F.lag("_rows").over(order).alias("_prev_rows"),
+        F.lag("_last_n").over(order).alias("_prev_last_n"))
+    # Rows of the shared value in earlier buckets: the previous bucket's last
+    # group, and the whole of any run of earlier buckets holding only it.
+    term = F.when(F.col("_linked"), F.when(F.col("_prev_whole"), F.col("_prev_rows"))
+                  .otherwise(F.col("_prev_last_n"))).otherwise(F.lit(0))
+    cont = F.col("_linked") & F.col("_prev_whole")
+    grouped = flagged.select("*", term.alias("_term"),
+                             F.sum(F.when(cont, 0).otherwise(1)).over(upto).alias("_run"))
+    run = Window.partitionBy(*parts, "_run").orderBy("_bucket") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    overlap = F.col("_linked").cast("int")
+    return grouped.select(
+        "_bucket", *[F.col(p).alias(f"_part_{i}") for i, p in enumerate(parts)],
+        F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_rows_before"),
+        F.sum("_term").over(run).alias("_carry"),
+        F.coalesce(F.sum(F.col("_top") - overlap).over(before), F.lit(0)).alias("_distinct_before"),
+        F.col("_linked"),
+        F.sum("_rows").over(Window.partitionBy(*parts)).alias("_total"))
+
+
 def add_ranks(df: DataFrame, specs: Sequence[RankSpec], buckets: int | None = None,
               sample_rows: int | None = None, seed: int = 17) -> DataFrame:
     """Add one column per spec, each equal to its native window function.
@@ -234,7 +280,11 @@ def add_ranks(df: DataFrame, specs: Sequence[RankSpec], buckets: int | None = No
     # numbering: a checkpoint in the shared checkpoint folder computes it once
     # and cuts the lineage.
     ensure_checkpoint_dir(df.sparkSession)
-    base = df.checkpoint(eager=True)
+    tied = any(spec.kind in ("rank", "dense_rank") for spec in specs)
+    base = (df.withColumn(TIE, F.xxhash64(*[F.col(c) for c in df.columns])) if tied else df) \
+        .checkpoint(eager=True)
+    if tied:
+        needed.append(TIE)
     sample = base.select(*needed).orderBy(F.rand(seed)).limit(sample_rows + 1).collect()
 
     if len(sample) <= sample_rows:
@@ -242,13 +292,18 @@ def add_ranks(df: DataFrame, specs: Sequence[RankSpec], buckets: int | None = No
         out = base
         for spec in specs:
             out = out.withColumn(spec.out, spec.native().cast("int"))
-        return out
+        return out.drop(TIE)
 
     dtypes = {f.name: f.dataType for f in base.schema.fields}
     out = base
     for spec in specs:
-        keys = [asc(p, True) for p in spec.partition_by] + list(spec.order)
+        tie_aware = spec.kind in ("rank", "dense_rank")
+        keys = [asc(p, True) for p in spec.partition_by] + list(spec.order) + \
+            ([asc(TIE)] if tie_aware else [])
         bucket = _bucket_expr(keys, _cut_points(sample, keys, buckets), dtypes)
+        if tie_aware:
+            out = _add_tie_aware_rank(out, spec, bucket)
+            continue
         # One row per bucket: at most MAX_BUCKETS rows, so it is broadcast.
         # With partitions it also grows with the partition values, which the
         # data does not bound; adaptive execution then broadcasts it only
@@ -269,7 +324,32 @@ def add_ranks(df: DataFrame, specs: Sequence[RankSpec], buckets: int | None = No
         out = joined.withColumn(spec.out, value).drop(
             "_local", "_offset", "_total", *[f"_part_{i}" for i in range(len(parts))]) \
             .drop(numbered["_bucket"]).drop(offsets["_bucket"])
-    return out
+    return out.drop(TIE)
+
+
+def _add_tie_aware_rank(out: DataFrame, spec: RankSpec, bucket: Column) -> DataFrame:
+    parts = list(spec.partition_by)
+    fn = F.rank() if spec.kind == "rank" else F.dense_rank()
+    local = Window.partitionBy("_bucket", *parts).orderBy(*[k.sort_column() for k in spec.order])
+    numbered = (out.withColumn("_bucket", bucket)
+                .withColumn("_local", fn.over(local))
+                .withColumn("_bucket_top", F.max("_local").over(Window.partitionBy("_bucket", *parts))))
+    offsets = _tie_aware_offsets(numbered, spec)
+    if not parts:
+        # One row per bucket: at most MAX_BUCKETS rows.
+        offsets = F.broadcast(offsets)
+    cond = [numbered["_bucket"] == offsets["_bucket"]] + \
+        [numbered[p].eqNullSafe(offsets[f"_part_{i}"]) for i, p in enumerate(parts)]
+    joined = numbered.join(offsets, cond, "inner")
+    if spec.kind == "rank":
+        value = (F.col("_rows_before") + F.col("_local")
+                 - F.when(F.col("_local") == 1, F.col("_carry")).otherwise(F.lit(0)))
+    else:
+        value = F.col("_distinct_before") - F.col("_linked").cast("int") + F.col("_local")
+    return joined.withColumn(spec.out, value.cast("int")).drop(
+        "_local", "_bucket_top", "_rows_before", "_carry", "_distinct_before", "_linked", "_total",
+        *[f"_part_{i}" for i in range(len(parts))]) \
+        .drop(numbered["_bucket"]).drop(offsets["_bucket"])
 
 
 def add_rank(df: DataFrame, order: Sequence[SortKey], out: str, kind: str = "row_number",

@@ -82,3 +82,20 @@ def test_positions_follow_the_sort(spark, sample_frame):
     a = sorted((r["id"], r["name"], r["value"], r["pos"]) for r in rows)
     b = sorted((r["id"], r["name"], r["value"], r["want"]) for r in want.collect())
     assert a == b
+
+
+def test_one_value_held_by_a_third_of_rows(spark):
+    """Ranks stay exact when a single value spans many buckets."""
+    rows = [(f"c{i:05d}", "s" if i % 2 else None,
+             Decimal(0) if i % 3 == 0 else (None if i % 11 == 0 else Decimal(i % 40)))
+            for i in range(3000)]
+    frame = spark.createDataFrame(rows, "id string, seg string, value decimal(12,4)")
+    for kind, parts in (("rank", ()), ("dense_rank", ()), ("rank", ("seg",)),
+                        ("dense_rank", ("seg",))):
+        order = [desc("value")]
+        got = add_rank(frame, order, "got", kind=kind, partition_by=parts, buckets=16,
+                       sample_rows=50)
+        want = _native(frame, kind, order, parts)
+        a = sorted((r["id"], r["got"]) for r in got.collect())
+        b = sorted((r["id"], r["want"]) for r in want.collect())
+        assert a == b, (kind, parts)
