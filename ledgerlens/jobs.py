@@ -11,14 +11,14 @@ from __future__ import annotations
 import hashlib
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import slicing
 from ledgerlens.plans import estimates, insights, load, quality, refresh, sliced, views
 from ledgerlens.session import shared_dir
 from ledgerlens.sources import sinks
-from ledgerlens.sources.tables import load_export, load_warehouse, read_table, table_path
+from ledgerlens.sources.tables import load_export, load_warehouse, read_table
 from ledgerlens.streaming import ingest
 
 # Dashboard selections used when a job runs without one: two segments and
@@ -42,14 +42,36 @@ def run_dir(spark: SparkSession, job: str, data_dir: str) -> str:
 
 # ------------------------------------------------------------------ views
 
-def v_order_revenue(spark, data_dir): return views.order_revenue(load_warehouse(spark, data_dir))
-def v_monthly_revenue(spark, data_dir): return views.monthly_revenue(load_warehouse(spark, data_dir))
-def v_top_customers(spark, data_dir): return views.top_customers(load_warehouse(spark, data_dir))
-def v_category_performance(spark, data_dir): return views.category_performance(load_warehouse(spark, data_dir))
-def v_regional_sales(spark, data_dir): return views.regional_sales(load_warehouse(spark, data_dir))
-def v_customer_rfm(spark, data_dir): return views.customer_rfm(load_warehouse(spark, data_dir))
-def v_top_products_per_category(spark, data_dir): return views.top_products_per_category(load_warehouse(spark, data_dir))
-def v_kpi_summary(spark, data_dir): return views.kpi_summary(load_warehouse(spark, data_dir))
+def v_order_revenue(spark, data_dir):
+    return views.order_revenue(load_warehouse(spark, data_dir))
+
+
+def v_monthly_revenue(spark, data_dir):
+    return views.monthly_revenue(load_warehouse(spark, data_dir))
+
+
+def v_top_customers(spark, data_dir):
+    return views.top_customers(load_warehouse(spark, data_dir))
+
+
+def v_category_performance(spark, data_dir):
+    return views.category_performance(load_warehouse(spark, data_dir))
+
+
+def v_regional_sales(spark, data_dir):
+    return views.regional_sales(load_warehouse(spark, data_dir))
+
+
+def v_customer_rfm(spark, data_dir):
+    return views.customer_rfm(load_warehouse(spark, data_dir))
+
+
+def v_top_products_per_category(spark, data_dir):
+    return views.top_products_per_category(load_warehouse(spark, data_dir))
+
+
+def v_kpi_summary(spark, data_dir):
+    return views.kpi_summary(load_warehouse(spark, data_dir))
 
 
 # ------------------------------------------------------------- analyses
@@ -66,23 +88,64 @@ def revenue_concentration(spark, data_dir, k: int = 5):
     return insights.revenue_concentration(load_warehouse(spark, data_dir), k)
 
 
-def customer_360(spark, data_dir): return insights.customer_360(load_warehouse(spark, data_dir))
-def at_risk_winback_list(spark, data_dir): return insights.at_risk_winback_list(load_warehouse(spark, data_dir))
-def segment_comparison(spark, data_dir): return insights.segment_comparison(load_warehouse(spark, data_dir))
-def rfm_segment_summary(spark, data_dir): return insights.rfm_segment_summary(load_warehouse(spark, data_dir))
-def rfm_heatmap(spark, data_dir): return insights.rfm_heatmap(load_warehouse(spark, data_dir))
-def region_revenue_share(spark, data_dir): return insights.region_revenue_share(load_warehouse(spark, data_dir))
-def category_revenue_share(spark, data_dir): return insights.category_revenue_share(load_warehouse(spark, data_dir))
-def quarterly_seasonality(spark, data_dir): return insights.quarterly_seasonality(load_warehouse(spark, data_dir))
-def state_monthly_revenue(spark, data_dir): return insights.state_monthly_revenue(load_warehouse(spark, data_dir))
-def region_yearly_growth(spark, data_dir): return insights.region_yearly_growth(load_warehouse(spark, data_dir))
-def regional_sales_collated(spark, data_dir): return insights.regional_sales_collated(load_warehouse(spark, data_dir))
-def customer_multi_state_report(spark, data_dir): return insights.customer_multi_state_report(load_warehouse(spark, data_dir))
-def shipping_lag_by_mode(spark, data_dir): return insights.shipping_lag_by_mode(load_warehouse(spark, data_dir))
-def revenue_reconciliation(spark, data_dir): return insights.revenue_reconciliation(load_warehouse(spark, data_dir))
+def customer_360(spark, data_dir):
+    return insights.customer_360(load_warehouse(spark, data_dir))
+
+
+def at_risk_winback_list(spark, data_dir):
+    return insights.at_risk_winback_list(load_warehouse(spark, data_dir))
+
+
+def segment_comparison(spark, data_dir):
+    return insights.segment_comparison(load_warehouse(spark, data_dir))
+
+
+def rfm_segment_summary(spark, data_dir):
+    return insights.rfm_segment_summary(load_warehouse(spark, data_dir))
+
+
+def rfm_heatmap(spark, data_dir):
+    return insights.rfm_heatmap(load_warehouse(spark, data_dir))
+
+
+def region_revenue_share(spark, data_dir):
+    return insights.region_revenue_share(load_warehouse(spark, data_dir))
+
+
+def category_revenue_share(spark, data_dir):
+    return insights.category_revenue_share(load_warehouse(spark, data_dir))
+
+
+def quarterly_seasonality(spark, data_dir):
+    return insights.quarterly_seasonality(load_warehouse(spark, data_dir))
+
+
+def state_monthly_revenue(spark, data_dir):
+    return insights.state_monthly_revenue(load_warehouse(spark, data_dir))
+
+
+def region_yearly_growth(spark, data_dir):
+    return insights.region_yearly_growth(load_warehouse(spark, data_dir))
+
+
+def regional_sales_collated(spark, data_dir):
+    return insights.regional_sales_collated(load_warehouse(spark, data_dir))
+
+
+def customer_multi_state_report(spark, data_dir):
+    return insights.customer_multi_state_report(load_warehouse(spark, data_dir))
+
 
+def shipping_lag_by_mode(spark, data_dir):
+    return insights.shipping_lag_by_mode(load_warehouse(spark, data_dir))
 
-def customer_cohort_revenue(spark, data_dir): return insights.customer_cohort_revenue(load_warehouse(spark, data_dir))
+
+def revenue_reconciliation(spark, data_dir):
+    return insights.revenue_reconciliation(load_warehouse(spark, data_dir))
+
+
+def customer_cohort_revenue(spark, data_dir):
+    return insights.customer_cohort_revenue(load_warehouse(spark, data_dir))
 
 
 def sort_by_key(spark, data_dir):
@@ -101,7 +164,8 @@ def sliced_kpis(spark, data_dir, slicers=None):
 
 
 def sliced_monthly_revenue(spark, data_dir, slicers=None):
-    return sliced.sliced_monthly_revenue(load_warehouse(spark, data_dir), slicers or DEFAULT_SLICERS)
+    return sliced.sliced_monthly_revenue(load_warehouse(spark, data_dir),
+                                         slicers or DEFAULT_SLICERS)
 
 
 def sliced_customers_global_rank(spark, data_dir, slicers=None):
@@ -110,7 +174,8 @@ def sliced_customers_global_rank(spark, data_dir, slicers=None):
 
 
 def sliced_customer_rfm(spark, data_dir, selection=None):
-    return sliced.sliced_customer_rfm(load_warehouse(spark, data_dir), selection or DEFAULT_SELECTION)
+    return sliced.sliced_customer_rfm(load_warehouse(spark, data_dir),
+                                      selection or DEFAULT_SELECTION)
 
 
 def cross_filter(spark, data_dir, selection=None):
@@ -119,15 +184,32 @@ def cross_filter(spark, data_dir, selection=None):
 
 # ---------------------------------------------------------- export cleaning
 
-def conform_types(spark, data_dir): return load.conform_types(load_export(spark, data_dir))
-def parse_dayfirst_dates(spark, data_dir): return load.parse_dates(load_export(spark, data_dir))
-def normalize_postal_code(spark, data_dir): return load.postal_code_map(load_export(spark, data_dir))
-def dedup_export_lines(spark, data_dir): return load.latest_copy_per_line(load_export(spark, data_dir))
-def product_name_mode(spark, data_dir): return load.product_name_mode(load_export(spark, data_dir))
-def product_name_variants(spark, data_dir): return load.product_name_variants(load_export(spark, data_dir))
+def conform_types(spark, data_dir):
+    return load.conform_types(load_export(spark, data_dir))
+
+
+def parse_dayfirst_dates(spark, data_dir):
+    return load.parse_dates(load_export(spark, data_dir))
+
+
+def normalize_postal_code(spark, data_dir):
+    return load.postal_code_map(load_export(spark, data_dir))
+
+
+def dedup_export_lines(spark, data_dir):
+    return load.latest_copy_per_line(load_export(spark, data_dir))
+
 
+def product_name_mode(spark, data_dir):
+    return load.product_name_mode(load_export(spark, data_dir))
 
-def load_row_counts(spark, data_dir): return load.load_row_counts(load_export(spark, data_dir))
+
+def product_name_variants(spark, data_dir):
+    return load.product_name_variants(load_export(spark, data_dir))
+
+
+def load_row_counts(spark, data_dir):
+    return load.load_row_counts(load_export(spark, data_dir))
 
 
 def map_region_id(spark, data_dir):
@@ -138,19 +220,42 @@ def _kept(spark, data_dir):
     return load.split_kept_rejected(load_export(spark, data_dir))[0]
 
 
-def build_customers(spark, data_dir): return load.build_customers(_kept(spark, data_dir))
-def build_products(spark, data_dir): return load.build_products(_kept(spark, data_dir))
-def build_orders(spark, data_dir): return load.build_orders(_kept(spark, data_dir))
-def build_order_items(spark, data_dir): return load.build_order_items(_kept(spark, data_dir))
+def build_customers(spark, data_dir):
+    return load.build_customers(_kept(spark, data_dir))
+
+
+def build_products(spark, data_dir):
+    return load.build_products(_kept(spark, data_dir))
+
+
+def build_orders(spark, data_dir):
+    return load.build_orders(_kept(spark, data_dir))
+
+
+def build_order_items(spark, data_dir):
+    return load.build_order_items(_kept(spark, data_dir))
 
 
 # ------------------------------------------------------------------ quality
 
-def check_unique_keys(spark, data_dir): return quality.check_unique_keys(load_warehouse(spark, data_dir))
-def check_not_null(spark, data_dir): return quality.check_not_null(load_warehouse(spark, data_dir))
-def check_foreign_keys(spark, data_dir): return quality.check_foreign_keys(load_warehouse(spark, data_dir))
-def check_enum_domains(spark, data_dir): return quality.check_enum_domains(load_warehouse(spark, data_dir))
-def check_type_bounds(spark, data_dir): return quality.check_type_bounds(load_warehouse(spark, data_dir))
+def check_unique_keys(spark, data_dir):
+    return quality.check_unique_keys(load_warehouse(spark, data_dir))
+
+
+def check_not_null(spark, data_dir):
+    return quality.check_not_null(load_warehouse(spark, data_dir))
+
+
+def check_foreign_keys(spark, data_dir):
+    return quality.check_foreign_keys(load_warehouse(spark, data_dir))
+
+
+def check_enum_domains(spark, data_dir):
+    return quality.check_enum_domains(load_warehouse(spark, data_dir))
+
+
+def check_type_bounds(spark, data_dir):
+    return quality.check_type_bounds(load_warehouse(spark, data_dir))
 
 
 def check_functional_dependencies(spark, data_dir):
@@ -254,8 +359,23 @@ def stream_monthly_revenue(spark, data_dir):
 
 # ---------------------------------------------------------------- estimates
 
-def approx_kpi_summary(spark, data_dir): return estimates.approx_kpi_summary(load_warehouse(spark, data_dir))
-def approx_monthly_active_customers(spark, data_dir): return estimates.approx_monthly_active_customers(load_warehouse(spark, data_dir))
-def approx_order_value_quantiles(spark, data_dir): return estimates.approx_order_value_quantiles(load_warehouse(spark, data_dir))
-def rfm_kmeans_segments(spark, data_dir): return estimates.rfm_kmeans_segments(load_warehouse(spark, data_dir))
-def monthly_revenue_forecast(spark, data_dir): return estimates.monthly_revenue_forecast(load_warehouse(spark, data_dir))
+def approx_kpi_summary(spark, data_dir):
+    return estimates.approx_kpi_summary(load_warehouse(spark, data_dir))
+
+
+def approx_monthly_active_customers(spark, data_dir):
+    return estimates.approx_monthly_active_customers(load_warehouse(spark, data_dir))
+
+
+def approx_order_value_quantiles(spark, data_dir):
+    return estimates.approx_order_value_quantiles(load_warehouse(spark, data_dir))
+
+
+def rfm_kmeans_segments(spark, data_dir):
+    return estimates.rfm_kmeans_segments(load_warehouse(spark, data_dir))
+
+
+def monthly_revenue_forecast(spark, data_dir):
+    return estimates.monthly_revenue_forecast(load_warehouse(spark, data_dir))
+
+
