@@ -148,6 +148,10 @@ def customer_cohort_revenue(spark, data_dir):
     return insights.customer_cohort_revenue(load_warehouse(spark, data_dir))
 
 
+def repeat_purchase_rate(spark, data_dir, days: int = 90):
+    return insights.repeat_purchase_rate(load_warehouse(spark, data_dir), days)
+
+
 def sort_by_key(spark, data_dir):
     """Line items with positions in key order; also written in that order."""
     ranked = insights.sort_by_key(load_warehouse(spark, data_dir))

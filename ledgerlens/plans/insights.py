@@ -370,3 +370,30 @@ def customer_cohort_revenue(wh: Warehouse) -> DataFrame:
                 .over(size), 2).alias("retention_pct"))
     return _typed(out, "cohort_month string, months_since_first int, active_customers bigint, "
                        "orders bigint, revenue decimal(32,4), retention_pct decimal(38,2)")
+
+
+def repeat_purchase_rate(wh: Warehouse, days: int = 90) -> DataFrame:
+    """Share of each segment's buying customers who order again within ``days`` of their first order.
+
+    Orders are reduced to distinct (customer, order date) pairs first, so a
+    customer with a very large share of all orders contributes at most one
+    row per calendar day to the later joins.
+    """
+    buying = wh.order_headers.join(wh.order_items.select("order_id").distinct(), "order_id",
+                                   "left_semi")
+    dates = buying.select("customer_id", "order_date").where(F.col("customer_id").isNotNull()) \
+        .distinct()
+    first = dates.groupBy("customer_id").agg(F.min("order_date").alias("first_date"))
+    second = dates.join(first, "customer_id").where(F.col("order_date") > F.col("first_date")) \
+        .groupBy("customer_id").agg(F.min("order_date").alias("second_date"))
+    per_customer = first.join(second, "customer_id", "left").withColumn(
+        "repeat", F.coalesce(F.datediff("second_date", "first_date") <= days, F.lit(False)))
+    segments = wh.customers.select("customer_id", "segment").distinct()
+    by_segment = per_customer.join(segments, "customer_id").groupBy("segment").agg(
+        F.count(F.lit(1)).alias("customers"), F.count_if("repeat").alias("repeat_customers"))
+    out = by_segment.select(
+        "segment", F.lit(days).alias("window_days"), "customers", "repeat_customers",
+        percent(F.col("repeat_customers").cast("decimal(20,0)"), F.col("customers"), 2)
+        .alias("repeat_rate_pct"))
+    return _typed(out, "segment string, window_days int, customers bigint, "
+                       "repeat_customers bigint, repeat_rate_pct decimal(38,2)")

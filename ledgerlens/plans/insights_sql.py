@@ -301,3 +301,21 @@ SELECT printf('%04d-%02d-01', cohort // 12, cohort % 12 + 1) AS cohort_month,
                              2)} AS DECIMAL(38,2)) AS retention_pct
 FROM c
 """
+
+REPEAT_PURCHASE_RATE_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT customer_id, order_date FROM order_headers
+  WHERE customer_id IS NOT NULL AND order_id IN (SELECT order_id FROM order_items)),
+f AS (SELECT customer_id, min(order_date) AS first_date FROM d GROUP BY customer_id),
+s AS (SELECT d.customer_id, min(d.order_date) AS second_date FROM d JOIN f USING (customer_id)
+      WHERE d.order_date > f.first_date GROUP BY d.customer_id),
+c AS (SELECT f.customer_id,
+             coalesce(s.second_date - f.first_date <= 90, false) AS is_repeat
+      FROM f LEFT JOIN s USING (customer_id)),
+g AS (SELECT seg.segment, count(*) AS customers, count(*) FILTER (WHERE is_repeat) AS repeats
+      FROM c JOIN (SELECT DISTINCT customer_id, segment FROM customers) seg USING (customer_id)
+      GROUP BY seg.segment)
+SELECT segment, 90 AS window_days, customers, repeats AS repeat_customers,
+       CAST({round_half_away('100 * repeats', 'customers', 2)} AS DECIMAL(38,2)) AS repeat_rate_pct
+FROM g
+"""

@@ -32,6 +32,7 @@ CASES = {
     "cross_filter": insights_sql.CROSS_FILTER_SQL,
     "sliced_customer_rfm": insights_sql.SLICED_CUSTOMER_RFM_SQL,
     "customer_cohort_revenue": insights_sql.CUSTOMER_COHORT_REVENUE_SQL,
+    "repeat_purchase_rate": insights_sql.REPEAT_PURCHASE_RATE_SQL,
 }
 
 
