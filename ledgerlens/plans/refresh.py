@@ -34,9 +34,10 @@ def export_to_warehouse(spark: SparkSession, export: DataFrame, target: str,
     frames["regions"] = region_seed(spark, region_map)
     sinks.write_parquet(rejected, f"{target}/rejected")
     built = warehouse_from_frames(**frames)
-    report = quality.validation_report(built)
-    report.write.mode("errorifexists").parquet(f"{target}/validation")
     counts = sinks.write_tables(built.tables(), f"{target}/tables")
+    # Checked on the written files, so the export is cleaned and split once.
+    report = quality.validation_report(load_warehouse(spark, f"{target}/tables"))
+    report.write.mode("errorifexists").parquet(f"{target}/validation")
     read = export.count()
     rejected_rows = spark.read.parquet(f"{target}/rejected").count()
     table_counts = {"orders" if k == "order_headers" else k: v for k, v in counts.items()}
