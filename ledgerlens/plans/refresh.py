@@ -133,10 +133,8 @@ FLAT_COLUMNS = ("row_id", "order_id", "order_date", "ship_date", "ship_mode", "c
 def warehouse_to_flat_export(wh: Warehouse) -> DataFrame:
     """The joined warehouse as line-item export rows (the inverse of the load)."""
     lines = (wh.order_items
-             .join(wh.order_headers, "order_id")
-             .join(wh.customers, "customer_id")
-             .join(wh.products, "product_id")
-             .join(wh.regions, "region_id"))
+             .join(views.enriched_orders(wh), "order_id")
+             .join(wh.products, "product_id"))
     return lines.select(
         F.col("order_item_id").cast("bigint").alias("row_id"), "order_id",
         F.date_format("order_date", "dd/MM/yyyy").alias("order_date"),

@@ -60,13 +60,22 @@ ORDER_REVENUE_COLUMNS = (
     "sales decimal(12,4)")
 
 
+def enriched_orders(wh: Warehouse) -> DataFrame:
+    """Order headers joined to their customer and region.
+
+    Joining the dimensions at order grain keeps a hot customer (such as a
+    guest account) in a shuffle the size of the order table; the line-level
+    join that follows is on ``order_id``, which has no hot key.
+    """
+    return wh.order_headers.join(wh.customers, "customer_id").join(_small_dim(wh.regions),
+                                                                   "region_id")
+
+
 def order_revenue(wh: Warehouse) -> DataFrame:
     """Wide line table: every joined line with its order, customer, product and region."""
     lines = (wh.order_items
-             .join(wh.order_headers, "order_id")
-             .join(wh.customers, "customer_id")
-             .join(wh.products, "product_id")
-             .join(_small_dim(wh.regions), "region_id"))
+             .join(enriched_orders(wh), "order_id")
+             .join(wh.products, "product_id"))
     wide = lines.select(
         "order_item_id", "order_id", "order_date",
         F.year("order_date").alias("order_year"),
@@ -350,9 +359,10 @@ KPI_SUMMARY_COLUMNS = (
 
 def kpi_lines(wh: Warehouse) -> DataFrame:
     """Lines joined to orders, customers and products (regions are not consulted)."""
+    orders = wh.order_headers.select("order_id", "customer_id", "order_date") \
+        .join(wh.customers.select("customer_id"), "customer_id")
     return (wh.order_items
-            .join(wh.order_headers.select("order_id", "customer_id", "order_date"), "order_id")
-            .join(wh.customers.select("customer_id"), "customer_id")
+            .join(orders, "order_id")
             .join(wh.products.select("product_id"), "product_id")
             .select("order_id", "customer_id", "product_id", "order_date", "sales"))
 
