@@ -350,11 +350,11 @@ def customer_cohort_revenue(wh: Warehouse) -> DataFrame:
     """
     monthly = (wh.order_items.select("order_id", "sales")
                .join(wh.order_headers.select("order_id", "customer_id", "order_date"), "order_id")
-               .join(wh.customers.select("customer_id").distinct(), "customer_id", "left_semi")
                .withColumn("month", F.year("order_date") * 12 + F.month("order_date") - 1)
                .groupBy("customer_id", "month")
                .agg(F.sum("sales").alias("revenue"),
-                    F.count_distinct("order_id").alias("orders")))
+                    F.count_distinct("order_id").alias("orders"))
+               .join(wh.customers.select("customer_id").distinct(), "customer_id", "left_semi"))
     first = monthly.groupBy("customer_id").agg(F.min("month").alias("cohort"))
     cells = monthly.join(first, "customer_id").groupBy("cohort", "month").agg(
         F.count(F.lit(1)).alias("active_customers"), F.sum("orders").alias("orders"),
