@@ -216,18 +216,44 @@ def validation_report(wh: Warehouse) -> DataFrame:
 
 
 def write_offending_rows(wh: Warehouse, report_rows, target: str) -> list[str]:
-    """Write the offending rows of each failed rule under ``target``; returns the folders."""
+    """Write the offending rows of each failed rule under the new folder ``target``.
+
+    Row-local rules are written in one pass per table: each offending row
+    once per rule it breaks, partitioned by ``rule`` (``check.column``) under
+    ``target/<table>``. Key and reference rules are written to
+    ``target/<table>/rule=<check>.<column>`` from their own grouping or
+    anti-join. Returns the folders written.
+    """
     failed = {(r["check"], r["table_name"], r["column_name"]) for r in report_rows
               if not r["passed"]}
     written = []
+    for table, rules in _row_rules(wh).items():
+        chosen = [(f"{check}.{column}", cond) for check, column, cond in rules
+                  if (check, table, column) in failed]
+        if not chosen:
+            continue
+        df = wh.table(table)
+        tags = F.filter(F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(label))
+                                  for label, cond in chosen]), lambda x: x.isNotNull())
+        path = f"{target}/{table}/row_rules"
+        (df.withColumn("rule", F.explode(tags))
+         .write.mode("errorifexists").partitionBy("rule").parquet(path))
+        written.append(path)
     for check, table, column, rows in rule_violations(wh):
-        if (check, table, column) in failed:
-            path = f"{target}/{check}/{table}.{column}"
+        if (check, table, column) in failed and check in ("check_unique_keys",
+                                                          "check_foreign_keys"):
+            path = f"{target}/{table}/key_rules/rule={check}.{column}"
             rows.write.mode("errorifexists").parquet(path)
             written.append(path)
     return written
 
 
+def read_offending_rows(spark, target: str, check: str, table: str, column: str) -> DataFrame:
+    """The rows written for one failed rule by :func:`write_offending_rows`."""
+    folder = "key_rules" if check in ("check_unique_keys", "check_foreign_keys") else "row_rules"
+    return spark.read.parquet(f"{target}/{table}/{folder}/rule={check}.{column}")
+
+
 # ----------------------------------------------------------- export-side rules
 
 FD_RULES = (

@@ -244,8 +244,8 @@ def test_quarantine_and_validation_write_their_rows(spark, data_root, scratch_di
     failed = quality.validation_report(wh).where("NOT passed").collect()
     quality.write_offending_rows(wh, failed, f"{scratch_dir}/offending")
     for row in failed:
-        rows = spark.read.parquet(f"{scratch_dir}/offending/{row['check']}/"
-                                  f"{row['table_name']}.{row['column_name']}")
+        rows = quality.read_offending_rows(spark, f"{scratch_dir}/offending", row["check"],
+                                           row["table_name"], row["column_name"])
         assert rows.count() == row["violations"]
 
 
