@@ -148,18 +148,23 @@ def build_products(kept: DataFrame) -> DataFrame:
 
 
 def build_orders(kept: DataFrame, region_map=schema.REGION_MAP) -> DataFrame:
-    """One row per order id: header and geography of its first recorded line."""
-    typed = kept.select(
-        "row_id", "order_id", "customer_id",
+    """One row per order id: header and geography of its first recorded line.
+
+    The first line is picked on the raw text; only the winning line of each
+    order is then parsed, once per order instead of once per line.
+    """
+    raw = ["customer_id", "order_date", "ship_date", "ship_mode", "country", "city", "state",
+           "postal_code", "region"]
+    first = _first_by_row_id(kept, "order_id", raw)
+    typed = first.select(
+        "order_id", "customer_id",
         parse_dayfirst_date(F.col("order_date")).alias("order_date"),
         parse_dayfirst_date(F.col("ship_date")).alias("ship_date"),
         "ship_mode", "country", "city", "state",
         normalize_postal_code(F.col("postal_code")).alias("postal_code"),
         region_id_of(F.col("region"), region_map).alias("region_id"),
     )
-    cols = ["customer_id", "order_date", "ship_date", "ship_mode", "country", "city", "state",
-            "postal_code", "region_id"]
-    return _first_by_row_id(typed, "order_id", cols).select(
+    return typed.select(
         [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.ORDER_HEADERS.fields])
 
 
