@@ -59,6 +59,7 @@ SELECT order_year, order_month, printf('%04d-%02d-01', order_year, order_month)
 FROM w
 """
 
+
 def customer_lines(customers: str = "customers", headers: str = "order_headers",
                    items: str = "order_items") -> str:
     return f"""
@@ -131,6 +132,7 @@ FROM g
 
 _TIE = "customer_id ASC NULLS FIRST, customer_name ASC NULLS FIRST, segment ASC NULLS FIRST"
 
+
 def customer_rfm_sql(customers: str = "customers", headers: str = "order_headers",
                      items: str = "order_items") -> str:
     """RFM scores over the given tables; recency counts back from their latest order date."""
