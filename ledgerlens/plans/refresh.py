@@ -5,6 +5,8 @@ These jobs write; each returns a small DataFrame of what it wrote.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,16 +48,20 @@ def export_to_warehouse(spark: SparkSession, export: DataFrame, target: str,
     return sinks.counts_frame(spark, rows)
 
 
-def kpi_snapshot(spark: SparkSession, wh: Warehouse, target: str) -> DataFrame:
+def kpi_snapshot(spark: SparkSession, wh: Warehouse, target: str, parallel: int = 4) -> DataFrame:
     """Materialize the eight KPI views, each into its own folder under the new folder ``target``.
 
     All views are built from the same ``Warehouse`` frames, whose file
     listings were fixed when the tables were opened, so every view reads
-    the same version of the tables.
+    the same version of the tables. The views are independent, so they are
+    written as concurrent Spark jobs (``parallel`` at a time).
     """
-    rows = []
-    for name, build in views.VIEW_BUILDERS.items():
-        rows.append((name, sinks.write_parquet(build(wh), f"{target}/{name}")))
+    def materialize(item):
+        name, build = item
+        return name, sinks.write_parquet(build(wh), f"{target}/{name}")
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        rows = list(pool.map(materialize, views.VIEW_BUILDERS.items()))
     return sinks.counts_frame(spark, rows, ("view_name", "row_count"))
 
 
