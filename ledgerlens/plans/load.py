@@ -15,14 +15,6 @@ from ledgerlens import schema
 from ledgerlens.functions.parsing import (normalize_postal_code, parse_dayfirst_date,
                                           parse_sales, region_id_of)
 
-CONFORMED_COLUMNS = (
-    "order_item_id", "order_id", "order_date", "ship_date", "ship_mode", "customer_id",
-    "customer_name", "segment", "country", "city", "state", "postal_code", "region_id",
-    "product_id", "category", "sub_category", "product_name", "sales", "source_file",
-    "extracted_at",
-)
-
-
 def conform_types(export: DataFrame, region_map=schema.REGION_MAP) -> DataFrame:
     """Typed, warehouse-named columns for every export row; nothing dropped or merged."""
     return export.select(

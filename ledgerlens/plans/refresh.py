@@ -131,11 +131,6 @@ def warehouse_incremental_merge(spark: SparkSession, export: DataFrame, stored:
 
 # ------------------------------------------------------------------- flatten
 
-FLAT_COLUMNS = ("row_id", "order_id", "order_date", "ship_date", "ship_mode", "customer_id",
-                "customer_name", "segment", "country", "city", "state", "postal_code",
-                "region", "product_id", "category", "sub_category", "product_name", "sales")
-
-
 def warehouse_to_flat_export(wh: Warehouse) -> DataFrame:
     """The joined warehouse as line-item export rows (the inverse of the load)."""
     lines = (wh.order_items

@@ -21,11 +21,6 @@ from ledgerlens.functions.numeric import growth_percent, percent, ratio
 from ledgerlens.operators.ranking import RankSpec, add_rank, add_ranks, asc, desc
 from ledgerlens.sources.tables import Warehouse
 
-VIEW_NAMES = (
-    "v_order_revenue", "v_monthly_revenue", "v_top_customers", "v_category_performance",
-    "v_regional_sales", "v_customer_rfm", "v_top_products_per_category", "v_kpi_summary",
-)
-
 # RFM labels by the sum of the three quintile scores (3..15), best first.
 RFM_BANDS = ((14, "Champions"), (11, "Loyal"), (8, "Potential"), (5, "At Risk"), (3, "Hibernating"))
 
