@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.numeric import growth_percent, percent, ratio
 from ledgerlens.operators.ranking import RankSpec, add_rank, add_ranks, asc, desc
+from ledgerlens.operators.skew import join_splitting_hot_keys
 from ledgerlens.sources.tables import Warehouse
 
 # RFM labels by the sum of the three quintile scores (3..15), best first.
@@ -60,10 +61,18 @@ def enriched_orders(wh: Warehouse) -> DataFrame:
 
     Joining the dimensions at order grain keeps a hot customer (such as a
     guest account) in a shuffle the size of the order table; the line-level
-    join that follows is on ``order_id``, which has no hot key.
+    join that follows is on ``order_id``, which has no hot key. With the
+    setting ``ledgerlens.skew.hotKeyShare`` (for example ``0.01``), customers
+    holding at least that share of all orders are joined by broadcast
+    instead of through the shuffle.
     """
-    return wh.order_headers.join(wh.customers, "customer_id").join(_small_dim(wh.regions),
-                                                                   "region_id")
+    share = wh.order_headers.sparkSession.conf.get("ledgerlens.skew.hotKeyShare", None)
+    if share:
+        orders = join_splitting_hot_keys(wh.order_headers, wh.customers, "customer_id",
+                                         float(share))
+    else:
+        orders = wh.order_headers.join(wh.customers, "customer_id")
+    return orders.join(_small_dim(wh.regions), "region_id")
 
 
 def order_revenue(wh: Warehouse) -> DataFrame:

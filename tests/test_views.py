@@ -24,3 +24,28 @@ def test_view_column_names(spark, data_root):
     for name, build in views.VIEW_BUILDERS.items():
         sql_cols = [d[0] for d in duck(f"{data_root}/sf0.001").execute(VIEW_SQL[name]).description]
         assert build(wh).columns == sql_cols, name
+
+
+def test_hot_key_split_gives_the_same_rows(spark, data_root):
+    """Splitting hot customers out of the order join changes no row."""
+    from compare import rows_of_spark as rows
+    wh = load_warehouse(spark, f"{data_root}/odd")
+    plain = rows(views.order_revenue(wh))
+    spark.conf.set("ledgerlens.skew.hotKeyShare", "0.02")
+    try:
+        split = rows(views.order_revenue(wh))
+    finally:
+        spark.conf.unset("ledgerlens.skew.hotKeyShare")
+    assert sorted(plain, key=repr) == sorted(split, key=repr)
+
+
+def test_hot_keys_are_bounded(spark):
+    from ledgerlens.operators.skew import hot_keys, join_splitting_hot_keys
+    # One planted key holds a third of the rows; the others hold one row each.
+    rows = [("hot", i) for i in range(300)] + [(f"k{i}", i) for i in range(600)] + [(None, 0)]
+    left = spark.createDataFrame(rows, "key string, v int")
+    assert hot_keys(left, "key", 0.05) == ["hot"]
+    right = spark.createDataFrame([("hot", "H"), ("k1", "one"), ("k1", "uno")], "key string, w string")
+    split = join_splitting_hot_keys(left, right, "key", 0.05).collect()
+    plain = left.join(right, "key").collect()
+    assert sorted(map(tuple, split)) == sorted(map(tuple, plain))
