@@ -2,9 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.llm import simhash
+from ledgerlens.llm import bpe, langid, simhash
+
+BYTE_BPE_FILE = "byte_bpe_50k.json"
+
+
+def tokenizer_path(name: str) -> str:
+    """A vocabulary file in the folder that ``TOKENIZER_DIR`` names on every machine."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,3 +23,13 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(_table(spark, data_dir, "documents"), shingle_words=3, distance=3)
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token count and digests of the ids and of the decoded text of every document."""
+    return bpe.round_trip(_table(spark, data_dir, "documents"), tokenizer_path(BYTE_BPE_FILE))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document, with the ones held out from training marked."""
+    return langid.identify_languages(_table(spark, data_dir, "documents"))
