@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.llm import bpe, langid, simhash
+from ledgerlens.llm import bpe, decontaminate, langid, passages, simhash
 
 BYTE_BPE_FILE = "byte_bpe_50k.json"
 
@@ -33,3 +33,14 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document, with the ones held out from training marked."""
     return langid.identify_languages(_table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that holds a passage of a benchmark item, with the passage's place."""
+    return decontaminate.benchmark_passages(_table(spark, data_dir, "documents"),
+                                            _table(spark, data_dir, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every passage that documents share, with the copy that stays."""
+    return passages.repeated_passages(_table(spark, data_dir, "documents"))

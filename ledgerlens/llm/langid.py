@@ -195,3 +195,16 @@ def identify_languages(docs: DataFrame) -> DataFrame:
     """Learn from the labelled documents that are not held out, then predict every document."""
     filters = learn_languages(docs.filter(~F.coalesce(is_held_out(), F.lit(False))))
     return predict_languages(docs, filters, F.coalesce(is_held_out(), F.lit(False)).alias("held_out"))
+
+
+def keep_identified(docs: DataFrame) -> DataFrame:
+    """The documents with a recognizable language: those not predicted to be ``und``.
+
+    Filters are learned from the documents' own ``lang`` labels; without any
+    label no language is known and every document stays. Rows stay as they are.
+    """
+    filters = learn_languages(docs)
+    if not filters.languages:
+        return docs
+    predicted = predict_languages(docs, filters, *(F.col(c) for c in docs.columns if c not in ("doc_id", "text")))
+    return predicted
