@@ -191,20 +191,25 @@ def is_held_out(doc_id: str = "doc_id") -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2
 
 
+def learn_from_training_part(docs: DataFrame) -> LanguageFilters:
+    """The filters learned from labelled documents that are not held out."""
+    return learn_languages(docs.filter(~F.coalesce(is_held_out(), F.lit(False))))
+
+
 def identify_languages(docs: DataFrame) -> DataFrame:
     """Learn from the labelled documents that are not held out, then predict every document."""
-    filters = learn_languages(docs.filter(~F.coalesce(is_held_out(), F.lit(False))))
-    return predict_languages(docs, filters, F.coalesce(is_held_out(), F.lit(False)).alias("held_out"))
+    return predict_languages(docs, learn_from_training_part(docs),
+                             F.coalesce(is_held_out(), F.lit(False)).alias("held_out"))
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """The documents with a recognizable language: those not predicted to be ``und``.
+    """The documents whose language is recognized; those predicted ``und`` go.
 
-    Filters are learned from the documents' own ``lang`` labels; without any
-    label no language is known and every document stays. Rows stay as they are.
+    The filters are learned from the documents' own ``lang`` column. Without
+    any label no language is known, so nothing can be rejected.
     """
-    filters = learn_languages(docs)
+    filters = learn_from_training_part(docs)
     if not filters.languages:
         return docs
-    predicted = predict_languages(docs, filters, *(F.col(c) for c in docs.columns if c not in ("doc_id", "text")))
-    return predicted
+    predicted = predict_languages(docs, filters, F.struct(*docs.columns).alias("document"))
+    return predicted.filter(F.col("lang_pred") != UNKNOWN).select("document.*")
