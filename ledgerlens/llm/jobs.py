@@ -6,9 +6,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.llm import bpe, decontaminate, langid, passages, simhash
+from ledgerlens.llm import bpe, decontaminate, langid, passages, simhash, tokencount
 
 BYTE_BPE_FILE = "byte_bpe_50k.json"
+PIECE_BPE_FILE = "piece_bpe_32k.model"
 
 
 def tokenizer_path(name: str) -> str:
@@ -44,3 +45,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every passage that documents share, with the copy that stays."""
     return passages.repeated_passages(_table(spark, data_dir, "documents"))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size and token count of every document, and whether it passes a context of 4,096 tokens."""
+    return tokencount.token_counts(_table(spark, data_dir, "documents"), tokenizer_path(PIECE_BPE_FILE), limit=4096)
