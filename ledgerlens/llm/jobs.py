@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.llm import bpe, decontaminate, langid, passages, simhash, tokencount
+from ledgerlens.llm import bpe, decontaminate, langid, passages, perplexity, simhash, tokencount
 
 BYTE_BPE_FILE = "byte_bpe_50k.json"
 PIECE_BPE_FILE = "piece_bpe_32k.model"
@@ -50,3 +50,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and token count of every document, and whether it passes a context of 4,096 tokens."""
     return tokencount.token_counts(_table(spark, data_dir, "documents"), tokenizer_path(PIECE_BPE_FILE), limit=4096)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Perplexity of every document under a model of trusted text, and whether it is usual."""
+    return perplexity.rate_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))

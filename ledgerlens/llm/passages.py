@@ -31,6 +31,7 @@ LEAST_RECALL = 0.98
 BAND_ROWS = 2
 # Of two cuts fewer words apart than this, the better one stays.
 CUT_DISTANCE = 6
+CUT_STRETCH = 16
 # Repeated paragraphs count once a run of them has this many words.
 LEAST_WORDS = 25
 
@@ -43,8 +44,11 @@ def band_count(similarity: float, rows: int, recall: float) -> int:
 BANDS = band_count(LEAST_SIMILARITY, BAND_ROWS, LEAST_RECALL)
 
 
-def paragraph_ends(words: Words, hashes: np.ndarray) -> np.ndarray:
-    """Index after the last word of each paragraph."""
+def paragraph_ends(words: Words, hashes: np.ndarray, distance: int, stretch: int) -> np.ndarray:
+    """Index after the last word of each paragraph.
+
+    ``stretch`` is how many words apart cuts without punctuation are on average.
+    """
     if not len(hashes):
         return np.zeros(0, np.int64)
     stops = np.concatenate([[0], np.cumsum(np.isin(words.data, np.frombuffer(b".!?", np.uint8)))])
@@ -53,13 +57,13 @@ def paragraph_ends(words: Words, hashes: np.ndarray) -> np.ndarray:
     line, last = np.zeros(len(hashes), bool), np.ones(len(hashes), bool)
     line[:-1] = lines[words.starts[1:]] > lines[words.ends[:-1]]
     last[:-1] = words.row[1:] != words.row[:-1]
-    at = np.flatnonzero(sentence | line | last | (hashes & np.uint64(15) == 0))
+    at = np.flatnonzero(sentence | line | last | (hashes % np.uint64(stretch) == 0))
     # The lowest value is the best cut: the text's end, line ends, sentence ends, other words.
     rank = np.where(last[at], 0, np.where(line[at], 1, np.where(sentence[at], 2, 3))).astype(np.uint64)
     value = rank << np.uint64(62) | mix(hashes[at] + hashes[np.maximum(at - 1, 0)] * np.uint64(3)) >> np.uint64(2)
     kept = np.ones(len(at), bool)
-    for lag in range(1, CUT_DISTANCE):
-        near = (at[lag:] - at[:-lag] < CUT_DISTANCE) & (words.row[at[lag:]] == words.row[at[:-lag]])
+    for lag in range(1, distance):
+        near = (at[lag:] - at[:-lag] < distance) & (words.row[at[lag:]] == words.row[at[:-lag]])
         later = value[lag:] < value[:-lag]
         kept[:-lag] &= ~(near & later)
         kept[lag:] &= ~(near & ~later)
@@ -69,10 +73,10 @@ def paragraph_ends(words: Words, hashes: np.ndarray) -> np.ndarray:
 class Paragraphs:
     """The paragraphs of a slice of texts: word ranges, the row of each, and a hash of its words."""
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, distance: int = CUT_DISTANCE, stretch: int = CUT_STRETCH):
         self.words = words_of(texts)
         self.hashes = self.words.hashes()
-        self.ends = paragraph_ends(self.words, self.hashes)
+        self.ends = paragraph_ends(self.words, self.hashes, distance, stretch)
         self.starts = np.concatenate([[0], self.ends[:-1]]) if len(self.ends) else self.ends
         self.lengths = self.ends - self.starts
         self.row = self.words.row[self.starts]

@@ -52,9 +52,15 @@ def pre_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return data, starts, np.searchsorted(offsets, starts, "right") - 1
 
 
-def _keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     data, starts, row = pre_tokens(texts)
-    return row, span_hashes(data, starts, np.append(starts[1:], len(data)).astype(np.int64)[:len(starts)])
+    key = span_hashes(data, starts, np.append(starts, len(data))[1:])
+    order = np.lexsort((key, row))
+    row, key = row[order], key[order]
+    new = np.ones(len(row), bool)
+    new[1:] = (row[1:] != row[:-1]) | (key[1:] != key[:-1])
+    new = np.flatnonzero(new)
+    return row[new], key[new], np.diff(new, append=len(row))
 
 
 def distinct_pre_tokens(docs: DataFrame) -> DataFrame:
