@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.llm import bpe, decontaminate, langid, passages, perplexity, simhash, tokencount
+from ledgerlens.llm import bpe, decontaminate, langid, passages, perplexity, simhash, tokencount, versions
 
 BYTE_BPE_FILE = "byte_bpe_50k.json"
 PIECE_BPE_FILE = "piece_bpe_32k.model"
@@ -55,3 +55,8 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Perplexity of every document under a model of trusted text, and whether it is usual."""
     return perplexity.rate_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def document_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and an edited version, and how alike they are."""
+    return versions.version_likeness(_table(spark, data_dir, "documents"))
