@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.llm import bpe, decontaminate, langid, passages, perplexity, simhash, tokencount, versions
+from ledgerlens.llm import bpe, decontaminate, html, langid, passages, perplexity, simhash, tokencount, versions
 
 BYTE_BPE_FILE = "byte_bpe_50k.json"
 PIECE_BPE_FILE = "piece_bpe_32k.model"
@@ -60,3 +60,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document and an edited version, and how alike they are."""
     return versions.version_likeness(_table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return html.extract_main_text(_table(spark, data_dir, "pages"))
