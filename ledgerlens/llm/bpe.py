@@ -27,7 +27,9 @@ NONE = np.iinfo(np.int64).max
 # Leaves in one set of trees.
 TREE_LEAVES = 1 << 20
 # Pre-tokens whose ids a Python process keeps for the next texts.
-KNOWN_PIECES = 500_000
+KNOWN_PIECES = 300_000
+# Looking up known pre-tokens costs about the same for any number of texts.
+BPE_SLICE_BYTES = 4 << 20
 SPACE, LETTER, NUMBER, OTHER = range(4)
 
 
@@ -262,7 +264,7 @@ def encode_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, "text"):
+        for part in text_slices(batches, "text", BPE_SLICE_BYTES):
             ids, offsets = codec(vocabulary).encode(part.column("text"))
             lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids))
             yield pa.record_batch([part.column("doc_id"), lists], ["doc_id", "token_ids"])
@@ -294,7 +296,7 @@ def round_trip(docs: DataFrame, vocabulary: str) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, "text"):
+        for part in text_slices(batches, "text", BPE_SLICE_BYTES):
             ids, offsets = codec(vocabulary).encode(part.column("text"))
             own = [ids[a:b] for a, b in zip(offsets, offsets[1:])]
             yield pa.record_batch(

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.buckets import group_bounds, linked_roots, meeting_blocks, whole_groups
 from ledgerlens.llm.components import connected_components
-from ledgerlens.llm.text import Words, mix, shingle_hashes, text_slices, words_of
+from ledgerlens.llm.text import Words, mix, shingle_hashes, text_slices, unused_name, words_of
 from ledgerlens.session import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 5
@@ -214,13 +214,21 @@ def _places(docs: DataFrame) -> DataFrame:
         run, f"doc_id {kind}, paragraph long, number long, words long, start long, length long")
 
 
+def _with_run_words(found: DataFrame, name: str, *keys: str) -> DataFrame:
+    """Add the number of words in the unbroken run of paragraphs, among those with equal keys, around each."""
+    order = Window.partitionBy(*keys).orderBy("number")
+    return found.withColumn("run", F.col("number") - F.dense_rank().over(order)) \
+        .withColumn(name, F.sum("words").over(Window.partitionBy(*keys, "run")))
+
+
 def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """Paragraphs that occur, exactly or nearly, in more than one document.
 
     Returns a row for each such paragraph in a run of repeated ones of at
     least ``least_words`` words: ``doc_id``, ``start`` and ``length`` in
     characters, ``passage_id`` (equal for copies), ``first_doc_id``, the
-    document that keeps it, and ``removed``, false for the copy that stays.
+    document that has its first copy, and ``removed``, true for later copies in
+    a run of as many words: single common words or lines stay everywhere.
     Near copies have 5-word shingles with a Jaccard similarity of 0.8 or more.
     The copy that stays is the first by ``doc_id`` and place. Null and blank
     texts have no paragraphs, and texts without a ``doc_id`` are not compared.
@@ -238,12 +246,11 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     firsts = repeated.groupBy("passage_id").agg(F.min("first").alias("first"), F.max("last_id").alias("last_id")) \
         .filter("first.doc_id < last_id").drop("last_id")
     found = places.join(repeated.select("paragraph", "passage_id").join(firsts, "passage_id"), "paragraph")
-    order = Window.partitionBy("doc_id").orderBy("number")
-    run = Window.partitionBy("doc_id", "run")
-    return found.withColumn("run", F.col("number") - F.dense_rank().over(order)) \
-        .withColumn("run_words", F.sum("words").over(run)).filter(F.col("run_words") >= least_words) \
-        .select("doc_id", "start", "length", "passage_id", F.col("first.doc_id").alias("first_doc_id"),
-                (~here.eqNullSafe(F.col("first"))).alias("removed"))
+    found = found.withColumn("later", ~here.eqNullSafe(F.col("first")))
+    found = _with_run_words(found, "run_words", "doc_id").filter(F.col("run_words") >= least_words)
+    return _with_run_words(found, "later_words", "doc_id", "later").select(
+        "doc_id", "start", "length", "passage_id", F.col("first.doc_id").alias("first_doc_id"),
+        (F.col("later") & (F.col("later_words") >= least_words)).alias("removed"))
 
 
 def remove_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
@@ -253,28 +260,28 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) ->
     document of which nothing but white space is left is dropped; one that
     was blank or null before stays as it was.
     """
+    cuts_name, id_name = unused_name(docs, "cuts"), unused_name(docs, "cut_id")
     removed = repeated_passages(docs, least_words).filter("removed") \
-        .groupBy("doc_id").agg(F.collect_set(F.struct("start", "length")).alias("cuts")) \
-        .withColumnRenamed("doc_id", "cut_id")
+        .groupBy(F.col("doc_id").alias(id_name)).agg(F.collect_set(F.struct("start", "length")).alias(cuts_name))
     names = docs.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches, "text"):
             texts = []
-            for text, cuts in zip(batch.column("text").to_pylist(), batch.column("cuts").to_pylist()):
+            all_cuts = batch.column(cuts_name)
+            for text, cuts in zip(batch.column("text").to_pylist(), all_cuts.to_pylist()):
                 at, kept = 0, []
                 for cut in sorted(cuts or [], key=lambda x: x["start"]):
                     kept.append(text[at:cut["start"]])
                     at = cut["start"] + cut["length"]
                 texts.append("".join([*kept, text[at:]]) if cuts else text)
-            left = [not cuts or bool(text.strip())
-                    for text, cuts in zip(texts, batch.column("cuts").to_pylist())]
+            left = [not cuts or bool(text.strip()) for text, cuts in zip(texts, all_cuts.to_pylist())]
             columns = {name: batch.column(name) for name in names}
             columns["text"] = pa.array(texts, columns["text"].type)
             if "n_chars" in columns:
                 sizes = pa.array([None if x is None else len(x) for x in texts], columns["n_chars"].type)
-                columns["n_chars"] = pc.if_else(batch.column("cuts").is_valid(), sizes, columns["n_chars"])
+                columns["n_chars"] = pc.if_else(all_cuts.is_valid(), sizes, columns["n_chars"])
             yield pa.RecordBatch.from_pydict(columns).filter(pa.array(left, pa.bool_()))
 
-    return docs.join(removed, docs["doc_id"] == removed["cut_id"], "left").drop("cut_id") \
+    return docs.join(removed, docs["doc_id"] == removed[id_name], "left").drop(id_name) \
         .mapInArrow(run, docs.schema)
