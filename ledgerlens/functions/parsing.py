@@ -29,9 +29,12 @@ def normalize_postal_code(text: Column) -> Column:
     ``1852.0`` gives ``01852``; longer codes are never shortened; null,
     empty or non-numeric text gives null.
     """
+    # Plain digits are cut as text: a cast would round a long fraction up.
+    plain = F.regexp_extract(text, r"^\s*([+-]?[0-9]*)\.?[0-9]*\s*$", 1)
     number = text.try_cast("decimal(38,9)")
-    whole = (F.when(number >= 0, F.floor(number)).otherwise(F.ceil(number))
-             .cast("decimal(38,0)").cast("string"))
+    cut = F.when(number >= 0, F.floor(number)).otherwise(F.ceil(number)).cast("decimal(38,0)")
+    digits = F.when(plain.rlike("[0-9]"), plain.try_cast("decimal(38,0)")).otherwise(cut)
+    whole = F.when(number.isNotNull(), digits).cast("string")
     return F.lpad(whole, F.greatest(F.length(whole), F.lit(5)), "0")
 
 

@@ -18,10 +18,10 @@ from ledgerlens.operators import slicing
 from ledgerlens.plans import estimates, insights, load, quality, refresh, sliced, views
 from ledgerlens.session import shared_dir
 from ledgerlens.sources import sinks
-from ledgerlens.sources.tables import load_export, load_warehouse, read_table
+from ledgerlens.sources.tables import load_export, load_warehouse, read_table, table_path
 from ledgerlens.streaming import ingest
 
-# Dashboard selections used when a job runs without one: two segments and
+# Dashboard selections used when a job is given none (an empty one keeps all rows): two segments and
 # two categories on the line view, and West/East orders of consumers for the
 # cross-filtered tables.
 DEFAULT_SLICERS = {"segment": ["Consumer", "Corporate"], "category": ["Technology", "Furniture"]}
@@ -153,37 +153,38 @@ def repeat_purchase_rate(spark, data_dir, days: int = 90):
 
 
 def sort_by_key(spark, data_dir):
-    """Line items with positions in key order; also written in that order."""
-    ranked = insights.sort_by_key(load_warehouse(spark, data_dir))
+    """Line items with positions in key order; also written in that order.
+
+    Spark reads the files of a folder in any order, so readers sort by position.
+    """
     target = run_dir(spark, "sort_by_key", data_dir)
-    ranked.repartitionByRange("position").sortWithinPartitions("position") \
-        .write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    insights.sort_by_key(load_warehouse(spark, data_dir)).write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target).orderBy("position")
 
 
 # -------------------------------------------------------------- selections
 
 def sliced_kpis(spark, data_dir, slicers=None):
-    return sliced.sliced_kpis(load_warehouse(spark, data_dir), slicers or DEFAULT_SLICERS)
+    return sliced.sliced_kpis(load_warehouse(spark, data_dir), DEFAULT_SLICERS if slicers is None else slicers)
 
 
 def sliced_monthly_revenue(spark, data_dir, slicers=None):
     return sliced.sliced_monthly_revenue(load_warehouse(spark, data_dir),
-                                         slicers or DEFAULT_SLICERS)
+                                         DEFAULT_SLICERS if slicers is None else slicers)
 
 
 def sliced_customers_global_rank(spark, data_dir, slicers=None):
     return sliced.sliced_customers_global_rank(load_warehouse(spark, data_dir),
-                                               slicers or DEFAULT_DATE_RANGE)
+                                               DEFAULT_DATE_RANGE if slicers is None else slicers)
 
 
 def sliced_customer_rfm(spark, data_dir, selection=None):
     return sliced.sliced_customer_rfm(load_warehouse(spark, data_dir),
-                                      selection or DEFAULT_SELECTION)
+                                      DEFAULT_SELECTION if selection is None else selection)
 
 
 def cross_filter(spark, data_dir, selection=None):
-    return slicing.cross_filter(load_warehouse(spark, data_dir), selection or DEFAULT_SELECTION)
+    return slicing.cross_filter(load_warehouse(spark, data_dir), DEFAULT_SELECTION if selection is None else selection)
 
 
 # ---------------------------------------------------------- export cleaning
@@ -341,10 +342,11 @@ def warehouse_db_load(spark, data_dir, url: str, batch_size: int = 500, properti
 # ---------------------------------------------------------------- streaming
 
 def _stream_to_end(spark, data_dir) -> str:
-    target = output_dir(spark, f"stream_export_ingest/layout{ingest.LAYOUT_VERSION}", data_dir)
-    ingest.run_to_end(spark, data_dir, f"{target}/table", f"{target}/checkpoint",
-                      file_pattern="order_export.parquet")
-    return f"{target}/table"
+    source = table_path(data_dir, "order_export")
+    state = ingest.state_folder(
+        spark, output_dir(spark, f"stream_export_ingest/layout{ingest.LAYOUT_VERSION}", data_dir), source)
+    ingest.run_to_end(spark, source, f"{state}/table", f"{state}/checkpoint")
+    return f"{state}/table"
 
 
 def stream_export_ingest(spark, data_dir):

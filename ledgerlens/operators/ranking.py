@@ -4,7 +4,7 @@
 handful of segments) makes Spark move every row into one task. This module
 computes the same numbers in parallel:
 
-1. A bounded random sample of the sort keys is collected and sorted; evenly
+1. A random sample of the sort keys, a few for each bucket, is collected and sorted; evenly
    spaced sample rows become cut points, held as literals so a row's bucket
    is a pure function of its key and stays the same if a task is re-run.
 2. Each row's bucket is found by a binary search over the cut points, built
@@ -19,9 +19,7 @@ to identical rows. ``rank`` and ``dense_rank`` cut on the sort key plus a
 hash of the whole row, so even one value shared by a third of all rows is
 spread over many buckets; a tie group that spans buckets is then corrected
 from the per-bucket table (first and last value, size of the last group),
-so ranks stay exact. When the sample shows the input holds no
-more rows than the sample size, the native window is used: its size is then
-proven small.
+so ranks stay exact. The number of buckets follows the number of rows.
 """
 
 from __future__ import annotations
@@ -35,10 +33,11 @@ from pyspark.sql import functions as F
 from ledgerlens.session import ensure_checkpoint_dir
 
 KINDS = ("row_number", "rank", "dense_rank", "ntile")
-# Cut points are literals in the plan; this keeps the plan small.
+ROWS_PER_BUCKET = 50_000
+SAMPLES_PER_BUCKET = 64
+# Cut points are literals in the plan; this keeps the plan small. Larger
+# inputs have larger buckets.
 MAX_BUCKETS = 1024
-# Inputs up to this many rows are ranked by one native window task.
-SMALL_INPUT_ROWS = 50_000
 
 
 @dataclass(frozen=True)
@@ -184,6 +183,8 @@ class RankSpec:
 
 def _cut_points(sample: list, keys: Sequence[SortKey], buckets: int) -> list[tuple]:
     ordered = sorted(sample, key=_python_sort_key(keys))
+    if not ordered:
+        return []
     step = len(ordered) / buckets
     cuts = []
     for i in range(1, buckets):
@@ -263,14 +264,6 @@ def add_ranks(df: DataFrame, specs: Sequence[RankSpec], buckets: int | None = No
     native partitioned window.
     """
     specs = list(specs)
-    if buckets is None:
-        buckets = _conf_int(df, "ledgerlens.ranking.buckets",
-                            2 * _conf_int(df, "spark.sql.shuffle.partitions", 200))
-    buckets = min(max(2, buckets), MAX_BUCKETS)
-    if sample_rows is None:
-        sample_rows = _conf_int(df, "ledgerlens.ranking.sampleRows",
-                                max(64 * buckets, SMALL_INPUT_ROWS))
-
     needed = []
     for spec in specs:
         for name in list(spec.partition_by) + [k.name for k in spec.order]:
@@ -285,14 +278,16 @@ def add_ranks(df: DataFrame, specs: Sequence[RankSpec], buckets: int | None = No
         .checkpoint(eager=True)
     if tied:
         needed.append(TIE)
-    sample = base.select(*needed).orderBy(F.rand(seed)).limit(sample_rows + 1).collect()
-
-    if len(sample) <= sample_rows:
-        # The whole input fits in the sample: native windows are bounded.
-        out = base
-        for spec in specs:
-            out = out.withColumn(spec.out, spec.native().cast("int"))
-        return out.drop(TIE)
+    rows = base.count()
+    if buckets is None:
+        buckets = _conf_int(df, "ledgerlens.ranking.buckets", 1 + rows // ROWS_PER_BUCKET)
+    buckets = min(max(1, buckets), MAX_BUCKETS)
+    if sample_rows is None:
+        sample_rows = SAMPLES_PER_BUCKET * buckets
+    # Every row is drawn by itself, so the sample does not grow with the
+    # number of partitions.
+    sample = [] if buckets == 1 else \
+        base.sample(min(1.0, sample_rows / max(rows, 1)), seed).select(*needed).collect()
 
     dtypes = {f.name: f.dataType for f in base.schema.fields}
     out = base

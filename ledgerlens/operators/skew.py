@@ -1,11 +1,11 @@
 """Split hot join keys so that no single task joins a key's whole share of rows.
 
 A key held by a large share of the rows (a guest account, say) makes one
-task of a sort-merge join handle that share. ``join_splitting_hot_keys``
-finds the keys whose share of the left side reaches ``share``: there are at
-most ``1 / share`` of them, a bound that holds for any data. Rows with those
-keys join a broadcast copy of the right side's matching rows, after that
-copy's row count is checked; all other rows join as usual.
+task of a join handle that share. ``join_splitting_hot_keys`` finds the keys
+whose share of the left side reaches ``share``: there are at most
+``1 / share`` of them, a bound that holds for any data. Their rows are dealt
+over several tasks by a salt, and the right side's few matching rows are
+copied to each of these.
 """
 
 from __future__ import annotations
@@ -13,30 +13,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_HOT_RIGHT_ROWS = 100_000
+HOT_SHARE = 0.01
+SALTS = 32
 
 
 def hot_keys(df: DataFrame, key: str, share: float) -> list:
     """Keys held by at least ``share`` of the rows (at most ``1 / share`` keys)."""
-    total = df.agg(F.count(F.lit(1))).scalar()
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    return [r[0] for r in counts.where(F.col("n") >= F.lit(share) * total).select(key).collect()]
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    total = counts.agg(F.sum("n")).scalar()
+    return [r[0] for r in counts.where(F.col(key).isNotNull() & (F.col("n") >= F.lit(share) * total))
+            .select(key).collect()]
 
 
-def join_splitting_hot_keys(left: DataFrame, right: DataFrame, key: str, share: float,
-                            max_hot_right_rows: int = MAX_HOT_RIGHT_ROWS) -> DataFrame:
-    """Inner equi-join on ``key`` with hot keys joined by broadcast.
+def join_splitting_hot_keys(left: DataFrame, right: DataFrame, key: str, share: float = HOT_SHARE,
+                            salts: int = SALTS) -> DataFrame:
+    """Inner equi-join on ``key``, with the rows of hot keys spread over ``salts`` join keys.
 
-    Same rows as ``left.join(right, key)``. If there are no hot keys, or the
-    right side holds more than ``max_hot_right_rows`` rows for them, it is
-    that plain join.
+    Same rows as ``left.join(right, key)``.
     """
     hot = hot_keys(left, key, share)
     if not hot:
         return left.join(right, key)
-    hot_right = right.where(F.col(key).isin(hot))
-    if hot_right.count() > max_hot_right_rows:
-        return left.join(right, key)
-    cold = left.where(~F.col(key).isin(hot)).join(right, key)
-    warm = left.where(F.col(key).isin(hot)).join(F.broadcast(hot_right), key)
-    return cold.unionByName(warm)
+    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
+    dealt = F.pmod(F.xxhash64(*left.columns), F.lit(salts)).cast("int")
+    salted = left.withColumn("_salt", F.when(is_hot, dealt).otherwise(0))
+    copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    return salted.join(right.withColumn("_salt", F.explode(copies)), [key, "_salt"]).drop("_salt")

@@ -110,20 +110,20 @@ def monthly_revenue_forecast(wh: Warehouse, horizon: int = 6) -> DataFrame:
     """Forecast each region's revenue for the months after its history ends.
 
     Seasonal naive with trend: the forecast for a month is the same month's
-    revenue a year earlier, scaled by the region's growth over its last
-    twelve months against the twelve before. All steps are small window and
-    join operations over (region, month) rows.
+    revenue a year earlier, scaled by the region's growth: the months of its
+    last year that have the same month a year earlier, against those. Without
+    any such pair there is no trend. All steps are small joins over (region,
+    month) rows.
     """
     months = views.order_revenue(wh).groupBy("region_name", "order_year", "order_month") \
         .agg(F.sum("sales").alias("revenue")) \
         .withColumn("_m", F.col("order_year") * 12 + F.col("order_month") - 1)
     last = months.groupBy("region_name").agg(F.max("_m").alias("_last"))
-    hist = months.join(last, "region_name")
-    trend = hist.groupBy("region_name").agg(
-        F.sum(F.when(F.col("_m") > F.col("_last") - 12, F.col("revenue"))).alias("_recent"),
-        F.sum(F.when((F.col("_m") <= F.col("_last") - 12) & (F.col("_m") > F.col("_last") - 24),
-                     F.col("revenue"))).alias("_prior"),
-        F.first("_last").alias("_last"))
+    earlier = months.select("region_name", (F.col("_m") + 12).alias("_m"), F.col("revenue").alias("_earlier"))
+    pairs = months.join(earlier, ["region_name", "_m"]).withColumnRenamed("_m", "_pair_m")
+    trend = last.join(pairs, "region_name", "left").groupBy("region_name", "_last").agg(
+        F.sum(F.when(F.col("_pair_m") > F.col("_last") - 12, F.col("revenue"))).alias("_recent"),
+        F.sum(F.when(F.col("_pair_m") > F.col("_last") - 12, F.col("_earlier"))).alias("_prior"))
     steps = F.sequence(F.lit(1), F.lit(horizon))
     future = trend.select("region_name", "_recent", "_prior", "_last",
                           F.explode(steps).alias("step")) \

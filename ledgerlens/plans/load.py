@@ -15,6 +15,7 @@ from ledgerlens import schema
 from ledgerlens.functions.parsing import (normalize_postal_code, parse_dayfirst_date,
                                           parse_sales, region_id_of)
 
+
 def conform_types(export: DataFrame, region_map=schema.REGION_MAP) -> DataFrame:
     """Typed, warehouse-named columns for every export row; nothing dropped or merged."""
     return export.select(

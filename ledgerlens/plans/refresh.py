@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from ledgerlens import schema
 from ledgerlens.plans import load, quality, views
+from ledgerlens.session import ensure_checkpoint_dir
 from ledgerlens.sources import sinks
-from ledgerlens.sources.tables import Warehouse, load_warehouse, region_seed, warehouse_from_frames
+from ledgerlens.sources.tables import (Warehouse, load_warehouse, region_seed, table_path,
+                                       warehouse_from_frames)
 
 LOAD_REPORT_ORDER = ("order_export", "rejected", "regions", "customers", "products", "orders",
                      "order_items")
@@ -31,7 +33,10 @@ def export_to_warehouse(spark: SparkSession, export: DataFrame, target: str,
     written parents first under ``target/tables``; a rerun on the same input
     writes identical tables.
     """
-    kept, rejected = load.split_kept_rejected(export)
+    # Read and typed once; every table is built from these rows.
+    ensure_checkpoint_dir(spark)
+    export = export.checkpoint()
+    _, rejected = load.split_kept_rejected(export)
     frames = load.build_warehouse_frames(export, region_map)
     frames["regions"] = region_seed(spark, region_map)
     sinks.write_parquet(rejected, f"{target}/rejected")
@@ -45,9 +50,16 @@ def export_to_warehouse(spark: SparkSession, export: DataFrame, target: str,
     table_counts = {"orders" if k == "order_headers" else k: v for k, v in counts.items()}
     rows = [("order_export", read), ("rejected", rejected_rows)] + \
         [(name, table_counts[name]) for name in LOAD_REPORT_ORDER[2:]]
+    sinks.mark_complete(spark, target)
     return sinks.counts_frame(spark, rows)
 
 
+def current_warehouse(spark: SparkSession, base: str) -> Warehouse | None:
+    """The tables of the newest complete load or merge under ``base``."""
+    run = sinks.current_run(spark, base)
+    return load_warehouse(spark, f"{run}/tables") if run else None
+
+
 def kpi_snapshot(spark: SparkSession, wh: Warehouse, target: str, parallel: int = 4) -> DataFrame:
     """Materialize the eight KPI views, each into its own folder under the new folder ``target``.
 
@@ -62,6 +74,7 @@ def kpi_snapshot(spark: SparkSession, wh: Warehouse, target: str, parallel: int
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         rows = list(pool.map(materialize, views.VIEW_BUILDERS.items()))
+    sinks.mark_complete(spark, target)
     return sinks.counts_frame(spark, rows, ("view_name", "row_count"))
 
 
@@ -103,11 +116,14 @@ def warehouse_incremental_merge(spark: SparkSession, export: DataFrame, stored:
                                 target: str) -> DataFrame:
     """Upsert a newly landed export into the warehouse tables by key.
 
-    Export copies of a line first collapse to the latest one. Each merged
-    table is written as a new version under ``target/<table>``, so it
-    appears whole or not at all.
+    Export copies of a line first collapse to the latest one. The merged
+    tables are written to the new folder ``target/tables``, which becomes the
+    current warehouse once all five are complete; a later merge starts from
+    it (``current_warehouse``).
     """
-    latest = load.latest_copy_per_line(export)
+    # Written once, so that all tables take the same copy of every line.
+    ensure_checkpoint_dir(spark)
+    latest = load.latest_copy_per_line(export).checkpoint()
     built = load.build_warehouse_frames(latest)
     rows = []
     for name, key in MERGE_TABLES:
@@ -121,9 +137,11 @@ def warehouse_incremental_merge(spark: SparkSession, export: DataFrame, stored:
         replaced = old.join(new.select(key).distinct(), key, "left_semi").count()
         before = old.count()
         stats = flags.first()
-        sinks.write_new_version(merged, f"{target}/{name}")
+        sinks.write_parquet(merged, table_path(f"{target}/tables", name))
         rows.append((name, before, stats["inserted"], stats["incoming"] - stats["inserted"],
                      before - replaced + stats["incoming"]))
+    sinks.write_parquet(stored.regions, table_path(f"{target}/tables", "regions"))
+    sinks.mark_complete(spark, target)
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, "
                                        "rows_inserted bigint, rows_updated bigint, "
                                        "rows_after bigint")

@@ -35,17 +35,6 @@ def _typed(df: DataFrame, spec: str) -> DataFrame:
     return df.select(*cols)
 
 
-def _small_dim(df: DataFrame) -> DataFrame:
-    """The region lookup, left to Spark's size-checked join planning.
-
-    It is expected to hold four rows, but that is a property of the data,
-    not a bound: Spark broadcasts it when its measured size is under the
-    broadcast threshold (at plan time, or at run time under adaptive
-    execution) and falls back to a sort-merge join otherwise.
-    """
-    return df
-
-
 # ---------------------------------------------------------------- line level
 
 ORDER_REVENUE_COLUMNS = (
@@ -60,19 +49,12 @@ def enriched_orders(wh: Warehouse) -> DataFrame:
     """Order headers joined to their customer and region.
 
     Joining the dimensions at order grain keeps a hot customer (such as a
-    guest account) in a shuffle the size of the order table; the line-level
-    join that follows is on ``order_id``, which has no hot key. With the
-    setting ``ledgerlens.skew.hotKeyShare`` (for example ``0.01``), customers
-    holding at least that share of all orders are joined by broadcast
-    instead of through the shuffle.
+    guest account) in a shuffle the size of the order table, where its rows
+    are spread over several tasks; the line-level join that follows is on
+    ``order_id``, which has no hot key.
     """
-    share = wh.order_headers.sparkSession.conf.get("ledgerlens.skew.hotKeyShare", None)
-    if share:
-        orders = join_splitting_hot_keys(wh.order_headers, wh.customers, "customer_id",
-                                         float(share))
-    else:
-        orders = wh.order_headers.join(wh.customers, "customer_id")
-    return orders.join(_small_dim(wh.regions), "region_id")
+    return join_splitting_hot_keys(wh.order_headers, wh.customers, "customer_id") \
+        .join(wh.regions, "region_id")
 
 
 def order_revenue(wh: Warehouse) -> DataFrame:
@@ -327,7 +309,7 @@ def regional_order_totals(items: DataFrame, headers: DataFrame, regions: DataFra
                  .join(headers.select("order_id", "region_id", "state", "customer_id"), "order_id")
                  .groupBy("order_id", "region_id", "state", "customer_id")
                  .agg(F.sum("sales").alias("order_sales")))
-    return per_order.join(_small_dim(regions), "region_id")
+    return per_order.join(regions, "region_id")
 
 
 def regional_from_orders(per_order: DataFrame) -> DataFrame:
@@ -363,8 +345,8 @@ KPI_SUMMARY_COLUMNS = (
 
 def kpi_lines(wh: Warehouse) -> DataFrame:
     """Lines joined to orders, customers and products (regions are not consulted)."""
-    orders = wh.order_headers.select("order_id", "customer_id", "order_date") \
-        .join(wh.customers.select("customer_id"), "customer_id")
+    orders = join_splitting_hot_keys(wh.order_headers.select("order_id", "customer_id", "order_date"),
+                                     wh.customers.select("customer_id"), "customer_id")
     return (wh.order_items
             .join(orders, "order_id")
             .join(wh.products.select("product_id"), "product_id")

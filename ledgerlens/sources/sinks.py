@@ -118,6 +118,36 @@ def read_current_version(spark: SparkSession, base: str) -> DataFrame | None:
     return spark.read.parquet(f"{base.rstrip('/')}/version={versions[-1]}")
 
 
+COMPLETE = "_COMPLETE"
+
+
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Make a run's folder, once everything in it is written, the current one of its kind."""
+    fs, root = _fs(spark, folder)
+    fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root, COMPLETE), False).close()
+
+
+def current_run(spark: SparkSession, base: str) -> str | None:
+    """The newest complete ``run=`` folder under ``base``; a stopped run never counts."""
+    fs, root = _fs(spark, base)
+    path_cls = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    names = [s.getPath().getName() for s in fs.listStatus(root)
+             if s.getPath().getName().startswith("run=") and fs.exists(path_cls(s.getPath(), COMPLETE))] \
+        if fs.exists(root) else []
+    return f"{base.rstrip('/')}/{max(names)}" if names else None
+
+
+def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """(path, bytes, time of change) of a file, or of all data files in a folder."""
+    fs, root = _fs(spark, path)
+    found, files = [], fs.listFiles(root, True)
+    while files.hasNext():
+        file = files.next()
+        if not file.getPath().getName().startswith(("_", ".")):
+            found.append((str(file.getPath()), file.getLen(), file.getModificationTime()))
+    return sorted(found)
+
+
 # --------------------------------------------------------------- SQL scripts
 
 def sql_literal(column: str, kind: str):

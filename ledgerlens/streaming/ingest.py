@@ -16,9 +16,10 @@ do not grow with the number of batches. Landed lines are partitioned by
 order month. After each batch the monthly
 table is recomputed only for the months the batch touches (the months of
 its lines and of earlier copies of the same line ids) and published as a
-new version, so its cost follows the batch, not the history. The headline
-totals need distinct counts over every line, so they are recomputed from
-the deduplicated table; distinct counts are never added up per batch.
+new version. Finding earlier copies reads the line ids of the whole history,
+and the headline totals need distinct counts over every line, so both are
+recomputed from the deduplicated table; distinct counts are never added up
+per batch.
 """
 
 from __future__ import annotations
@@ -28,8 +29,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens import schema
 from ledgerlens.functions.parsing import parse_dayfirst_date, parse_sales
-from ledgerlens.sources.sinks import (committed_folders, fresh_folder, read_current_version,
-                                     run_stamp, write_new_version)
+from ledgerlens.sources.sinks import (committed_folders, fresh_folder, list_files,
+                                     read_current_version, run_stamp, write_new_version)
 
 # Folder layout of the landed batches. A new layout starts a new state
 # folder, so a restart never resumes from state written in an older layout.
@@ -109,15 +110,18 @@ def compact(spark: SparkSession, table_dir: str, upto: int) -> None:
         f"{table_dir}/compacted/snapshot={upto}_{run_stamp()}")
 
 
-def _batch_folders(spark: SparkSession, table_dir: str) -> list[str]:
-    base = f"{table_dir}/batches"
+def _folders(spark: SparkSession, base: str, prefix: str) -> list[str]:
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(base)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(root):
         return []
     return sorted(f"{base}/{s.getPath().getName()}" for s in fs.listStatus(root)
-                  if s.getPath().getName().startswith("batch_id="))
+                  if s.getPath().getName().startswith(prefix))
+
+
+def _batch_folders(spark: SparkSession, table_dir: str) -> list[str]:
+    return _folders(spark, f"{table_dir}/batches", "batch_id=")
 
 
 def landed_lines(spark: SparkSession, table_dir: str, upto: int | None = None) -> DataFrame:
@@ -168,7 +172,9 @@ def refresh_months(spark: SparkSession, table_dir: str, batch: DataFrame) -> Non
 
 
 def read_monthly_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    return read_current_version(spark, f"{table_dir}/monthly_revenue")
+    """The monthly table; empty until a line with a valid date has landed."""
+    stored = read_current_version(spark, f"{table_dir}/monthly_revenue")
+    return monthly_totals(read_line_table(spark, table_dir)) if stored is None else stored
 
 
 def read_line_table(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -177,7 +183,9 @@ def read_line_table(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def read_kpi_summary(spark: SparkSession, table_dir: str) -> DataFrame:
-    return read_current_version(spark, f"{table_dir}/kpi_summary")
+    """The headline totals; over no lines until a batch has landed."""
+    stored = read_current_version(spark, f"{table_dir}/kpi_summary")
+    return kpi_totals(read_line_table(spark, table_dir)) if stored is None else stored
 
 
 def kpi_totals(lines: DataFrame) -> DataFrame:
@@ -203,6 +211,32 @@ def monthly_totals(lines: DataFrame) -> DataFrame:
         F.count_distinct("customer_id").alias("active_customers"))
 
 
+def state_folder(spark: SparkSession, base: str, source: str) -> str:
+    """The folder with the stream's state for the files now at ``source``.
+
+    A stream reads each file name once, so it would never notice that a file
+    was replaced. The files known to a state are noted in it; when one of them has
+    changed or is gone, the stream starts over in a new folder.
+    """
+    files = list_files(spark, source)
+    states = _folders(spark, base, "state=")
+    if states:
+        known = read_current_version(spark, f"{states[-1]}/sources")
+        noted = set() if known is None else {tuple(r) for r in known.collect()}
+        if noted == set(files):
+            return states[-1]
+        if noted and noted < set(files):
+            _note_files(spark, states[-1], files)
+            return states[-1]
+    state = fresh_folder(base, "state")
+    _note_files(spark, state, files)
+    return state
+
+
+def _note_files(spark: SparkSession, state: str, files: list[tuple[str, int, int]]) -> None:
+    write_new_version(spark.createDataFrame(files, "path string, bytes bigint, changed bigint"), f"{state}/sources")
+
+
 def start_export_stream(spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str,
                         max_files_per_trigger: int | None = None, available_now: bool = True,
                         refresh_kpis: bool = True, file_pattern: str | None = None,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same_rows, duck, rows_of_spark, rows_of_sql
 from ledgerlens.plans import views
@@ -26,17 +27,24 @@ def test_view_column_names(spark, data_root):
         assert build(wh).columns == sql_cols, name
 
 
-def test_hot_key_split_gives_the_same_rows(spark, data_root):
-    """Splitting hot customers out of the order join changes no row."""
-    from compare import rows_of_spark as rows
-    wh = load_warehouse(spark, f"{data_root}/odd")
-    plain = rows(views.order_revenue(wh))
-    spark.conf.set("ledgerlens.skew.hotKeyShare", "0.02")
+def test_hot_customer_is_spread_over_tasks(spark):
+    """A customer with a third of all orders gives the same rows without one task taking them all."""
+    from ledgerlens.operators.skew import join_splitting_hot_keys
+    orders = spark.range(3000).selectExpr("id AS order_id", "IF(id % 3 = 0, 'guest', concat('c', id)) AS customer_id")
+    customers = orders.select("customer_id").distinct().selectExpr("customer_id", "upper(customer_id) AS customer_name")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        split = rows(views.order_revenue(wh))
+        split = join_splitting_hot_keys(orders, customers, "customer_id")
+        plain = orders.join(customers, "customer_id").select(split.columns)
+        assert sorted(map(tuple, split.collect())) == sorted(map(tuple, plain.collect()))
+        by_task = split.where("customer_id = 'guest'").groupBy(F.spark_partition_id()).count().collect()
     finally:
-        spark.conf.unset("ledgerlens.skew.hotKeyShare")
-    assert sorted(plain, key=repr) == sorted(split, key=repr)
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert sum(r["count"] for r in by_task) == 1000 and max(r["count"] for r in by_task) < 500
 
 
 def test_hot_keys_are_bounded(spark):

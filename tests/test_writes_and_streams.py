@@ -132,7 +132,7 @@ def test_incremental_merge_counts_and_idempotence(spark, data_root, scratch_dir)
     stored = load_warehouse(spark, data_dir)
     report = {r["table_name"]: r for r in
               refresh.warehouse_incremental_merge(spark, export, stored, f"{scratch_dir}/m1").collect()}
-    merged = {name: sinks.read_current_version(spark, f"{scratch_dir}/m1/{name}")
+    merged = {name: spark.read.parquet(f"{scratch_dir}/m1/tables/{name}.parquet")
               for name, _ in refresh.MERGE_TABLES}
     for name, key in refresh.MERGE_TABLES:
         row = report[name]
@@ -142,7 +142,7 @@ def test_incremental_merge_counts_and_idempotence(spark, data_root, scratch_dir)
     report2 = {r["table_name"]: r for r in
                refresh.warehouse_incremental_merge(spark, export, again, f"{scratch_dir}/m2").collect()}
     for name, _ in refresh.MERGE_TABLES:
-        second = sinks.read_current_version(spark, f"{scratch_dir}/m2/{name}")
+        second = spark.read.parquet(f"{scratch_dir}/m2/tables/{name}.parquet")
         assert _multiset(second) == _multiset(merged[name]), name
         assert report2[name]["rows_inserted"] == 0
 
