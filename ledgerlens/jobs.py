@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import slicing
-from ledgerlens.plans import estimates, insights, load, quality, refresh, sliced, views
+from ledgerlens.plans import estimates, insights, load, movements, quality, refresh, sliced, views
 from ledgerlens.session import shared_dir
 from ledgerlens.sources import sinks
 from ledgerlens.sources.tables import load_export, load_warehouse, read_table, table_path
@@ -162,6 +162,32 @@ def sort_by_key(spark, data_dir):
     return spark.read.parquet(target).orderBy("position")
 
 
+# --------------------------------------------------------------- movements
+
+def basket_affinity(spark, data_dir):
+    return movements.basket_affinity(load_warehouse(spark, data_dir))
+
+
+def customer_lifetime_cohorts(spark, data_dir):
+    return movements.customer_lifetime_cohorts(load_warehouse(spark, data_dir))
+
+
+def region_growth_drivers(spark, data_dir):
+    return movements.region_growth_drivers(load_warehouse(spark, data_dir))
+
+
+def revenue_restatements(spark, data_dir):
+    return movements.revenue_restatements(load_export(spark, data_dir))
+
+
+def rfm_segment_migration(spark, data_dir):
+    return movements.rfm_segment_migration(load_warehouse(spark, data_dir))
+
+
+def repurchase_propensity(spark, data_dir):
+    return movements.repurchase_propensity(load_warehouse(spark, data_dir))
+
+
 # -------------------------------------------------------------- selections
 
 def sliced_kpis(spark, data_dir, slicers=None):
@@ -332,6 +358,13 @@ def warehouse_incremental_merge(spark, data_dir):
                                                load_warehouse(spark, data_dir), target)
 
 
+def incremental_dashboard_refresh(spark, data_dir):
+    """Merge the export, make the result the current warehouse and report each month's change."""
+    target = run_dir(spark, "incremental_dashboard_refresh", data_dir)
+    return refresh.incremental_dashboard_refresh(spark, load_export(spark, data_dir),
+                                                 load_warehouse(spark, data_dir), target)
+
+
 def warehouse_db_load(spark, data_dir, url: str, batch_size: int = 500, properties=None):
     """Append the tables built from the export to the database at ``url``."""
     frames = load.build_warehouse_frames(load_export(spark, data_dir))

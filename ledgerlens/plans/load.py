@@ -58,10 +58,13 @@ def region_id_map(export: DataFrame, regions: DataFrame) -> DataFrame:
 
 
 def latest_copy_per_line(export: DataFrame) -> DataFrame:
-    """One row per ``row_id``: the copy exported last, then from the greatest file name."""
+    """One row per ``row_id``: the copy exported last, then from the greatest file name.
+
+    Of copies that still differ, the one that sorts last by its columns counts.
+    """
     cols = [c for c in export.columns if c != "row_id"]
     latest = export.groupBy("row_id").agg(
-        F.max_by(F.struct(*cols), F.struct("extracted_at", "source_file")).alias("_row"))
+        F.max_by(F.struct(*cols), F.struct("extracted_at", "source_file", *cols)).alias("_row"))
     return latest.select("row_id", *[F.col(f"_row.{c}").alias(c) for c in cols])
 
 

@@ -147,6 +147,39 @@ def warehouse_incremental_merge(spark: SparkSession, export: DataFrame, stored:
                                        "rows_after bigint")
 
 
+def incremental_dashboard_refresh(spark: SparkSession, export: DataFrame, stored: Warehouse,
+                                  target: str) -> DataFrame:
+    """Merge the export into the warehouse, publish the result and compare the monthly figures.
+
+    The merged tables under the new folder ``target`` become the current
+    warehouse. Orders are also written by month under ``target/orders_by_month``, so a
+    date selection reads only its months, and the eight KPI views over the
+    merged tables are written under ``target/kpi`` and registered as global
+    temporary views for all sessions of the application.
+    """
+    warehouse_incremental_merge(spark, export, stored, target)
+    merged = load_warehouse(spark, f"{target}/tables")
+    merged.order_headers.withColumn("order_month", F.date_format("order_date", "yyyy-MM")) \
+        .repartition("order_month").write.mode("errorifexists").partitionBy("order_month") \
+        .parquet(f"{target}/orders_by_month")
+    kpi_snapshot(spark, merged, f"{target}/kpi")
+    for name in views.VIEW_BUILDERS:
+        spark.read.parquet(f"{target}/kpi/{name}").createOrReplaceGlobalTempView(name)
+
+    def monthly(months: DataFrame, suffix: str) -> DataFrame:
+        return months.select("order_year", "order_month", F.col("monthly_revenue").alias(f"revenue_{suffix}"),
+                             F.col("order_count").alias(f"orders_{suffix}"))
+
+    after = monthly(spark.read.parquet(f"{target}/kpi/v_monthly_revenue"), "after")
+    nothing = F.lit(0)
+    return monthly(views.monthly_revenue(stored), "before").join(after, ["order_year", "order_month"], "full").select(
+        "order_year", "order_month", "revenue_before", "revenue_after",
+        (F.coalesce("revenue_after", nothing) - F.coalesce("revenue_before", nothing)).cast("decimal(23,4)")
+        .alias("revenue_change"),
+        F.coalesce("orders_before", nothing).cast("bigint").alias("orders_before"),
+        F.coalesce("orders_after", nothing).cast("bigint").alias("orders_after"))
+
+
 # ------------------------------------------------------------------- flatten
 
 def warehouse_to_flat_export(wh: Warehouse) -> DataFrame:

@@ -68,3 +68,9 @@ def test_sales_text(spark):
     got = [r[0] for r in df.select(parse_sales(F.col("s"))).collect()]
     assert got == [Decimal("14.9580"), Decimal("0.0000"), Decimal("-546.3500"), None, None, None,
                    Decimal("12345678.1234"), None]
+
+
+def test_postal_code_fraction_is_cut_not_rounded(spark):
+    rows = [("1852.9999999999", "01852"), ("1852.", "01852"), (".5", "00000"), ("1.852e3", "01852"), ("x1", None), ("", None)]
+    frame = spark.createDataFrame(rows, "code string, want string")
+    assert all(r[0] == r[1] for r in frame.select(normalize_postal_code(F.col("code")), "want").collect())

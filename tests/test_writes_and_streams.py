@@ -307,3 +307,48 @@ def test_stream_compaction_keeps_results(spark, data_root, scratch_dir):
     assert _multiset(ingest.read_line_table(spark, table_dir)) == _multiset(lines)
     assert _multiset(ingest.read_monthly_table(spark, table_dir)) == \
         _multiset(ingest.monthly_totals(lines))
+
+
+def test_dashboard_refresh_changes_nothing_the_second_time(spark, data_root, scratch_dir):
+    export, stored = load_export(spark, f"{data_root}/odd"), load_warehouse(spark, f"{data_root}/odd")
+    first = refresh.incremental_dashboard_refresh(spark, export, stored, f"{scratch_dir}/run=1").collect()
+    assert any(r["revenue_change"] for r in first)
+    assert sinks.current_run(spark, scratch_dir) == f"{scratch_dir}/run=1"
+    current = refresh.current_warehouse(spark, scratch_dir)
+    # A replaced line has the amount that the export gives it.
+    line = load.build_order_items(load.split_kept_rejected(load.latest_copy_per_line(export))[0]).first()
+    assert current.order_items.where(F.col("order_item_id") == line["order_item_id"]).first()["sales"] == line["sales"]
+    counts = refresh.warehouse_incremental_merge(spark, export, current, f"{scratch_dir}/merge").collect()
+    assert all(r["rows_inserted"] == 0 for r in counts)
+    second = refresh.incremental_dashboard_refresh(spark, export, current, f"{scratch_dir}/run=2").collect()
+    assert not any(r["revenue_change"] for r in second)
+    assert spark.table("global_temp.v_kpi_summary").count() == 1
+
+
+def test_a_stopped_run_is_never_current(spark, scratch_dir):
+    assert sinks.current_run(spark, scratch_dir) is None
+    for run in ("run=1", "run=2"):
+        spark.range(3).write.parquet(f"{scratch_dir}/{run}/tables/x.parquet")
+    sinks.mark_complete(spark, f"{scratch_dir}/run=1")
+    assert sinks.current_run(spark, scratch_dir) == f"{scratch_dir}/run=1"
+
+
+def test_stream_reads_folders_and_replaced_files(spark, data_root, tmp_path):
+    export = load_export(spark, f"{data_root}/sf0.001")
+    source, base = f"{tmp_path}/order_export.parquet", f"{tmp_path}/state"
+
+    def totals():
+        state = ingest.state_folder(spark, base, source)
+        ingest.run_to_end(spark, source, f"{state}/table", f"{state}/checkpoint")
+        return state, ingest.read_kpi_summary(spark, f"{state}/table").first(), \
+            ingest.read_monthly_table(spark, f"{state}/table").count()
+
+    export.repartition(3).write.parquet(source)
+    state, whole, months = totals()
+    assert whole["total_lines"] == export.select("row_id").distinct().count() and months > 0
+    export.limit(5).withColumn("row_id", F.lit(-1).cast("long")).write.mode("append").parquet(source)
+    assert totals()[0] == state and totals()[1]["total_lines"] == whole["total_lines"] + 1
+    export.limit(10).withColumn("order_date", F.lit("none")).coalesce(1).write.mode("overwrite").parquet(source)
+    fresh, few, months = totals()
+    assert fresh != state and few["total_lines"] == export.limit(10).select("row_id").distinct().count()
+    assert months == 0
