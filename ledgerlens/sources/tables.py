@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from ledgerlens import schema
 
+# A noncharacter, which no text holds.
+UNUSED_TEXT = "\uffff"
+
 WAREHOUSE_TABLES = ("regions", "customers", "products", "order_headers", "order_items")
 
 
@@ -79,20 +82,21 @@ def load_export(spark: SparkSession, data_dir: str, name: str = "order_export")
 
 
 def read_export_csv(spark: SparkSession, path: str, null_tokens: tuple[str, ...] = (),
-                    multi_line: bool = False) -> DataFrame:
+                    multi_line: bool = False, keep_empty: bool = False) -> DataFrame:
     """Read a headed, quoted CSV export; columns are found by header name.
 
     Every field is read as text (no inference) and renamed to the export's
     column names, so the column order of the file does not matter and extra
-    columns are ignored. An empty field reads as missing (null), as CSV
-    cannot tell the two apart; ``null_tokens`` lists further text that means
-    missing.
+    columns are ignored. An empty field reads as missing (null); with
+    ``keep_empty``, a quoted empty field (``""``, as Spark writes it) stays empty text.
+    ``null_tokens`` lists further text that means missing.
     """
     raw = (spark.read
            .option("header", True)
            .option("escape", '"')
            .option("multiLine", multi_line)
            .option("inferSchema", False)
+           .option("nullValue", UNUSED_TEXT if keep_empty else "")
            .csv(path))
     # Either the source system's headers ("Row ID") or the export's own column
     # names ("row_id"), as written by the flat export.

@@ -352,3 +352,12 @@ def test_stream_reads_folders_and_replaced_files(spark, data_root, tmp_path):
     fresh, few, months = totals()
     assert fresh != state and few["total_lines"] == export.limit(10).select("row_id").distinct().count()
     assert months == 0
+
+
+def test_csv_keeps_empty_text_apart_from_missing(spark, data_root, tmp_path):
+    export = load_export(spark, f"{data_root}/sf0.001").limit(2) \
+        .withColumn("city", F.lit("")).withColumn("state", F.lit(None).cast("string"))
+    export.drop("extracted_at").write.option("header", True).csv(f"{tmp_path}/flat")
+    for keep, city in ((True, ""), (False, None)):
+        row = read_export_csv(spark, f"{tmp_path}/flat", keep_empty=keep).first()
+        assert (row["city"], row["state"]) == (city, None)
