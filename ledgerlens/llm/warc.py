@@ -99,8 +99,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     response. The last two have the revisit's own fields and no payload. Of
     responses at the same instant the one with the greater id counts. A record
     without a date or a URL with a host refers to nothing and is referred to
-    by nothing. Repeated records count as one response, and repeated revisits
-    are each completed.
+    by nothing. Repeated revisits are each completed, once for every copy of
+    the response.
     """
     is_full = (F.col("warc_type") == "response") & (F.col("http_status") == 200)
     known = records.select("record_id", "target_uri", "warc_date", "warc_type", "http_header", "payload",
@@ -110,7 +110,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     sources = _latest_earlier_response(known.filter("is_full or warc_type = 'revisit'").drop("payload", "http_header"))
     responses = known.filter("is_full").select(
         F.col("record_id").alias("source_id"), F.col("http_header").alias("stored_header"),
-        F.col("payload").alias("stored_payload")).distinct()
+        F.col("payload").alias("stored_payload"))
     stored, update = header_fields(F.col("stored_header")), header_fields(F.col("http_header"))
     agree = validators_agree(F.col("stored"), F.col("update"))
     outcome = F.when(F.col("source_id").isNull(), "missing").when(agree, "resolved") \
