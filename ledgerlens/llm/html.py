@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.text import text_slices
+from ledgerlens.operators.skew import join_splitting_hot_keys
 from ledgerlens.session import ensure_checkpoint_dir
 
 TOKEN = re.compile(
@@ -268,5 +269,5 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
                                    pa.array([len(x) for x in texts], pa.int64())], ["page_id", "url", "text", "n_chars"])
 
     kind = pages.schema["page_id"].dataType.simpleString()
-    return hosted.join(paths, "host").select("page_id", "url", "html", "path") \
+    return join_splitting_hot_keys(hosted, paths, "host").select("page_id", "url", "html", "path") \
         .mapInArrow(run, f"page_id {kind}, url string, text string, n_chars long")
