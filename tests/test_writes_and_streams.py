@@ -361,3 +361,15 @@ def test_csv_keeps_empty_text_apart_from_missing(spark, data_root, tmp_path):
     for keep, city in ((True, ""), (False, None)):
         row = read_export_csv(spark, f"{tmp_path}/flat", keep_empty=keep).first()
         assert (row["city"], row["state"]) == (city, None)
+
+
+def test_sorted_lines_read_back_in_order_from_many_files(spark, data_root):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        lines = jobs.sort_by_key(spark, f"{data_root}/sf0.001")
+        assert len(lines.inputFiles()) >= 8
+        rows = [(r["position"], r["order_item_id"]) for r in lines.collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert [p for p, _ in rows] == list(range(1, len(rows) + 1))
+    assert [i for _, i in rows] == sorted(i for _, i in rows)
