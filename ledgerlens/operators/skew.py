@@ -19,10 +19,10 @@ SALTS = 32
 
 def hot_keys(df: DataFrame, key: str, share: float) -> list:
     """Keys held by at least ``share`` of the rows (at most ``1 / share`` keys)."""
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum("n")).scalar()
-    return [r[0] for r in counts.where(F.col(key).isNotNull() & (F.col("n") >= F.lit(share) * total))
-            .select(key).collect()]
+    # Counting a stored table reads no rows, only the files' footers.
+    least = share * df.count()
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    return [r[0] for r in counts.where(F.col("n") >= least).select(key).collect()]
 
 
 def join_splitting_hot_keys(left: DataFrame, right: DataFrame, key: str, share: float = HOT_SHARE,
