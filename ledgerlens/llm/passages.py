@@ -4,15 +4,17 @@ Texts are cut into paragraphs: at line ends, at sentence ends, and in long
 unpunctuated stretches at words chosen by their hash. A cut is dropped when a
 better one is near, and whether it is depends only on the words around it, so
 a passage pasted into the middle of another text is cut the same way there.
-Paragraphs that agree in a MinHash band are compared exactly, linked ones are
-grouped into components, and every group keeps its first paragraph.
+One changed word makes a short paragraph another, so whole lines and windows
+of fifty words are looked up too. What agrees in a MinHash band is compared
+exactly, linked stretches are grouped into components, and every group keeps
+its first copy.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from dataclasses import replace
+from collections.abc import Callable, Iterator
+from copy import copy
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +36,11 @@ CUT_DISTANCE = 6
 CUT_STRETCH = 16
 # Repeated paragraphs count once a run of them has this many words.
 LEAST_WORDS = 25
+# With one word changed, a window of this many words still has a similarity of 0.8.
+WINDOW_WORDS = 50
+# Any stretch this much longer than a window holds one whose place depends on its own words only.
+WINDOW_STEP = 10
+SIEVE_BITS = 1 << 26
 
 
 def band_count(similarity: float, rows: int, recall: float) -> int:
@@ -44,6 +51,15 @@ def band_count(similarity: float, rows: int, recall: float) -> int:
 BANDS = band_count(LEAST_SIMILARITY, BAND_ROWS, LEAST_RECALL)
 
 
+def line_ends(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """For each word, whether a line ends after it, and whether its text does."""
+    lines = np.concatenate([[0], np.cumsum(words.data == 10)])
+    line, last = np.zeros(len(words.row), bool), np.ones(len(words.row), bool)
+    line[:-1] = lines[words.starts[1:]] > lines[words.ends[:-1]]
+    last[:-1] = words.row[1:] != words.row[:-1]
+    return line, last
+
+
 def paragraph_ends(words: Words, hashes: np.ndarray, distance: int, stretch: int) -> np.ndarray:
     """Index after the last word of each paragraph.
 
@@ -52,11 +68,8 @@ def paragraph_ends(words: Words, hashes: np.ndarray, distance: int, stretch: int
     if not len(hashes):
         return np.zeros(0, np.int64)
     stops = np.concatenate([[0], np.cumsum(np.isin(words.data, np.frombuffer(b".!?", np.uint8)))])
-    lines = np.concatenate([[0], np.cumsum(words.data == 10)])
     sentence = stops[words.ends] > stops[words.starts]
-    line, last = np.zeros(len(hashes), bool), np.ones(len(hashes), bool)
-    line[:-1] = lines[words.starts[1:]] > lines[words.ends[:-1]]
-    last[:-1] = words.row[1:] != words.row[:-1]
+    line, last = line_ends(words)
     at = np.flatnonzero(sentence | line | last | (hashes % np.uint64(stretch) == 0))
     # The lowest value is the best cut: the text's end, line ends, sentence ends, other words.
     rank = np.where(last[at], 0, np.where(line[at], 1, np.where(sentence[at], 2, 3))).astype(np.uint64)
@@ -76,7 +89,10 @@ class Paragraphs:
     def __init__(self, texts: pa.Array, distance: int = CUT_DISTANCE, stretch: int = CUT_STRETCH):
         self.words = words_of(texts)
         self.hashes = self.words.hashes()
-        self.ends = paragraph_ends(self.words, self.hashes, distance, stretch)
+        self._cut(paragraph_ends(self.words, self.hashes, distance, stretch))
+
+    def _cut(self, ends: np.ndarray) -> None:
+        self.ends = ends
         self.starts = np.concatenate([[0], self.ends[:-1]]) if len(self.ends) else self.ends
         self.lengths = self.ends - self.starts
         self.row = self.words.row[self.starts]
@@ -85,39 +101,98 @@ class Paragraphs:
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(self.hashes + mix(place)))])
         self.ids = mix(sums[self.ends] - sums[self.starts]).view(np.int64)
 
-    def distinct(self) -> np.ndarray:
-        """One of each paragraph long enough for a shingle."""
-        long_enough = np.flatnonzero(self.lengths >= SHINGLE_WORDS)
-        return long_enough[np.unique(self.ids[long_enough], return_index=True)[1]]
+    def whole_lines(self) -> Paragraphs:
+        """The same texts, cut at line ends only."""
+        found = copy(self)
+        found._cut(np.flatnonzero(np.logical_or(*line_ends(self.words))) + 1)
+        return found
+
+
+def over_windows(values: np.ndarray, size: int, join: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """Join each ``size`` neighbours; ``join`` gets some of them twice."""
+    if len(values) < size:
+        return values[:0]
+    width = 1
+    while 2 * width <= size:
+        values, width = join(values[:-width], values[width:]), 2 * width
+    return join(values[:len(values) - (size - width)], values[size - width:]) if width < size else values
+
 
-    def shingles(self) -> tuple[np.ndarray, np.ndarray]:
-        """Shingle hashes of all paragraphs, and each paragraph's offset in them."""
-        own = replace(self.words, row=self.owner, offsets=np.zeros(len(self.ends) + 1))
-        hashes, at = shingle_hashes(own, SHINGLE_WORDS, self.hashes)
-        return hashes, np.searchsorted(self.owner[at], np.arange(len(self.ends) + 1))
+class Stretches:
+    """What may have near copies in a slice of texts: paragraphs, whole lines and windows.
+
+    ``spans`` has the first word, the end and the hash of every paragraph and
+    line long enough for a shingle; ``windows`` has the hash of the window
+    from each word, and ``whole`` whether that lies in one text.
+    """
+
+    def __init__(self, texts: pa.Array):
+        self.paragraphs = Paragraphs(texts)
+        words, hashes = self.paragraphs.words, self.paragraphs.hashes
+        cuts = [self.paragraphs, self.paragraphs.whole_lines()]
+        starts, ends, ids = (np.concatenate([getattr(x, name) for x in cuts]) for name in ("starts", "ends", "ids"))
+        own = np.flatnonzero(ends - starts >= SHINGLE_WORDS)
+        own = own[np.unique(ids[own], return_index=True)[1]]
+        self.spans = starts[own], ends[own], ids[own]
+        self.windows = over_windows(hashes, WINDOW_WORDS, lambda a, b: mix(a * np.uint64(3) + b)).view(np.int64)
+        self.whole = words.row[:len(self.windows)] == words.row[len(hashes) - len(self.windows):]
+        # The shingle from each word; those that would pass the text's end are in no stretch.
+        self.shingles = np.zeros(len(hashes), np.uint64)
+        found, at = shingle_hashes(words, SHINGLE_WORDS, hashes)
+        self.shingles[at] = found
+
+    def bands(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each MinHash band, its values and the hashes of the stretches that have them.
+
+        Windows are taken at fixed distances before their lowest shingle, so
+        copies have the same ones whatever stands around them.
+        """
+        starts, ends, ids = self.spans
+        bounds = np.column_stack([starts, ends - SHINGLE_WORDS + 1]).ravel()
+        place = np.arange(len(self.shingles), dtype=np.uint64)
+        for band in range(BANDS):
+            key, window_key = np.full(len(ids), band, np.uint64), np.full(len(self.windows), band, np.uint64)
+            for k in range(BAND_ROWS):
+                order = mix(self.shingles ^ np.uint64(0x51ED27 * (BAND_ROWS * band + k + 1)))
+                if len(ids):
+                    key = mix(key + np.minimum.reduceat(order, bounds)[::2])
+                lowest = over_windows(order >> np.uint64(32) << np.uint64(32) | place,
+                                      WINDOW_WORDS - SHINGLE_WORDS + 1, np.minimum)[:len(self.windows)]
+                if k == 0:
+                    before = (lowest & np.uint64(0xFFFFFFFF)) - place[:len(lowest)]
+                window_key = mix(window_key + (lowest >> np.uint64(32)))
+            taken = np.flatnonzero(self.whole & (before % np.uint64(WINDOW_STEP) == 0))
+            taken = taken[np.unique(self.windows[taken], return_index=True)[1]]
+            yield (np.concatenate([key, mix(window_key[taken] + before[taken] + np.uint64(1))]).view(np.int64),
+                   np.concatenate([ids, self.windows[taken]]))
 
 
 def _bands(docs: DataFrame) -> DataFrame:
-    """Columns ``band`` and ``paragraph``: the MinHash bands of every distinct paragraph."""
+    """Columns ``band`` and ``paragraph``: the MinHash bands of every distinct stretch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
-            found = Paragraphs(part.column("text"))
-            if not len(found.ids):
-                continue
-            hashes, offsets = found.shingles()
-            own = found.distinct()
-            for band in range(BANDS):
-                key = np.full(len(own), band, np.uint64)
-                for k in range(BAND_ROWS):
-                    order = mix(hashes ^ np.uint64(0x51ED27 * (BAND_ROWS * band + k + 1)))
-                    key = mix(key + np.minimum.reduceat(order, offsets[:-1])[own])
-                yield pa.record_batch([pa.array(key.view(np.int64)), pa.array(found.ids[own])],
-                                      ["band", "paragraph"])
+            for keys, ids in Stretches(part.column("text")).bands():
+                yield pa.record_batch([pa.array(keys), pa.array(ids)], ["band", "paragraph"])
 
     return docs.select("text").mapInArrow(run, "band long, paragraph long")
 
 
+def _sieve(rows: DataFrame, name: str) -> np.ndarray:
+    """A bit for every value of the low bits of a column of hashes: lets all of them pass, and few others."""
+    slot = f"{name} & {SIEVE_BITS - 1}"
+    found = rows.groupBy(F.expr(f"shiftright({slot}, 6)").alias("at")) \
+        .agg(F.expr(f"bit_or(shiftleft(1L, cast({name} & 63 as int)))").alias("bits")).toArrow()
+    sieve = np.zeros(SIEVE_BITS // 64, np.int64)
+    sieve[found.column("at").to_numpy()] = found.column("bits").to_numpy()
+    return sieve.view(np.uint64)
+
+
+def _passes(sieve: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    slot = ids.view(np.uint64) & np.uint64(SIEVE_BITS - 1)
+    return (sieve[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
 def _colliding(bands: DataFrame) -> DataFrame:
     """The rows of bands that hold two or more different paragraphs."""
 
@@ -135,19 +210,28 @@ def _colliding(bands: DataFrame) -> DataFrame:
         .mapInArrow(run, "band long, paragraph long")
 
 
-def _shingle_sets(docs: DataFrame) -> DataFrame:
-    """Columns ``paragraph`` and ``shingles``: the shingle hashes of every distinct paragraph."""
+def _shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Columns ``paragraph`` and ``shingles``: the shingle hashes of every wanted stretch."""
+    shared = docs.sparkSession.sparkContext.broadcast(_sieve(wanted, "paragraph"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
-            found = Paragraphs(part.column("text"))
-            hashes, offsets = found.shingles()
-            own = found.distinct()
+            found = Stretches(part.column("text"))
+            starts, ends, ids = found.spans
+            own = _passes(shared.value, ids)
+            at = np.flatnonzero(found.whole & _passes(shared.value, found.windows))
+            at = at[np.unique(found.windows[at], return_index=True)[1]]
+            starts, ends = np.concatenate([starts[own], at]), np.concatenate([ends[own], at + WINDOW_WORDS])
+            sizes = ends - starts - SHINGLE_WORDS + 1
+            offsets = np.concatenate([[0], np.cumsum(sizes)])
+            flat = found.shingles[np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)]
             lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()),
-                                             pa.array((hashes >> np.uint64(32)).astype(np.uint32).view(np.int32)))
-            yield pa.record_batch([pa.array(found.ids[own]), lists.take(pa.array(own))], ["paragraph", "shingles"])
+                                             pa.array((flat >> np.uint64(32)).astype(np.uint32).view(np.int32)))
+            yield pa.record_batch([pa.array(np.concatenate([ids[own], found.windows[at]])), lists],
+                                  ["paragraph", "shingles"])
 
-    return docs.select("text").mapInArrow(run, "paragraph long, shingles array<int>")
+    return docs.select("text").mapInArrow(run, "paragraph long, shingles array<int>") \
+        .join(wanted, "paragraph", "left_semi").dropDuplicates(["paragraph"])
 
 
 def _similar_to(flat: np.ndarray, offsets: np.ndarray):
@@ -167,11 +251,10 @@ def _similar_to(flat: np.ndarray, offsets: np.ndarray):
 
 
 def similar_paragraphs(docs: DataFrame) -> DataFrame:
-    """Columns ``a`` and ``b``: edges that tie together different paragraphs that are near copies."""
+    """Columns ``a`` and ``b``: edges that tie together different stretches that are near copies."""
     ensure_checkpoint_dir(docs.sparkSession)
     colliding = _colliding(_bands(docs)).checkpoint()
-    wanted = colliding.select("paragraph").distinct()
-    sets = _shingle_sets(docs).join(wanted, "paragraph", "left_semi").dropDuplicates(["paragraph"])
+    sets = _shingle_sets(docs, colliding.select("paragraph").distinct())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in whole_groups(batches, "block"):
@@ -191,21 +274,26 @@ def similar_paragraphs(docs: DataFrame) -> DataFrame:
         .sortWithinPartitions("block").mapInArrow(run, "a long, b long")
 
 
+def _placed(found: Paragraphs) -> dict[str, np.ndarray]:
+    """Each paragraph's number in its text, words, and characters from ``start``."""
+    words = found.words
+    # Characters before a byte: all bytes that don't continue a character.
+    chars = np.concatenate([[0], np.cumsum((words.data & 0xC0) != 0x80)])
+    start = chars[words.starts[found.starts]]
+    length = chars[words.ends[found.ends - 1]] - start
+    first = np.searchsorted(found.row, found.row)
+    return {"number": np.arange(len(first)) - first, "words": found.lengths,
+            "start": start - chars[words.offsets[found.row]], "length": length}
+
+
 def _places(docs: DataFrame) -> DataFrame:
     """Every paragraph of every document: its hash, number, words, and characters from ``start``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
             found = Paragraphs(part.column("text"))
-            words = found.words
-            # Characters before a byte: all bytes that don't continue a character.
-            chars = np.concatenate([[0], np.cumsum((words.data & 0xC0) != 0x80)])
-            start = chars[words.starts[found.starts]]
-            length = chars[words.ends[found.ends - 1]] - start
-            first = np.searchsorted(found.row, found.row)
             columns = {"doc_id": part.column("doc_id").take(pa.array(found.row)), "paragraph": found.ids,
-                       "number": np.arange(len(first)) - first, "words": found.lengths,
-                       "start": start - chars[words.offsets[found.row]], "length": length}
+                       **_placed(found)}
             yield pa.record_batch([pa.array(x) if isinstance(x, np.ndarray) else x for x in columns.values()],
                                   list(columns))
 
@@ -214,6 +302,45 @@ def _places(docs: DataFrame) -> DataFrame:
         run, f"doc_id {kind}, paragraph long, number long, words long, start long, length long")
 
 
+def _near_places(docs: DataFrame, roots: DataFrame) -> DataFrame:
+    """The paragraphs inside lines and windows that have a near copy in another document.
+
+    ``first_doc_id`` is the document with the first copy, ``root`` the group,
+    and ``stretch`` the number of words in the line or window.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(_sieve(roots, "paragraph"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, "text"):
+            found = Stretches(part.column("text"))
+            own, lines = found.paragraphs, found.paragraphs.whole_lines()
+            line = np.flatnonzero(_passes(shared.value, lines.ids))
+            at = np.flatnonzero(found.whole & _passes(shared.value, found.windows))
+            first = np.searchsorted(own.starts, np.concatenate([lines.starts[line], at]))
+            end = np.searchsorted(own.ends, np.concatenate([lines.ends[line], at + WINDOW_WORDS]), "right")
+            ids, sizes = np.concatenate([lines.ids[line], found.windows[at]]), np.maximum(end - first, 0)
+            offsets = np.concatenate([[0], np.cumsum(sizes)])
+            inside = pa.array(np.arange(offsets[-1]) + np.repeat(first - offsets[:-1], sizes))
+            columns = {name: pa.array(x).take(inside) for name, x in _placed(own).items()}
+            row = own.words.row[np.concatenate([lines.starts[line], at])]
+            stretch = np.concatenate([lines.lengths[line], np.full(len(at), WINDOW_WORDS)])
+            yield pa.record_batch(
+                [part.column("doc_id").take(pa.array(row)), pa.array(ids), pa.array(stretch), pa.ListArray.from_arrays(
+                    pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(list(columns.values()), list(columns)))],
+                ["doc_id", "paragraph", "stretch", "inside"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    found = docs.select("doc_id", "text").mapInArrow(
+        run, f"doc_id {kind}, paragraph long, stretch long, "
+             "inside array<struct<number:bigint,words:bigint,start:bigint,length:bigint>>") \
+        .join(roots, "paragraph").checkpoint()
+    groups = found.groupBy("root").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_id")) \
+        .filter("first_doc_id < last_id").drop("last_id")
+    return found.join(groups, "root").groupBy("doc_id", "inside", (F.col("first_doc_id") < F.col("doc_id")).alias("later")) \
+        .agg(F.max("stretch").alias("stretch"), F.min(F.struct("first_doc_id", "root")).alias("group")) \
+        .select("doc_id", F.inline("inside"), "later", "stretch", "group.first_doc_id", F.col("group.root").alias("passage_id"))
+
+
 def _with_run_words(found: DataFrame, name: str, *keys: str) -> DataFrame:
     """Add the number of words in the unbroken run of paragraphs, among those with equal keys, around each."""
     order = Window.partitionBy(*keys).orderBy("number")
@@ -229,7 +356,9 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     characters, ``passage_id`` (equal for copies), ``first_doc_id``, the
     document that has its first copy, and ``removed``, true for later copies in
     a run of as many words: single common words or lines stay everywhere.
-    Near copies have 5-word shingles with a Jaccard similarity of 0.8 or more.
+    Near copies are paragraphs, whole lines or windows of 50 words whose 5-word
+    shingles have a Jaccard similarity of 0.8 or more; every paragraph inside
+    such a line or window is repeated, also one with a changed word.
     The copy that stays is the first by ``doc_id`` and place. Null and blank
     texts have no paragraphs, and texts without a ``doc_id`` are not compared.
     Rows that repeat a ``doc_id`` are taken as the same document, so they keep
@@ -238,7 +367,9 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     edges = connected_components(similar_paragraphs(docs), "a", "b")
     roots = edges.select(F.col("node").alias("paragraph"), "root") \
         .union(edges.select("root", "root").distinct())
-    places = _places(docs.dropna(subset=["doc_id"]))
+    roots = roots.checkpoint()
+    docs = docs.dropna(subset=["doc_id"])
+    places = _places(docs)
     here = F.struct("doc_id", "number")
     repeated = places.groupBy("paragraph").agg(F.min(here).alias("first"), F.max("doc_id").alias("last_id")) \
         .join(roots, "paragraph", "left").filter("first.doc_id < last_id or root is not null") \
@@ -246,11 +377,23 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     firsts = repeated.groupBy("passage_id").agg(F.min("first").alias("first"), F.max("last_id").alias("last_id")) \
         .filter("first.doc_id < last_id").drop("last_id")
     found = places.join(repeated.select("paragraph", "passage_id").join(firsts, "passage_id"), "paragraph")
-    found = found.withColumn("later", ~here.eqNullSafe(F.col("first")))
-    found = _with_run_words(found, "run_words", "doc_id").filter(F.col("run_words") >= least_words)
+    keys = ["doc_id", "number", "words", "start", "length"]
+    columns = [*keys, "later", "stretch", "first_doc_id", "passage_id", "near"]
+    found = found.withColumns({"later": ~here.eqNullSafe(F.col("first")), "stretch": F.lit(0).cast("long"),
+                               "first_doc_id": F.col("first.doc_id"), "near": F.lit(False)})
+    near = _near_places(docs, roots).withColumn("near", F.lit(True))
+    # A later copy in any way is one; of two ways, the paragraph's own copies come first.
+    best = F.min(F.struct((~F.col("later")).alias("stays"), "near", "first_doc_id", "passage_id"))
+    found = found.select(columns).union(near.select(columns)).groupBy(*keys) \
+        .agg(best.alias("best"), F.max("stretch").alias("stretch"),
+             F.max(F.when(F.col("later"), F.col("stretch"))).alias("later_stretch")) \
+        .select("*", "best.*", (~F.col("best.stays")).alias("later"))
+    # The line or window around a paragraph is a run too, though it may cut paragraphs at its ends.
+    found = _with_run_words(found, "run_words", "doc_id") \
+        .filter(F.greatest("run_words", "stretch") >= least_words)
     return _with_run_words(found, "later_words", "doc_id", "later").select(
-        "doc_id", "start", "length", "passage_id", F.col("first.doc_id").alias("first_doc_id"),
-        (F.col("later") & (F.col("later_words") >= least_words)).alias("removed"))
+        "doc_id", "start", "length", "passage_id", "first_doc_id",
+        (F.col("later") & (F.greatest("later_words", "later_stretch") >= least_words)).alias("removed"))
 
 
 def remove_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:

@@ -73,6 +73,35 @@ def test_near_copies_of_a_paragraph_share_a_group(spark):
     assert {r["doc_id"] for r in passages.repeated_passages(docs).collect()} == {0, 1, 2}
 
 
+def test_passages_with_changed_words_are_found(spark):
+    texts, edited = {}, {}
+    for i in range(60):
+        size = 60 if i % 2 else 100
+        words = prose("en", size, 3000 + i).split(" ")
+        changed = list(words)
+        for at in [30] if i % 2 else [30, 70]:
+            changed[at] = "changed"
+        for doc_id, passage in ((i, words), (100 + i, changed)):
+            # Half of them inside a line, the others on a line of their own.
+            gap = " " if i % 4 < 2 else "\n"
+            texts[doc_id] = gap.join([prose("en", 30, 4000 + doc_id), " ".join(passage), prose("en", 30, 5000 + doc_id)])
+        edited[100 + i] = " ".join(changed)
+    # Too short for a window: the last word of a line is another.
+    line = " ".join(f"word{k}" for k in range(30))
+    texts |= {200: f"{prose('en', 30, 1)}\n{line} one", 201: f"{prose('en', 30, 2)}\n{line} two"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = [r for r in passages.repeated_passages(docs).collect() if r["removed"]]
+    assert all(r["first_doc_id"] == r["doc_id"] - (100 if r["doc_id"] < 200 else 1) for r in found)
+    assert 201 in {r["doc_id"] for r in found}
+    changes = {r["doc_id"] for r in found if "changed" in texts[r["doc_id"]][r["start"]:r["start"] + r["length"]]}
+    assert len(changes) >= 0.95 * len(edited)
+    for doc_id, passage in edited.items():
+        removed = [w for r in found if r["doc_id"] == doc_id
+                   for w in texts[doc_id][r["start"]:r["start"] + r["length"]].split()]
+        # A window may reach past the passage as far as it stays a near copy.
+        assert len(removed) <= len(passage.split()) + 10
+
+
 def test_bands_find_similar_pairs_often_enough():
     bands = passages.band_count(0.8, 2, 0.98)
     assert 1 - (1 - 0.8 ** 2) ** bands >= 0.98 > 1 - (1 - 0.8 ** 2) ** (bands - 1)
