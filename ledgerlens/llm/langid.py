@@ -32,6 +32,11 @@ SLOTS_PER_GRAM = 16
 # Distinct n-grams a task holds before it passes its counts on.
 HELD_GRAMS = 1_000_000
 BLANK = 0x20202020
+# A text in a known language scores at least this share of what nearly all labelled texts reach.
+LEAST_OF_USUAL = 0.5
+UNUSUAL = 0.01
+# Fewer characters than this can miss all n-grams of their own language.
+TELLING_CHARS = 10
 
 
 @dataclass(frozen=True)
@@ -202,14 +207,25 @@ def identify_languages(docs: DataFrame) -> DataFrame:
                              F.coalesce(is_held_out(), F.lit(False)).alias("held_out"))
 
 
+def least_known_score(docs: DataFrame, filters: LanguageFilters) -> float:
+    """The score up to which a text is in no learned language, from the labelled documents' scores."""
+    scores = predict_languages(docs.filter("lang is not null"), filters).filter(F.col("lang_pred") != UNKNOWN)
+    usual = scores.agg(F.percentile_approx("score", UNUSUAL, 10_000)).first()[0]
+    return LEAST_OF_USUAL * (usual or 0.0)
+
+
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """The documents whose language is recognized; those predicted ``und`` go.
+    """The documents whose language is recognized.
 
-    The filters are learned from the documents' own ``lang`` column. Without
-    any label no language is known, so nothing can be rejected.
+    Those predicted ``und`` go, and those whose score is far below that of
+    texts in the learned languages, unless a text is too short to tell. The filters are learned from the
+    documents' own ``lang`` column. Without any label no language is known, so
+    nothing can be rejected.
     """
     filters = learn_from_training_part(docs)
     if not filters.languages:
         return docs
+    least = least_known_score(docs, filters)
     predicted = predict_languages(docs, filters, F.struct(*docs.columns).alias("document"))
-    return predicted.filter(F.col("lang_pred") != UNKNOWN).select("document.*")
+    known = (F.col("score") > least) | (F.length("document.text") < TELLING_CHARS)
+    return predicted.filter((F.col("lang_pred") != UNKNOWN) & known).select("document.*")

@@ -26,6 +26,15 @@ def test_only_text_decides(spark):
         ("de", True), ("und", False), ("und", False), ("en", False)]
 
 
+def test_texts_in_unknown_languages_are_dropped(spark):
+    known = [(i, prose("en" if i % 3 else "de", 5 + i % 50, i), "en" if i % 3 else "de") for i in range(400)]
+    known += [(500 + i, prose("de", 30, 900 + i), None) for i in range(5)]
+    unknown = [(600, "Кошка спит на крыше дома", None), (601, "Kissa nukkuu talon katolla ja koira juoksee", None),
+               (602, "?! 12", None), (603, None, None)]
+    docs = spark.createDataFrame(known + unknown, "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in langid.keep_identified(docs).collect()} == {r[0] for r in known}
+
+
 def test_more_languages_than_bits_in_a_word(spark):
     letters = "abcdefghijklmnopqrstuvwxyz"
     words = {f"l{i}": (letters[i % 26] + letters[i // 26] + letters[(7 * i) % 26] + letters[(i + 3) % 26]) * 3
