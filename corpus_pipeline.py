@@ -1,7 +1,8 @@
 """Prepare a text corpus for language-model training, one Spark stage after the other.
 
 Each stage takes the documents its predecessor kept and returns documents
-with the same columns; the last one returns their token ids.
+with the same columns; the last one returns their token ids, and a digest
+of the text that these decode to.
 """
 
 from __future__ import annotations
@@ -35,8 +36,8 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the documents that are left."""
-    return bpe.encode_texts(docs, tokenizer_path(BYTE_BPE_FILE))
+    """Encode the documents that are left, and decode them again to show that nothing is lost."""
+    return bpe.encode_and_decode(docs, tokenizer_path(BYTE_BPE_FILE))
 
 
 STAGES = [

@@ -287,6 +287,25 @@ def decode_texts(encoded: DataFrame, vocabulary: str) -> DataFrame:
     return encoded.select("doc_id", "token_ids").mapInArrow(run, f"doc_id {kind}, text string")
 
 
+def encode_and_decode(docs: DataFrame, vocabulary: str) -> DataFrame:
+    """Columns ``doc_id``, ``token_ids`` and ``decoded_sha256``, the digest of the text decoded from the ids.
+
+    A null text has no tokens and decodes to an empty one.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, "text", BPE_SLICE_BYTES):
+            ids, offsets = codec(vocabulary).encode(part.column("text"))
+            lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids))
+            digests = [hashlib.sha256(codec(vocabulary).decode(ids[a:b])).hexdigest() for a, b in zip(offsets, offsets[1:])]
+            yield pa.record_batch([part.column("doc_id"), lists, pa.array(digests, pa.string())],
+                                  ["doc_id", "token_ids", "decoded_sha256"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(
+        run, f"doc_id {kind}, token_ids array<int>, decoded_sha256 string")
+
+
 def round_trip(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Encode and decode every text, and keep digests of both steps instead of their output.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections import Counter
 
@@ -65,3 +66,9 @@ def test_pipeline_stages(spark, docs, tmp_path):
     # Without language: 100 to 103; copies: 108; from the benchmark: 5.
     assert not ids.keys() & {5, 100, 101, 102, 103, 108}
     assert ids.keys() >= set(range(40)) - {5} | {104, 105, 106, 107, 109, None}
+
+
+def test_last_stage_decodes_what_it_encoded(spark, docs, tmp_path):
+    found = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).collect()
+    expected = Counter((r["doc_id"], hashlib.sha256((r["text"] or "").encode()).hexdigest()) for r in docs.collect())
+    assert Counter((r["doc_id"], r["decoded_sha256"]) for r in found) == expected
