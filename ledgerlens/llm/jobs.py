@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerlens.llm import bpe, decontaminate, html, langid, passages, perplexity, simhash, tokencount, versions
+from ledgerlens.llm import (bpe, decontaminate, html, langid, passages, perplexity, search, simhash, tokencount,
+                            toxicity, versions)
 
 BYTE_BPE_FILE = "byte_bpe_50k.json"
 PIECE_BPE_FILE = "piece_bpe_32k.model"
@@ -65,3 +67,21 @@ def document_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     return html.extract_main_text(_table(spark, data_dir, "pages"))
+
+
+def _held_out() -> Column:
+    """A fifth of the documents, by their id, from which no toxicity label is learned."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, with the ones held out from training marked."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, data_dir, "labels").filter(~_held_out()).select("doc_id", F.col("toxic").alias("label"))
+    return toxicity.score_texts(docs, toxicity.train(docs, labels)).select(
+        "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def best_documents_of_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.best_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), keep=10)

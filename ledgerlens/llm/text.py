@@ -96,12 +96,8 @@ class Words:
         return span_hashes(self.data, self.starts, self.ends)
 
 
-def words_of(column: pa.Array) -> Words:
-    """Split texts at ASCII white space, with A-Z in lower case."""
-    data, offsets = flat_text(column)
-    capital = (data >= 65) & (data <= 90)
-    data = data + (capital.view(np.uint8) << 5)
-    solid = (data != 32) & ((data < 9) | (data > 13))
+def _spans(data: np.ndarray, offsets: np.ndarray, solid: np.ndarray) -> Words:
+    """The longest runs of ``solid`` bytes that lie in one row."""
     breaks = np.zeros(len(data) + 1, bool)
     breaks[offsets] = True
     starts = solid.copy()
@@ -112,6 +108,26 @@ def words_of(column: pa.Array) -> Words:
     return Words(data, offsets, starts, ends, np.searchsorted(offsets, starts, "right") - 1)
 
 
+def _lower_case(data: np.ndarray) -> np.ndarray:
+    """A-Z in lower case; other letters stay."""
+    return data + (((data >= 65) & (data <= 90)).view(np.uint8) << 5)
+
+
+def words_of(column: pa.Array, lower_case: bool = True) -> Words:
+    """Split texts at ASCII white space, with A-Z in lower case unless the words must stay as they are."""
+    data, offsets = flat_text(column)
+    if lower_case:
+        data = _lower_case(data)
+    return _spans(data, offsets, (data != 32) & ((data < 9) | (data > 13)))
+
+
+def terms_of(column: pa.Array) -> Words:
+    """Runs of ASCII letters and digits and of all other characters beyond ASCII, with A-Z in lower case."""
+    data, offsets = flat_text(column)
+    data = _lower_case(data)
+    return _spans(data, offsets, (data >= 128) | (data >= 97) & (data <= 122) | (data >= 48) & (data <= 57))
+
+
 def shingle_hashes(words: Words, size: int, word_hashes: np.ndarray | None = None
                    ) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every run of ``size`` words inside a row, and the index of its first word.
