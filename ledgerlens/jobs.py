@@ -376,16 +376,13 @@ def warehouse_db_load(spark, data_dir, url: str, batch_size: int = 500, properti
 
 def _stream_to_end(spark, data_dir) -> str:
     source = table_path(data_dir, "order_export")
-    state = ingest.state_folder(
-        spark, output_dir(spark, f"stream_export_ingest/layout{ingest.LAYOUT_VERSION}", data_dir), source)
+    state = ingest.state_folder(spark, output_dir(spark, "export_stream", data_dir), source)
     ingest.run_to_end(spark, source, f"{state}/table", f"{state}/checkpoint")
     return f"{state}/table"
 
 
 def stream_export_ingest(spark, data_dir):
-    return ingest.read_line_table(spark, _stream_to_end(spark, data_dir)) \
-        .selectExpr(*[f"CAST({c.split()[0]} AS {c.split()[1]}) AS {c.split()[0]}"
-                      for c in ingest.LINE_COLUMNS.split(", ")])
+    return ingest.read_line_table(spark, _stream_to_end(spark, data_dir))
 
 
 def stream_kpi_summary(spark, data_dir):

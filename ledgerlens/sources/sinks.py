@@ -63,59 +63,9 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def committed_folders(spark: SparkSession, base: str, prefix: str) -> list[str]:
-    """Subfolders ``<prefix>=...`` of ``base`` whose write finished, in name order."""
-    fs, root = _fs(spark, base)
-    if not fs.exists(root):
-        return []
-    path_cls = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    done = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith(prefix + "=") and fs.exists(path_cls(status.getPath(), "_SUCCESS")):
-            done.append(f"{base.rstrip('/')}/{name}")
-    return sorted(done)
-
-
-def committed_versions(spark: SparkSession, base: str) -> list[int]:
-    """Version numbers under ``base`` whose write finished (they hold ``_SUCCESS``)."""
-    fs, root = _fs(spark, base)
-    if not fs.exists(root):
-        return []
-    found = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("version=") and name[8:].isdigit():
-            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
-                    status.getPath(), "_SUCCESS")):
-                found.append(int(name[8:]))
-    return sorted(found)
-
-
-def write_new_version(df: DataFrame, base: str) -> str:
-    """Write ``df`` as the next version of the dataset at ``base``.
-
-    Readers take the newest version holding ``_SUCCESS``, so a version
-    appears whole or not at all, and a stopped write leaves the previous
-    version current. A rerun writes a fresh version.
-    """
-    spark = df.sparkSession
-    fs, root = _fs(spark, base)
-    used = []
-    if fs.exists(root):
-        used = [int(s.getPath().getName()[8:]) for s in fs.listStatus(root)
-                if s.getPath().getName().startswith("version=")
-                and s.getPath().getName()[8:].isdigit()]
-    path = f"{base.rstrip('/')}/version={max(used, default=0) + 1}"
-    df.write.mode("errorifexists").parquet(path)
-    return path
-
-
-def read_current_version(spark: SparkSession, base: str) -> DataFrame | None:
-    versions = committed_versions(spark, base)
-    if not versions:
-        return None
-    return spark.read.parquet(f"{base.rstrip('/')}/version={versions[-1]}")
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, root = _fs(spark, path)
+    return fs.exists(root)
 
 
 COMPLETE = "_COMPLETE"
@@ -137,17 +87,6 @@ def current_run(spark: SparkSession, base: str) -> str | None:
     return f"{base.rstrip('/')}/{max(names)}" if names else None
 
 
-def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
-    """(path, bytes, time of change) of a file, or of all data files in a folder."""
-    fs, root = _fs(spark, path)
-    found, files = [], fs.listFiles(root, True)
-    while files.hasNext():
-        file = files.next()
-        if not file.getPath().getName().startswith(("_", ".")):
-            found.append((str(file.getPath()), file.getLen(), file.getModificationTime()))
-    return sorted(found)
-
-
 # --------------------------------------------------------------- SQL scripts
 
 def sql_literal(column: str, kind: str):

@@ -1,286 +1,175 @@
-"""Ingest export files as a stream into a restart-safe line table.
-
-The stream reads new export files, and each micro-batch is written by
-``foreachBatch`` into a new attempt folder under its ``batch_id``. Readers
-take one committed attempt (holding ``_SUCCESS``) per batch, a replayed
-batch that already committed is not written again, and the checkpoint
-records which files were read, so a restart neither loses nor double counts
-a line, and nothing is ever deleted. The line
-table is the latest copy of each ``row_id`` over all batch folders (latest
-``extracted_at``, then greatest ``source_file``): re-sent and late lines
-replace earlier copies whatever order the files arrive in.
-
-Every few batches the latest copy of each line is written as a snapshot,
-and readers take the newest snapshot plus the batches after it, so reads
-do not grow with the number of batches. Landed lines are partitioned by
-order month. After each batch the monthly
-table is recomputed only for the months the batch touches (the months of
-its lines and of earlier copies of the same line ids) and published as a
-new version. Finding earlier copies reads the line ids of the whole history,
-and the headline totals need distinct counts over every line, so both are
-recomputed from the deduplicated table; distinct counts are never added up
-per batch.
+"""Keep a line table and its monthly figures current while export files arrive.
+
+Spark keeps the state. A streaming aggregation holds the latest copy of every
+line id, whatever order the files come in, together with the months in which
+any copy of the line ever stood; the checkpoint records which files were read. Every
+micro-batch yields the lines that changed, and these are appended to plain
+Parquet files under each of their months. So a month's folder always has the
+latest copy of all lines that are or were in it, and one month can be
+recomputed from its own folder alone, also when a correction has moved a line away.
+
+Appending the same lines again changes nothing, because readers take the latest
+copy. A batch that is repeated after a restart is therefore harmless.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens import schema
 from ledgerlens.functions.parsing import parse_dayfirst_date, parse_sales
-from ledgerlens.sources.sinks import (committed_folders, fresh_folder, list_files,
-                                     read_current_version, run_stamp, write_new_version)
+from ledgerlens.sources.sinks import path_exists, run_stamp
 
-# Folder layout of the landed batches. A new layout starts a new state
-# folder, so a restart never resumes from state written in an older layout.
-LAYOUT_VERSION = 2
+LINE_COLUMNS = ("order_item_id bigint, order_id string, customer_id string, product_id string, "
+                "order_date date, sales decimal(12,4), extracted_at timestamp")
+STORED_COLUMNS = f"{LINE_COLUMNS}, source_file string, order_month int"
+MONTH_COLUMNS = ("order_year int, order_month int, monthly_revenue decimal(22,4), line_items bigint, "
+                 "order_count bigint, active_customers bigint")
+# State per line outgrows the memory of the executors, so it is kept on their disks.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-LINE_COLUMNS = "order_item_id bigint, order_id string, customer_id string, product_id string, " \
-               "order_date date, sales decimal(12,4), extracted_at timestamp"
 
+def _names(columns: str) -> list[str]:
+    return [c.split()[0] for c in columns.split(", ")]
 
-def _line_rows(export: DataFrame) -> DataFrame:
-    """Export rows in the line table's shape, keeping the file name for tie-breaks."""
-    return export.select(
-        F.col("row_id").cast("bigint").alias("order_item_id"), "order_id", "customer_id",
-        "product_id", parse_dayfirst_date(F.col("order_date")).alias("order_date"),
-        parse_sales(F.col("sales")).alias("sales"), "extracted_at", "source_file")
-
-
-def latest_lines(batches: DataFrame) -> DataFrame:
-    """One row per line id: the copy exported last, then from the greatest file name."""
-    cols = ["order_id", "customer_id", "product_id", "order_date", "sales", "extracted_at"]
-    latest = batches.groupBy("order_item_id").agg(
-        F.max_by(F.struct(*cols), F.struct("extracted_at", "source_file")).alias("_row"))
-    return latest.select("order_item_id", *[F.col(f"_row.{c}").alias(c) for c in cols])
-
-
-def _month_key(date_col) -> "F.Column":
-    return (F.year(date_col) * 100 + F.month(date_col)).cast("int")
-
-
-def _batch_dirs(spark: SparkSession, table_dir: str, after: int = -1) -> list[str]:
-    """One committed attempt folder per landed batch with an id above ``after``."""
-    found = []
-    for batch in _batch_folders(spark, table_dir):
-        if int(batch.rsplit("=", 1)[1]) <= after:
-            continue
-        attempts = committed_folders(spark, batch, "attempt")
-        if attempts:
-            found.append(attempts[0])
-    return found
 
+def _month_of(order_date: Column) -> Column:
+    """The month as a number such as 201907; 0 without a valid date."""
+    return F.coalesce(F.year(order_date) * 100 + F.month(order_date), F.lit(0))
 
-def _latest_snapshot(spark: SparkSession, table_dir: str) -> tuple[str | None, int]:
-    """The newest committed compacted snapshot and the last batch id it covers."""
-    done = committed_folders(spark, f"{table_dir}/compacted", "snapshot")
-    if not done:
-        return None, -1
 
-    def covered(path: str) -> int:
-        return int(path.rsplit("/", 1)[1].split("=", 1)[1].split("_", 1)[0])
+def line_rows(export: DataFrame) -> DataFrame:
+    """Export rows in the line table's shape, with the file name that decides between copies."""
+    return export.select(
+        F.col("row_id").cast("bigint").alias("order_item_id"), "order_id", "customer_id", "product_id",
+        parse_dayfirst_date(F.col("order_date")).alias("order_date"),
+        parse_sales(F.col("sales")).alias("sales"), "extracted_at", "source_file")
 
-    newest = max(done, key=covered)
-    return newest, covered(newest)
 
+def latest_lines(copies: DataFrame, *also_by: str) -> DataFrame:
+    """One row per line id (and ``also_by``): the copy exported last, then from the greatest file name."""
+    columns = [c for c in _names(STORED_COLUMNS)[1:-1]]
+    latest = copies.groupBy(*also_by, "order_item_id").agg(
+        F.max_by(F.struct(*columns), F.struct("extracted_at", "source_file", *columns)).alias("line"))
+    return latest.select(*also_by, "order_item_id", "line.*")
 
-def _latest_copies(copies: DataFrame) -> DataFrame:
-    """Latest copy per line id, keeping every landed column."""
-    cols = [c for c in copies.columns if c != "order_item_id"]
-    latest = copies.groupBy("order_item_id").agg(
-        F.max_by(F.struct(*cols), F.struct("extracted_at", "source_file")).alias("_row"))
-    return latest.select("order_item_id", *[F.col(f"_row.{c}").alias(c) for c in cols])
 
+def _changed_lines(export: DataFrame) -> DataFrame:
+    """For each line id that a batch touches, its latest copy in every month it was ever in."""
+    columns = [c for c in _names(STORED_COLUMNS)[1:-1]]
+    state = line_rows(export).groupBy("order_item_id").agg(
+        F.max_by(F.struct(*columns), F.struct("extracted_at", "source_file", *columns)).alias("line"),
+        F.collect_set(_month_of(F.col("order_date"))).alias("months"))
+    return state.select("order_item_id", "line.*", F.explode("months").alias("order_month"))
 
-LANDED_COLUMNS = ["order_item_id", "order_id", "customer_id", "product_id", "order_date", "sales",
-                  "extracted_at", "source_file", "order_ym"]
 
+def _stored(spark: SparkSession, path: str, columns: str) -> DataFrame:
+    """The Parquet files at ``path``; no rows before the first batch."""
+    return spark.read.schema(columns).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], columns)
 
-def compact(spark: SparkSession, table_dir: str, upto: int) -> None:
-    """Write the latest copy of every line landed up to batch ``upto`` as a snapshot.
 
-    The snapshot is a new folder, complete once it holds ``_SUCCESS``;
-    readers then skip the batches it covers. Nothing is deleted.
-    """
-    if _latest_snapshot(spark, table_dir)[1] >= upto:
-        return
-    lines = _latest_copies(landed_lines(spark, table_dir, upto=upto).select(*LANDED_COLUMNS))
-    lines.write.mode("errorifexists").parquet(
-        f"{table_dir}/compacted/snapshot={upto}_{run_stamp()}")
+def read_line_table(spark: SparkSession, table_dir: str, months: list[int] | None = None) -> DataFrame:
+    """The current lines; with ``months``, such as 201907, only those, read from their own folders."""
+    stored = _stored(spark, f"{table_dir}/lines", STORED_COLUMNS)
+    if months is not None:
+        stored = stored.where(F.col("order_month").isin(months))
+    return latest_lines(stored, "order_month").where(F.col("order_month") == _month_of(F.col("order_date"))) \
+        .select(*_names(LINE_COLUMNS))
 
 
-def _folders(spark: SparkSession, base: str, prefix: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(base)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    return sorted(f"{base}/{s.getPath().getName()}" for s in fs.listStatus(root)
-                  if s.getPath().getName().startswith(prefix))
+def monthly_totals(lines: DataFrame) -> DataFrame:
+    """Revenue, lines, orders and customers per month of lines that have a valid date."""
+    return lines.where(F.col("order_date").isNotNull()) \
+        .groupBy(F.year("order_date").alias("order_year"), F.month("order_date").alias("order_month")).agg(
+            F.sum("sales").cast("decimal(22,4)").alias("monthly_revenue"), F.count(F.lit(1)).alias("line_items"),
+            F.count_distinct("order_id").alias("order_count"),
+            F.count_distinct("customer_id").alias("active_customers"))
 
 
-def _batch_folders(spark: SparkSession, table_dir: str) -> list[str]:
-    return _folders(spark, f"{table_dir}/batches", "batch_id=")
+def kpi_totals(lines: DataFrame) -> DataFrame:
+    """One row of exact totals over the line table."""
+    return lines.agg(
+        F.sum("sales").cast("decimal(22,4)").alias("total_revenue"), F.count(F.lit(1)).alias("total_lines"),
+        F.count_distinct("order_id").alias("total_orders"), F.count_distinct("customer_id").alias("total_customers"),
+        F.count_distinct("product_id").alias("total_products"),
+        F.min("order_date").alias("first_order_date"), F.max("order_date").alias("last_order_date"))
 
 
-def landed_lines(spark: SparkSession, table_dir: str, upto: int | None = None) -> DataFrame:
-    """Every line copy that still counts: the newest snapshot plus later batches.
-
-    With ``upto``, only batches up to that id are read (used to build a
-    snapshot).
-    """
-    snapshot, covered = _latest_snapshot(spark, table_dir)
-    if upto is not None and covered > upto:
-        snapshot, covered = None, -1
-    paths = [p for p in _batch_dirs(spark, table_dir, after=covered)
-             if upto is None or int(p.rsplit("/", 2)[-2].split("=")[1]) <= upto]
-    frames = []
-    if snapshot is not None:
-        frames.append(spark.read.parquet(snapshot).select(*LANDED_COLUMNS))
-    if paths:
-        frames.append(spark.read.option("basePath", f"{table_dir}/batches").parquet(*paths)
-                      .select(*LANDED_COLUMNS))
-    if not frames:
-        return spark.createDataFrame([], LINE_COLUMNS + ", source_file string, order_ym int")
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
-
-
-def refresh_months(spark: SparkSession, table_dir: str, batch: DataFrame) -> None:
-    """Publish a new monthly table with the months touched by ``batch`` recomputed."""
-    landed = landed_lines(spark, table_dir)
-    batch_ids = batch.select("order_item_id").distinct()
-    touched = (batch.select("order_ym")
-               .union(landed.join(batch_ids, "order_item_id", "left_semi").select("order_ym"))
-               .where(F.col("order_ym").isNotNull()).distinct())
-    # Calendar months: a bounded list, used as a partition filter.
-    months = [r[0] for r in touched.collect()]
-    if not months:
-        return
-    in_months = landed.where(F.col("order_ym").isin(months))
-    ids = in_months.select("order_item_id").distinct()
-    latest = latest_lines(landed.join(ids, "order_item_id", "left_semi"))
-    fresh = monthly_totals(latest.where(_month_key(F.col("order_date")).isin(months)))
-    previous = read_current_version(spark, f"{table_dir}/monthly_revenue")
-    if previous is not None:
-        kept = previous.where(~(F.col("order_year") * 100 + F.col("order_month")).isin(months))
-        fresh = kept.unionByName(fresh)
-    write_new_version(fresh, f"{table_dir}/monthly_revenue")
+def refresh_months(spark: SparkSession, table_dir: str, months: list[int], batch_id: int) -> None:
+    """Append the new figures of ``months``; a month without lines left gets a row without figures."""
+    touched = spark.createDataFrame([(m // 100, m % 100) for m in months], "order_year int, order_month int")
+    totals = monthly_totals(read_line_table(spark, table_dir, months))
+    touched.join(totals, ["order_year", "order_month"], "left").withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
+        .coalesce(1).write.mode("append").parquet(f"{table_dir}/months")
 
 
 def read_monthly_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The monthly table; empty until a line with a valid date has landed."""
-    stored = read_current_version(spark, f"{table_dir}/monthly_revenue")
-    return monthly_totals(read_line_table(spark, table_dir)) if stored is None else stored
-
-
-def read_line_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current line table: latest copy per line id over every landed batch."""
-    return latest_lines(landed_lines(spark, table_dir))
+    """The latest figures of each month that has lines."""
+    names = _names(MONTH_COLUMNS)
+    stored = _stored(spark, f"{table_dir}/months", f"{MONTH_COLUMNS}, batch_id bigint")
+    return stored.groupBy(*names[:2]).agg(F.max_by(F.struct(*names[2:]), "batch_id").alias("month")) \
+        .select(*names[:2], "month.*").where("line_items > 0")
 
 
 def read_kpi_summary(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The headline totals; over no lines until a batch has landed."""
-    stored = read_current_version(spark, f"{table_dir}/kpi_summary")
-    return kpi_totals(read_line_table(spark, table_dir)) if stored is None else stored
-
+    """Headline totals of the current lines. Distinct counts are never added up from batches."""
+    return kpi_totals(read_line_table(spark, table_dir))
 
-def kpi_totals(lines: DataFrame) -> DataFrame:
-    """One row of exact totals over the deduplicated line table."""
-    return lines.agg(
-        F.coalesce(F.sum("sales"), F.lit(None)).cast("decimal(22,4)").alias("total_revenue"),
-        F.count(F.lit(1)).alias("total_lines"),
-        F.count_distinct("order_id").alias("total_orders"),
-        F.count_distinct("customer_id").alias("total_customers"),
-        F.count_distinct("product_id").alias("total_products"),
-        F.min("order_date").alias("first_order_date"),
-        F.max("order_date").alias("last_order_date"))
 
-
-def monthly_totals(lines: DataFrame) -> DataFrame:
-    """Revenue, lines, orders and customers per month of the deduplicated lines."""
-    dated = lines.where(F.col("order_date").isNotNull())
-    return dated.groupBy(F.year("order_date").alias("order_year"),
-                         F.month("order_date").alias("order_month")).agg(
-        F.sum("sales").cast("decimal(22,4)").alias("monthly_revenue"),
-        F.count(F.lit(1)).alias("line_items"),
-        F.count_distinct("order_id").alias("order_count"),
-        F.count_distinct("customer_id").alias("active_customers"))
+def _any_of(source: str) -> str:
+    """A pattern that matches ``source`` only: the file source takes a single file by pattern, not by name."""
+    source = source.rstrip("/")
+    return f"{source[:-1]}[{source[-1]}]"
 
 
 def state_folder(spark: SparkSession, base: str, source: str) -> str:
-    """The folder with the stream's state for the files now at ``source``.
+    """The folder for the stream over the files now at ``source``: table, checkpoint and all.
 
     A stream reads each file name once, so it would never notice that a file
-    was replaced. The files known to a state are noted in it; when one of them has
-    changed or is gone, the stream starts over in a new folder.
+    was replaced. The files are noted under ``base``, and when one that was
+    read has changed or is gone, the stream starts over in a new folder.
     """
-    files = list_files(spark, source)
-    states = _folders(spark, base, "state=")
-    if states:
-        known = read_current_version(spark, f"{states[-1]}/sources")
-        noted = set() if known is None else {tuple(r) for r in known.collect()}
-        if noted == set(files):
-            return states[-1]
-        if noted and noted < set(files):
-            _note_files(spark, states[-1], files)
-            return states[-1]
-    state = fresh_folder(base, "state")
-    _note_files(spark, state, files)
-    return state
-
-
-def _note_files(spark: SparkSession, state: str, files: list[tuple[str, int, int]]) -> None:
-    write_new_version(spark.createDataFrame(files, "path string, bytes bigint, changed bigint"), f"{state}/sources")
+    file = ["path", "modificationTime", "length"]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(_any_of(source)).select(*file)
+    noted = _stored(spark, f"{base}/sources", "state string, path string, modificationTime timestamp, length bigint")
+    state = noted.agg(F.max("state")).first()[0]
+    known = noted.where(F.col("state") == state).select(*file) if state else noted.select(*file)
+    if not state or not known.join(files, file, "left_anti").isEmpty():
+        state, known = f"state={run_stamp()}", known.limit(0)
+    new = files.join(known, file, "left_anti")
+    if not new.isEmpty():
+        new.select(F.lit(state).alias("state"), *file).write.mode("append").parquet(f"{base}/sources")
+    return f"{base}/{state}"
 
 
 def start_export_stream(spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str,
-                        max_files_per_trigger: int | None = None, available_now: bool = True,
-                        refresh_kpis: bool = True, file_pattern: str | None = None,
-                        compact_every: int = 20):
-    """Start the ingest stream over the landing folder ``source``; returns the ``StreamingQuery``.
-
-    ``file_pattern`` restricts the stream to matching file names. With
-    ``available_now`` the stream processes every file present and stops;
-    otherwise it keeps polling for new files.
+                        max_files_per_trigger: int | None = None, available_now: bool = True):
+    """Start the ingest of the file or landing folder ``source``; returns the ``StreamingQuery``.
+
+    With ``available_now`` the stream takes every file present and stops;
+    otherwise it waits for new ones.
     """
-    reader = spark.readStream.schema(schema.EXPORT)
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", "UTC")
+    session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    reader = session.readStream.schema(schema.EXPORT)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
-    stream = _line_rows(reader.parquet(source))
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        folder = f"{table_dir}/batches/batch_id={batch_id}"
-        done = committed_folders(session, folder, "attempt")
-        if done:
-            # A replay of a batch that already landed: its lines are there.
-            attempt = done[0]
-        else:
-            attempt = fresh_folder(folder, "attempt")
-            batch.withColumn("order_ym", _month_key(F.col("order_date"))) \
-                .write.mode("errorifexists").partitionBy("order_ym").parquet(attempt)
-        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
-            compact(session, table_dir, batch_id - 1)
-        if refresh_kpis:
-            stored = session.read.option("basePath", f"{table_dir}/batches").parquet(attempt)
-            refresh_months(session, table_dir, stored)
-            write_new_version(kpi_totals(read_line_table(session, table_dir)),
-                              f"{table_dir}/kpi_summary")
-
-    writer = stream.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
-
-
-def run_to_end(spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str,
-               **options) -> None:
-    """Process every export file present now, then stop."""
-    query = start_export_stream(spark, source, table_dir, checkpoint_dir, available_now=True,
-                                **options)
-    query.awaitTermination()
+        batch = batch.persist()
+        batch.write.mode("append").partitionBy("order_month").parquet(f"{table_dir}/lines")
+        # Calendar months, so a short list.
+        months = [r[0] for r in batch.select("order_month").where("order_month > 0").distinct().collect()]
+        refresh_months(batch.sparkSession, table_dir, months, batch_id)
+        batch.unpersist()
+
+    writer = _changed_lines(reader.parquet(_any_of(source))).writeStream.outputMode("update") \
+        .foreachBatch(land).option("checkpointLocation", checkpoint_dir)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def run_to_end(spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str, **options) -> None:
+    """Take every export file present now, then stop."""
+    start_export_stream(spark, source, table_dir, checkpoint_dir, **options).awaitTermination()

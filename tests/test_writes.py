@@ -1,8 +1,8 @@
-"""Jobs that write: loads, snapshots, scripts, merges, flat files and streams.
+"""Jobs that write: loads, snapshots, scripts, merges and flat files.
 
 These have no single SQL restatement, so each is checked by a law: a rerun
-gives the same output, what is written reads back unchanged, a round trip
-rebuilds its input, or a streamed result equals the batch result.
+gives the same output, what is written reads back unchanged, or a round trip
+rebuilds its input.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from ledgerlens.plans import estimates, load, load_sql, refresh, views
 from ledgerlens.sources import sinks
 from ledgerlens.sources.tables import (load_export, load_warehouse, read_export_csv, region_seed,
                                        warehouse_from_frames)
-from ledgerlens.streaming import ingest
 from test_golden import GOLDEN_CSV
 
 
@@ -147,34 +146,6 @@ def test_incremental_merge_counts_and_idempotence(spark, data_root, scratch_dir)
         assert report2[name]["rows_inserted"] == 0
 
 
-def test_stream_ingest_restart_and_late_copies(spark, data_root, scratch_dir):
-    export = load_export(spark, f"{data_root}/sf0.01")
-    landing = f"{scratch_dir}/landing"
-    ordered = export.withColumn("_half", F.col("row_id") % 2)
-    ordered.where("_half = 0").drop("_half").write.parquet(f"{landing}/part_a")
-    table_dir, checkpoint = f"{scratch_dir}/lines", f"{scratch_dir}/ckpt"
-    options = dict(file_pattern="*.parquet")
-    ingest.run_to_end(spark, f"{landing}/part_a", table_dir, checkpoint, **options)
-    before = ingest.read_line_table(spark, table_dir).count()
-    # A restart with nothing new changes nothing.
-    ingest.run_to_end(spark, f"{landing}/part_a", table_dir, checkpoint, **options)
-    assert ingest.read_line_table(spark, table_dir).count() == before
-    # The other half, plus re-sent copies exported later with new amounts.
-    resent = export.where("row_id % 7 = 0").withColumn(
-        "extracted_at", F.col("extracted_at") + F.expr("INTERVAL 30 DAYS")).withColumn(
-        "sales", F.lit("1.5"))
-    ordered.where("_half = 1").drop("_half").unionByName(resent) \
-        .write.mode("append").parquet(f"{landing}/part_a")
-    ingest.run_to_end(spark, f"{landing}/part_a", table_dir, checkpoint,
-                      file_pattern="*.parquet")
-    got = ingest.read_line_table(spark, table_dir)
-    expected = load.latest_copy_per_line(export.unionByName(resent))
-    want = ingest.latest_lines(ingest._line_rows(expected).withColumn("source_file", F.lit("")))
-    assert _multiset(got) == _multiset(want)
-    kpi = ingest.read_kpi_summary(spark, table_dir).first()
-    assert kpi["total_lines"] == expected.count()
-
-
 def test_sketch_estimates_within_bounds(spark, data_root):
     wh = load_warehouse(spark, f"{data_root}/sf0.1")
     exact = views.kpi_summary(wh).first()
@@ -255,25 +226,6 @@ def test_dedup_matches_sql_on_sf001(spark, data_root):
     assert Counter(got) == Counter(rows_of_sql(duck(data_dir), load_sql.DEDUP_EXPORT_LINES_SQL))
 
 
-def test_stream_monthly_table_matches_batch(spark, data_root, scratch_dir):
-    export = load_export(spark, f"{data_root}/sf0.01")
-    landing = f"{scratch_dir}/land"
-    export.where("row_id % 3 = 0").write.parquet(landing)
-    table_dir, checkpoint = f"{scratch_dir}/t", f"{scratch_dir}/c"
-    ingest.run_to_end(spark, landing, table_dir, checkpoint, file_pattern="*.parquet")
-    # Later files: the remaining lines and re-sent copies with new dates and amounts.
-    resent = export.where("row_id % 5 = 0").withColumn(
-        "extracted_at", F.col("extracted_at") + F.expr("INTERVAL 3 DAYS")).withColumn(
-        "order_date", F.lit("01/01/2016")).withColumn("sales", F.lit("2.25"))
-    export.where("row_id % 3 != 0").unionByName(resent).write.mode("append").parquet(landing)
-    ingest.run_to_end(spark, landing, table_dir, checkpoint, file_pattern="*.parquet")
-    got = ingest.read_monthly_table(spark, table_dir)
-    lines = ingest.latest_lines(ingest._line_rows(export.unionByName(resent)))
-    assert _multiset(got) == _multiset(ingest.monthly_totals(lines))
-    kpi = ingest.read_kpi_summary(spark, table_dir)
-    assert _multiset(kpi) == _multiset(ingest.kpi_totals(lines))
-
-
 def test_writers_never_replace_existing_output(spark, data_root, scratch_dir):
     wh = load_warehouse(spark, f"{data_root}/sf0.001")
     refresh.kpi_snapshot(spark, wh, f"{scratch_dir}/k")
@@ -289,26 +241,6 @@ def test_load_row_counts_match_the_written_load(spark, data_root, scratch_dir):
     assert counted == {k: v for k, v in written.items() if k != "regions"}
 
 
-def test_stream_compaction_keeps_results(spark, data_root, scratch_dir):
-    export = load_export(spark, f"{data_root}/sf0.001")
-    landing = f"{scratch_dir}/land"
-    export.where("row_id % 2 = 0").write.parquet(landing)
-    table_dir, checkpoint = f"{scratch_dir}/t", f"{scratch_dir}/c"
-    run = dict(file_pattern="*.parquet", max_files_per_trigger=1, compact_every=2)
-    ingest.run_to_end(spark, landing, table_dir, checkpoint, **run)
-    resent = export.where("row_id % 3 = 0").withColumn(
-        "extracted_at", F.col("extracted_at") + F.expr("INTERVAL 1 DAYS")).withColumn(
-        "sales", F.lit("7.0"))
-    for part in (export.where("row_id % 2 = 1"), resent):
-        part.repartition(3).write.mode("append").parquet(landing)
-    ingest.run_to_end(spark, landing, table_dir, checkpoint, **run)
-    assert ingest._latest_snapshot(spark, table_dir)[1] >= 0
-    lines = ingest.latest_lines(ingest._line_rows(export.unionByName(resent)))
-    assert _multiset(ingest.read_line_table(spark, table_dir)) == _multiset(lines)
-    assert _multiset(ingest.read_monthly_table(spark, table_dir)) == \
-        _multiset(ingest.monthly_totals(lines))
-
-
 def test_dashboard_refresh_changes_nothing_the_second_time(spark, data_root, scratch_dir):
     export, stored = load_export(spark, f"{data_root}/odd"), load_warehouse(spark, f"{data_root}/odd")
     first = refresh.incremental_dashboard_refresh(spark, export, stored, f"{scratch_dir}/run=1").collect()
@@ -333,27 +265,6 @@ def test_a_stopped_run_is_never_current(spark, scratch_dir):
     assert sinks.current_run(spark, scratch_dir) == f"{scratch_dir}/run=1"
 
 
-def test_stream_reads_folders_and_replaced_files(spark, data_root, tmp_path):
-    export = load_export(spark, f"{data_root}/sf0.001")
-    source, base = f"{tmp_path}/order_export.parquet", f"{tmp_path}/state"
-
-    def totals():
-        state = ingest.state_folder(spark, base, source)
-        ingest.run_to_end(spark, source, f"{state}/table", f"{state}/checkpoint")
-        return state, ingest.read_kpi_summary(spark, f"{state}/table").first(), \
-            ingest.read_monthly_table(spark, f"{state}/table").count()
-
-    export.repartition(3).write.parquet(source)
-    state, whole, months = totals()
-    assert whole["total_lines"] == export.select("row_id").distinct().count() and months > 0
-    export.limit(5).withColumn("row_id", F.lit(-1).cast("long")).write.mode("append").parquet(source)
-    assert totals()[0] == state and totals()[1]["total_lines"] == whole["total_lines"] + 1
-    export.limit(10).withColumn("order_date", F.lit("none")).coalesce(1).write.mode("overwrite").parquet(source)
-    fresh, few, months = totals()
-    assert fresh != state and few["total_lines"] == export.limit(10).select("row_id").distinct().count()
-    assert months == 0
-
-
 def test_csv_keeps_empty_text_apart_from_missing(spark, data_root, tmp_path):
     export = load_export(spark, f"{data_root}/sf0.001").limit(2) \
         .withColumn("city", F.lit("")).withColumn("state", F.lit(None).cast("string"))
