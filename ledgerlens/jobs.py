@@ -358,11 +358,23 @@ def warehouse_incremental_merge(spark, data_dir):
                                                load_warehouse(spark, data_dir), target)
 
 
-def incremental_dashboard_refresh(spark, data_dir):
-    """Merge the export, make the result the current warehouse and report each month's change."""
-    target = run_dir(spark, "incremental_dashboard_refresh", data_dir)
-    return refresh.incremental_dashboard_refresh(spark, load_export(spark, data_dir),
-                                                 load_warehouse(spark, data_dir), target)
+def incremental_dashboard_refresh(spark, data_dir, continued: bool = False):
+    """Merge the export, make the result the current warehouse and report each month's change.
+
+    The stored tables are the warehouse before the run; with ``continued``,
+    the current version from the last refresh is, if there is one.
+    """
+    base, stored, totals = output_dir(spark, "incremental_dashboard_refresh", data_dir), None, None
+    if continued:
+        stored, totals = refresh.current_warehouse(spark, base), refresh.current_totals(spark, base)
+    return refresh.incremental_dashboard_refresh(
+        spark, load_export(spark, data_dir), stored or load_warehouse(spark, data_dir), sinks.fresh_folder(base), totals)
+
+
+def kpi_view_changes(spark, data_dir):
+    """The rows that merging the export removes from and adds to each KPI view; also written."""
+    return refresh.kpi_view_changes(spark, load_export(spark, data_dir), load_warehouse(spark, data_dir),
+                                    run_dir(spark, "kpi_view_changes", data_dir))
 
 
 def warehouse_db_load(spark, data_dir, url: str, batch_size: int = 500, properties=None):

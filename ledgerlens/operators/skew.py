@@ -25,12 +25,21 @@ def hot_keys(df: DataFrame, key: str, share: float) -> list:
     return [r[0] for r in counts.where(F.col("n") >= least).select(key).collect()]
 
 
+def is_broadcast(df: DataFrame) -> bool:
+    """Whether Spark estimates the table small enough to send whole to every task of a join."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= df._jdf.sparkSession().sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def join_splitting_hot_keys(left: DataFrame, right: DataFrame, key: str, share: float = HOT_SHARE,
                             salts: int = SALTS) -> DataFrame:
     """Inner equi-join on ``key``, with the rows of hot keys spread over ``salts`` join keys.
 
-    Same rows as ``left.join(right, key)``.
+    Same rows as ``left.join(right, key)``, which is what runs where Spark
+    broadcasts ``right``: no rows are gathered by key then, so no key is hot.
     """
+    if is_broadcast(right):
+        return left.join(right, key)
     hot = hot_keys(left, key, share)
     if not hot:
         return left.join(right, key)

@@ -6,12 +6,15 @@ These jobs write; each returns a small DataFrame of what it wrote.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens import schema
 from ledgerlens.plans import load, quality, views
+from ledgerlens.plans.totals import (MonthlyTotals, kpi_views, line_count, lines_that_may_differ, monthly_revenue,
+                                     monthly_totals, read_totals, refreshed_totals, row_changes, touched_months)
 from ledgerlens.session import ensure_checkpoint_dir
 from ledgerlens.sources import sinks
 from ledgerlens.sources.tables import (Warehouse, load_warehouse, region_seed, table_path,
@@ -60,28 +63,31 @@ def current_warehouse(spark: SparkSession, base: str) -> Warehouse | None:
     return load_warehouse(spark, f"{run}/tables") if run else None
 
 
-def kpi_snapshot(spark: SparkSession, wh: Warehouse, target: str, parallel: int = 4) -> DataFrame:
+def kpi_snapshot(spark: SparkSession, wh: Warehouse, target: str, parallel: int = 4,
+                 totals: MonthlyTotals | None = None) -> DataFrame:
     """Materialize the eight KPI views, each into its own folder under the new folder ``target``.
 
     All views are built from the same ``Warehouse`` frames, whose file
     listings were fixed when the tables were opened, so every view reads
-    the same version of the tables. The views are independent, so they are
+    the same version of the tables. The lines are summed into monthly totals
+    once, unless these are given, and the views that come from them are
     written as concurrent Spark jobs (``parallel`` at a time).
     """
-    def materialize(item):
-        name, build = item
-        return name, sinks.write_parquet(build(wh), f"{target}/{name}")
+    built = kpi_views(totals or monthly_totals(wh).checkpoint(), wh)
+
+    def materialize(name):
+        return name, sinks.write_parquet(built[name], f"{target}/{name}")
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        rows = list(pool.map(materialize, views.VIEW_BUILDERS.items()))
+        rows = list(pool.map(materialize, built))
     sinks.mark_complete(spark, target)
     return sinks.counts_frame(spark, rows, ("view_name", "row_count"))
 
 
 def publish_kpi_views(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """Register the eight views as temporary views and count each one's rows."""
-    for name, build in views.VIEW_BUILDERS.items():
-        build(wh).createOrReplaceTempView(name)
+    for name, view in kpi_views(monthly_totals(wh).checkpoint(), wh).items():
+        view.createOrReplaceTempView(name)
     counts = [spark.table(name).agg(F.count(F.lit(1)).alias("row_count"))
               .select(F.lit(name).alias("view_name"), "row_count")
               for name in views.VIEW_BUILDERS]
@@ -112,15 +118,8 @@ def merge_by_key(stored: DataFrame, incoming: DataFrame, key: str) -> tuple[Data
     return merged, incoming_keys
 
 
-def warehouse_incremental_merge(spark: SparkSession, export: DataFrame, stored: Warehouse,
-                                target: str) -> DataFrame:
-    """Upsert a newly landed export into the warehouse tables by key.
-
-    Export copies of a line first collapse to the latest one. The merged
-    tables are written to the new folder ``target/tables``, which becomes the
-    current warehouse once all five are complete; a later merge starts from
-    it (``current_warehouse``).
-    """
+def _write_merged(spark: SparkSession, export: DataFrame, stored: Warehouse, target: str) -> list[tuple]:
+    """Write the merged tables and return what changed in each."""
     # Written once, so that all tables take the same copy of every line.
     ensure_checkpoint_dir(spark)
     latest = load.latest_copy_per_line(export).checkpoint()
@@ -137,42 +136,90 @@ def warehouse_incremental_merge(spark: SparkSession, export: DataFrame, stored:
         replaced = old.join(new.select(key).distinct(), key, "left_semi").count()
         before = old.count()
         stats = flags.first()
-        sinks.write_parquet(merged, table_path(f"{target}/tables", name))
+        if name == "order_headers":
+            sinks.write_orders_by_month(merged, table_path(f"{target}/tables", name))
+        else:
+            sinks.write_parquet(merged, table_path(f"{target}/tables", name))
         rows.append((name, before, stats["inserted"], stats["incoming"] - stats["inserted"],
                      before - replaced + stats["incoming"]))
     sinks.write_parquet(stored.regions, table_path(f"{target}/tables", "regions"))
+    return rows
+
+
+def warehouse_incremental_merge(spark: SparkSession, export: DataFrame, stored: Warehouse,
+                                target: str) -> DataFrame:
+    """Upsert a newly landed export into the warehouse tables by key.
+
+    Export copies of a line first collapse to the latest one. The merged
+    tables are written to the new folder ``target/tables``, which becomes the
+    current warehouse once all five are complete; a later merge starts from
+    it (``current_warehouse``). Orders are stored by month (``orders_between``).
+    """
+    rows = _write_merged(spark, export, stored, target)
     sinks.mark_complete(spark, target)
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, "
                                        "rows_inserted bigint, rows_updated bigint, "
                                        "rows_after bigint")
 
 
-def incremental_dashboard_refresh(spark: SparkSession, export: DataFrame, stored: Warehouse,
-                                  target: str) -> DataFrame:
-    """Merge the export into the warehouse, publish the result and compare the monthly figures.
+@dataclass(frozen=True)
+class MergedVersion:
+    """The merged tables, and the monthly totals before and after the merge."""
 
-    The merged tables under the new folder ``target`` become the current
-    warehouse. Orders are also written by month under ``target/orders_by_month``, so a
-    date selection reads only its months, and the eight KPI views over the
-    merged tables are written under ``target/kpi`` and registered as global
-    temporary views for all sessions of the application.
+    tables: Warehouse
+    before: MonthlyTotals
+    after: MonthlyTotals
+
+
+def merge_with_totals(spark: SparkSession, export: DataFrame, stored: Warehouse, target: str,
+                      totals: MonthlyTotals | None = None) -> MergedVersion:
+    """Write the merged tables, and their monthly totals, into the new folder ``target``.
+
+    Only months that the merge touches are summed anew. ``totals`` are those of
+    ``stored``; they are computed if the version before had none.
     """
-    warehouse_incremental_merge(spark, export, stored, target)
+    _write_merged(spark, export, stored, target)
     merged = load_warehouse(spark, f"{target}/tables")
-    merged.order_headers.withColumn("order_month", F.date_format("order_date", "yyyy-MM")) \
-        .repartition("order_month").write.mode("errorifexists").partitionBy("order_month") \
-        .parquet(f"{target}/orders_by_month")
-    kpi_snapshot(spark, merged, f"{target}/kpi")
+    before = totals or monthly_totals(stored).checkpoint()
+    months = touched_months(stored, merged).checkpoint()
+    return MergedVersion(merged, before, refreshed_totals(before, merged, months).write(f"{target}/totals"))
+
+
+def current_totals(spark: SparkSession, base: str) -> MonthlyTotals | None:
+    """The monthly totals of the newest complete refresh under ``base``."""
+    run = sinks.current_run(spark, base)
+    return read_totals(spark, f"{run}/totals") if run and sinks.path_exists(spark, f"{run}/totals") else None
+
+
+def publish_snapshot(spark: SparkSession, folder: str, database: str = "ledgerlens") -> None:
+    """Let every session that shares the catalog query the stored views as ``<database>.<view>``."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for name in views.VIEW_BUILDERS:
-        spark.read.parquet(f"{target}/kpi/{name}").createOrReplaceGlobalTempView(name)
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT * FROM parquet.`{folder}/{name}`")
+
+
+def incremental_dashboard_refresh(spark: SparkSession, export: DataFrame, stored: Warehouse, target: str,
+                                  totals: MonthlyTotals | None = None) -> DataFrame:
+    """Merge the export into the warehouse, publish the result and compare the monthly figures.
+
+    Tables, monthly totals and the eight KPI views are written under the new
+    folder ``target``. Only then does it become the current version, and the
+    published views are pointed at it: a run that stops before changes nothing
+    for anyone. The next refresh continues from ``current_warehouse`` and ``current_totals``.
+    """
+    version = merge_with_totals(spark, export, stored, target, totals)
+    kpi_snapshot(spark, version.tables, f"{target}/kpi", totals=version.after)
+    sinks.mark_complete(spark, target)
+    publish_snapshot(spark, f"{target}/kpi")
 
     def monthly(months: DataFrame, suffix: str) -> DataFrame:
         return months.select("order_year", "order_month", F.col("monthly_revenue").alias(f"revenue_{suffix}"),
                              F.col("order_count").alias(f"orders_{suffix}"))
 
+    before = monthly(monthly_revenue(version.before, stored), "before")
     after = monthly(spark.read.parquet(f"{target}/kpi/v_monthly_revenue"), "after")
     nothing = F.lit(0)
-    return monthly(views.monthly_revenue(stored), "before").join(after, ["order_year", "order_month"], "full").select(
+    return before.join(after, ["order_year", "order_month"], "full").select(
         "order_year", "order_month", "revenue_before", "revenue_after",
         (F.coalesce("revenue_after", nothing) - F.coalesce("revenue_before", nothing)).cast("decimal(23,4)")
         .alias("revenue_change"),
@@ -180,6 +227,35 @@ def incremental_dashboard_refresh(spark: SparkSession, export: DataFrame, stored
         F.coalesce("orders_after", nothing).cast("bigint").alias("orders_after"))
 
 
+def kpi_view_changes(spark: SparkSession, export: DataFrame, stored: Warehouse, target: str,
+                     totals: MonthlyTotals | None = None) -> DataFrame:
+    """Merge the export and write, for each KPI view, only the rows that the merge removes and adds.
+
+    They are under ``target/changes/<view>``, in the folders
+    ``change=removed`` and ``change=added``: a copy of the view is brought up to date by
+    taking away the one and adding the other, repeated rows as often as they are there.
+    Returns the number of rows of each view before and after, removed and added.
+    """
+    version = merge_with_totals(spark, export, stored, target, totals)
+    before, after = kpi_views(version.before, stored), kpi_views(version.after, version.tables)
+    # Of the lines, which are many, only those that the merge may change are joined and compared.
+    old, new = lines_that_may_differ(stored, version.tables)
+    before["v_order_revenue"], after["v_order_revenue"] = views.order_revenue(old), views.order_revenue(new)
+    counts = []
+    for name in before:
+        changes = row_changes(before[name], after[name]).withColumn("change", F.when(F.col("n") > 0, "added").otherwise("removed")) \
+            .withColumn("n", F.explode(F.array_repeat(F.lit(1), F.abs("n").cast("int")))).drop("n")
+        changes.write.mode("errorifexists").partitionBy("change").parquet(f"{target}/changes/{name}")
+        schema_of_changes = before[name].withColumn("change", F.lit("")).schema
+        stored_changes = spark.read.schema(schema_of_changes).parquet(f"{target}/changes/{name}")
+        removed, added = stored_changes.agg(F.count_if(F.col("change") == "removed"), F.count_if(F.col("change") == "added")).first()
+        rows = line_count(version.before, stored) if name == "v_order_revenue" else before[name].count()
+        counts.append((name, rows, rows - removed + added, removed, added))
+    sinks.mark_complete(spark, target)
+    return spark.createDataFrame(counts, "view_name string, rows_before bigint, rows_after bigint, "
+                                         "rows_removed bigint, rows_added bigint")
+
+
 # ------------------------------------------------------------------- flatten
 
 def warehouse_to_flat_export(wh: Warehouse) -> DataFrame:

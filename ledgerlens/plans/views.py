@@ -96,6 +96,11 @@ def monthly_from_lines(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("order_count"),
         F.count_distinct("customer_id").alias("active_customers"),
     )
+    return monthly_trend(months)
+
+
+def monthly_trend(months: DataFrame) -> DataFrame:
+    """Average order value and growth over one row per month."""
     # One row per calendar month: the unpartitioned window is bounded.
     trend = Window.orderBy("order_year", "order_month")
     prev = F.lag("monthly_revenue").over(trend)
@@ -139,6 +144,11 @@ def customer_totals(items: DataFrame, headers: DataFrame, customers: DataFrame)
         F.min("o_first").alias("first_order_date"),
         F.max("o_last").alias("last_order_date"),
     )
+    return with_customers(per_customer, customers)
+
+
+def with_customers(per_customer: DataFrame, customers: DataFrame) -> DataFrame:
+    """Totals per customer id with name and segment, times the copies of the customer row."""
     groups = customers.groupBy("customer_id", "customer_name", "segment") \
         .agg(F.count(F.lit(1)).alias("copies"))
     joined = groups.join(per_customer, "customer_id")
@@ -248,9 +258,13 @@ def category_performance(wh: Warehouse) -> DataFrame:
         F.count_distinct("order_id").alias("orders_containing"),
         F.count(F.lit(1)).alias("line_items_sold"),
         F.sum("sales").alias("revenue"),
-        F.sum("sales").alias("_priced_sum"),
-        F.count("sales").alias("_priced_lines"),
+        F.count("sales").alias("priced_lines"),
     )
+    return shares_in_category(subs)
+
+
+def shares_in_category(subs: DataFrame) -> DataFrame:
+    """Average line value, running total and share over one row per sub-category."""
     # A few dozen sub-category rows: per-category windows are tiny.
     running = Window.partitionBy("category") \
         .orderBy(F.col("revenue").desc_nulls_last(), F.col("sub_category").asc_nulls_last()) \
@@ -258,7 +272,7 @@ def category_performance(wh: Warehouse) -> DataFrame:
     whole = Window.partitionBy("category")
     out = subs.select(
         "category", "sub_category", "orders_containing", "line_items_sold", "revenue",
-        ratio(F.col("_priced_sum"), F.col("_priced_lines"), 2).alias("avg_line_value"),
+        ratio(F.col("revenue"), F.col("priced_lines"), 2).alias("avg_line_value"),
         F.sum("revenue").over(running).alias("running_revenue_in_category"),
         percent(F.col("revenue"), F.sum("revenue").over(whole), 2).alias("pct_of_category"),
     )
@@ -274,6 +288,11 @@ def product_totals(items: DataFrame, products: DataFrame) -> DataFrame:
     """Per product row group: lines and revenue, summed per product id before the join."""
     per_product = items.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("p_lines"), F.sum("sales").alias("p_sales"))
+    return with_products(per_product, products)
+
+
+def with_products(per_product: DataFrame, products: DataFrame) -> DataFrame:
+    """Totals per product id with name and categories, times the copies of the product row."""
     groups = products.groupBy("category", "sub_category", "product_id", "product_name") \
         .agg(F.count(F.lit(1)).alias("copies"))
     return groups.join(per_product, "product_id").select(
@@ -289,7 +308,10 @@ PRODUCT_ORDER = [desc("revenue"), asc("product_id", True), asc("product_name", T
 
 def top_products_per_category(wh: Warehouse) -> DataFrame:
     """Every sold product numbered by revenue within its category."""
-    totals = product_totals(wh.order_items, wh.products)
+    return ranked_products(product_totals(wh.order_items, wh.products))
+
+
+def ranked_products(totals: DataFrame) -> DataFrame:
     ranked = add_rank(totals, PRODUCT_ORDER, "rank_in_category", kind="row_number",
                       partition_by=["category"])
     return _typed(ranked, TOP_PRODUCTS_COLUMNS)
@@ -318,6 +340,11 @@ def regional_from_orders(per_order: DataFrame) -> DataFrame:
         F.count_distinct("customer_id").alias("unique_customers"),
         F.sum("order_sales").alias("revenue"),
     )
+    return ranked_states(states)
+
+
+def ranked_states(states: DataFrame) -> DataFrame:
+    """Average order value, rank and share over one row per region and state."""
     # One row per state: the national window is bounded by the number of states.
     in_region = Window.partitionBy("region_name").orderBy(F.col("revenue").desc_nulls_last())
     national = Window.partitionBy()
@@ -354,15 +381,27 @@ def kpi_lines(wh: Warehouse) -> DataFrame:
 
 
 def kpi_from_lines(lines: DataFrame) -> DataFrame:
-    """One row of headline totals over joined lines; counts are 0 on empty input."""
-    totals = lines.agg(
-        F.sum("sales").alias("revenue"),
-        F.count_distinct("order_id").alias("total_orders"),
-        F.count_distinct("customer_id").alias("total_customers"),
-        F.count_distinct("product_id").alias("total_products"),
-        F.min("order_date").alias("first_order_date"),
-        F.max("order_date").alias("last_order_date"),
-    )
+    """One row of headline totals over joined lines; counts are 0 on empty input.
+
+    Orders and customers are counted as groups of ever coarser totals, and
+    products on their own, so no line is multiplied for a distinct count.
+    """
+    per_customer = lines.groupBy("order_id", "customer_id").agg(
+        F.sum("sales").alias("revenue"), F.min("order_date").alias("first_date"), F.max("order_date").alias("last_date")) \
+        .groupBy("customer_id").agg(
+            F.sum("revenue").alias("revenue"), F.count("order_id").alias("orders"),
+            F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"))
+    totals = per_customer.agg(
+        F.sum("revenue").alias("revenue"), F.coalesce(F.sum("orders"), F.lit(0)).alias("total_orders"),
+        F.count("customer_id").alias("total_customers"), F.min("first_date").alias("first_order_date"),
+        F.max("last_date").alias("last_order_date"))
+    products = lines.groupBy("product_id").agg(F.count(F.lit(1))).agg(F.count("product_id").alias("total_products"))
+    # Two single rows.
+    return headline_figures(totals.crossJoin(products))
+
+
+def headline_figures(totals: DataFrame) -> DataFrame:
+    """Rounded revenue and average order value beside the counts."""
     out = totals.select(
         F.round("revenue", 2).alias("total_revenue"),
         "total_orders", "total_customers", "total_products",

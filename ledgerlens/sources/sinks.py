@@ -50,6 +50,16 @@ def write_tables(tables: Mapping[str, DataFrame], target: str,
     return counts
 
 
+def write_orders_by_month(orders: DataFrame, path: str) -> None:
+    """Store order headers in a folder for each month, in order of date within its files.
+
+    ``sources.tables.orders_between`` then reads only the months of a date
+    range, and of their files only the parts that hold its dates.
+    """
+    orders.withColumn("month", F.trunc("order_date", "MM")).repartition("month") \
+        .sortWithinPartitions("month", "order_date").write.mode("errorifexists").partitionBy("month").parquet(path)
+
+
 def counts_frame(spark: SparkSession, counts: list[tuple[str, int]],
                  names=("table_name", "row_count")) -> DataFrame:
     return spark.createDataFrame(counts, f"{names[0]} string, {names[1]} bigint")

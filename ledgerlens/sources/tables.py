@@ -7,6 +7,7 @@ columns and pushes filters into every scan.
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,6 +68,13 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     return Warehouse(**frames)
 
 
+def orders_between(spark: SparkSession, data_dir: str, first: date, last: date) -> DataFrame:
+    """The order headers of a date range, both days included, from tables stored by month."""
+    stored = read_table(spark, data_dir, "order_headers")
+    return conform(stored.where(F.col("month").between(F.trunc(F.lit(first), "MM"), F.lit(last))
+                                & F.col("order_date").between(first, last)), schema.ORDER_HEADERS)
+
+
 def warehouse_from_frames(regions: DataFrame, customers: DataFrame, products: DataFrame,
                           order_headers: DataFrame, order_items: DataFrame) -> Warehouse:
     return Warehouse(regions=conform(regions, schema.REGIONS),

@@ -254,7 +254,7 @@ def test_dashboard_refresh_changes_nothing_the_second_time(spark, data_root, scr
     assert all(r["rows_inserted"] == 0 for r in counts)
     second = refresh.incremental_dashboard_refresh(spark, export, current, f"{scratch_dir}/run=2").collect()
     assert not any(r["revenue_change"] for r in second)
-    assert spark.table("global_temp.v_kpi_summary").count() == 1
+    assert spark.table("ledgerlens.v_kpi_summary").count() == 1
 
 
 def test_a_stopped_run_is_never_current(spark, scratch_dir):
