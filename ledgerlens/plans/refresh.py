@@ -17,7 +17,7 @@ from ledgerlens.plans.totals import (MonthlyTotals, kpi_views, line_count, lines
                                      monthly_totals, read_totals, refreshed_totals, row_changes, touched_months)
 from ledgerlens.session import ensure_checkpoint_dir
 from ledgerlens.sources import sinks
-from ledgerlens.sources.tables import (Warehouse, load_warehouse, region_seed, table_path,
+from ledgerlens.sources.tables import (Warehouse, conform, load_warehouse, region_seed, table_path,
                                        warehouse_from_frames)
 
 LOAD_REPORT_ORDER = ("order_export", "rejected", "regions", "customers", "products", "orders",
@@ -126,7 +126,7 @@ def _write_merged(spark: SparkSession, export: DataFrame, stored: Warehouse, tar
     built = load.build_warehouse_frames(latest)
     rows = []
     for name, key in MERGE_TABLES:
-        old = stored.table(name)
+        old = conform(stored.table(name), schema.WAREHOUSE_SCHEMAS[name])
         new = built[name].select(*old.columns)
         merged, _ = merge_by_key(old, new, key)
         stored_keys = old.select(key).distinct().withColumn("_stored", F.lit(True))

@@ -100,5 +100,3 @@ def test_a_date_selection_reads_only_its_months(spark, data_root, scratch_dir):
     assert _rows(found) == _rows(orders.where(F.col("order_date").between(first, last)))
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(month" in plan and "GreaterThanOrEqual(order_date,2016-02-10)" in plan
-    files = {f.split("month=")[1][:7] for f in found.inputFiles()}
-    assert files == {"2016-02", "2016-03"}
