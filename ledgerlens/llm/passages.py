@@ -4,16 +4,20 @@ Texts are cut into paragraphs: at line ends, at sentence ends, and in long
 unpunctuated stretches at words chosen by their hash. A cut is dropped when a
 better one is near, and whether it is depends only on the words around it, so
 a passage pasted into the middle of another text is cut the same way there.
-One changed word makes a short paragraph another, so whole lines and windows
-of fifty words are looked up too. What agrees in a MinHash band is compared
+Whole lines are looked up too. What agrees in a MinHash band is compared
 exactly, linked stretches are grouped into components, and every group keeps
 its first copy.
+
+One changed word makes a short paragraph another. Such a paragraph is left as a
+gap between two that have their first copies in the same other document, as far
+apart. The shingles of the gap are then compared on both sides, and if
+the passage around it stays a near copy, the gap belongs to it.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from copy import copy
 
 import numpy as np
@@ -36,10 +40,13 @@ CUT_DISTANCE = 6
 CUT_STRETCH = 16
 # Repeated paragraphs count once a run of them has this many words.
 LEAST_WORDS = 25
-# With one word changed, a window of this many words still has a similarity of 0.8.
-WINDOW_WORDS = 50
-# Any stretch this much longer than a window holds one whose place depends on its own words only.
-WINDOW_STEP = 10
+# Changed paragraphs in a row that a passage may hold.
+GAP_PARAGRAPHS = 2
+# Least similarity of what surrounds a gap and the gap itself. Both ends of a passage lie in
+# paragraphs that are cut outside it and do not count, so a whole passage is more similar than this.
+GAP_SIMILARITY = 0.7
+# A passage may have very many later copies: what they are compared with is spread over this many join keys.
+SALTS = 8
 SIEVE_BITS = 1 << 26
 
 
@@ -108,22 +115,10 @@ class Paragraphs:
         return found
 
 
-def over_windows(values: np.ndarray, size: int, join: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-    """Join each ``size`` neighbours; ``join`` gets some of them twice."""
-    if len(values) < size:
-        return values[:0]
-    width = 1
-    while 2 * width <= size:
-        values, width = join(values[:-width], values[width:]), 2 * width
-    return join(values[:len(values) - (size - width)], values[size - width:]) if width < size else values
-
-
 class Stretches:
-    """What may have near copies in a slice of texts: paragraphs, whole lines and windows.
+    """What may have near copies in a slice of texts: paragraphs and whole lines.
 
-    ``spans`` has the first word, the end and the hash of every paragraph and
-    line long enough for a shingle; ``windows`` has the hash of the window
-    from each word, and ``whole`` whether that lies in one text.
+    ``spans`` has the first word, the end and the hash of each that is long enough for a shingle.
     """
 
     def __init__(self, texts: pa.Array):
@@ -134,37 +129,35 @@ class Stretches:
         own = np.flatnonzero(ends - starts >= SHINGLE_WORDS)
         own = own[np.unique(ids[own], return_index=True)[1]]
         self.spans = starts[own], ends[own], ids[own]
-        self.windows = over_windows(hashes, WINDOW_WORDS, lambda a, b: mix(a * np.uint64(3) + b)).view(np.int64)
-        self.whole = words.row[:len(self.windows)] == words.row[len(hashes) - len(self.windows):]
-        # The shingle from each word; those that would pass the text's end are in no stretch.
-        self.shingles = np.zeros(len(hashes), np.uint64)
-        found, at = shingle_hashes(words, SHINGLE_WORDS, hashes)
-        self.shingles[at] = found
+        self.shingles = _shingle_from_each_word(words, hashes)
 
     def bands(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each MinHash band, its values and the hashes of the stretches that have them.
-
-        Windows are taken at fixed distances before their lowest shingle, so
-        copies have the same ones whatever stands around them.
-        """
+        """For each MinHash band, its values and the hashes of the stretches that have them."""
         starts, ends, ids = self.spans
+        if not len(ids):
+            return
         bounds = np.column_stack([starts, ends - SHINGLE_WORDS + 1]).ravel()
-        place = np.arange(len(self.shingles), dtype=np.uint64)
         for band in range(BANDS):
-            key, window_key = np.full(len(ids), band, np.uint64), np.full(len(self.windows), band, np.uint64)
+            key = np.full(len(ids), band, np.uint64)
             for k in range(BAND_ROWS):
                 order = mix(self.shingles ^ np.uint64(0x51ED27 * (BAND_ROWS * band + k + 1)))
-                if len(ids):
-                    key = mix(key + np.minimum.reduceat(order, bounds)[::2])
-                lowest = over_windows(order >> np.uint64(32) << np.uint64(32) | place,
-                                      WINDOW_WORDS - SHINGLE_WORDS + 1, np.minimum)[:len(self.windows)]
-                if k == 0:
-                    before = (lowest & np.uint64(0xFFFFFFFF)) - place[:len(lowest)]
-                window_key = mix(window_key + (lowest >> np.uint64(32)))
-            taken = np.flatnonzero(self.whole & (before % np.uint64(WINDOW_STEP) == 0))
-            taken = taken[np.unique(self.windows[taken], return_index=True)[1]]
-            yield (np.concatenate([key, mix(window_key[taken] + before[taken] + np.uint64(1))]).view(np.int64),
-                   np.concatenate([ids, self.windows[taken]]))
+                key = mix(key + np.minimum.reduceat(order, bounds)[::2])
+            yield key.view(np.int64), ids
+
+
+def _shingle_from_each_word(words: Words, hashes: np.ndarray) -> np.ndarray:
+    """The hash of the shingle that starts at each word; 0 where it would pass the text's end."""
+    shingles = np.zeros(len(hashes), np.uint64)
+    found, at = shingle_hashes(words, SHINGLE_WORDS, hashes)
+    shingles[at] = found
+    return shingles
+
+
+def _lists(flat: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Offsets of one list for each range, and the index in ``flat`` of every item."""
+    sizes = np.maximum(ends - starts, 0)
+    offsets = np.concatenate([[0], np.cumsum(sizes)])
+    return pa.array(offsets, pa.int32()), np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)
 
 
 def _bands(docs: DataFrame) -> DataFrame:
@@ -210,6 +203,10 @@ def _colliding(bands: DataFrame) -> DataFrame:
         .mapInArrow(run, "band long, paragraph long")
 
 
+def _short(hashes: np.ndarray) -> pa.Array:
+    return pa.array((hashes >> np.uint64(32)).astype(np.uint32).view(np.int32))
+
+
 def _shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """Columns ``paragraph`` and ``shingles``: the shingle hashes of every wanted stretch."""
     shared = docs.sparkSession.sparkContext.broadcast(_sieve(wanted, "paragraph"))
@@ -219,15 +216,8 @@ def _shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             found = Stretches(part.column("text"))
             starts, ends, ids = found.spans
             own = _passes(shared.value, ids)
-            at = np.flatnonzero(found.whole & _passes(shared.value, found.windows))
-            at = at[np.unique(found.windows[at], return_index=True)[1]]
-            starts, ends = np.concatenate([starts[own], at]), np.concatenate([ends[own], at + WINDOW_WORDS])
-            sizes = ends - starts - SHINGLE_WORDS + 1
-            offsets = np.concatenate([[0], np.cumsum(sizes)])
-            flat = found.shingles[np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)]
-            lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()),
-                                             pa.array((flat >> np.uint64(32)).astype(np.uint32).view(np.int32)))
-            yield pa.record_batch([pa.array(np.concatenate([ids[own], found.windows[at]])), lists],
+            offsets, at = _lists(found.shingles, starts[own], ends[own] - SHINGLE_WORDS + 1)
+            yield pa.record_batch([pa.array(ids[own]), pa.ListArray.from_arrays(offsets, _short(found.shingles[at]))],
                                   ["paragraph", "shingles"])
 
     return docs.select("text").mapInArrow(run, "paragraph long, shingles array<int>") \
@@ -302,38 +292,27 @@ def _places(docs: DataFrame) -> DataFrame:
         run, f"doc_id {kind}, paragraph long, number long, words long, start long, length long")
 
 
-def _near_places(docs: DataFrame, roots: DataFrame) -> DataFrame:
-    """The paragraphs inside lines and windows that have a near copy in another document.
+def _near_lines(docs: DataFrame, roots: DataFrame) -> DataFrame:
+    """The paragraphs inside lines that have a near copy in another document.
 
-    ``first_doc_id`` is the document with the first copy, ``root`` the group,
-    and ``stretch`` the number of words in the line or window.
+    ``first_doc_id`` is the document with the first copy, ``passage_id`` the group,
+    and ``stretch`` the number of words in the line.
     """
     shared = docs.sparkSession.sparkContext.broadcast(_sieve(roots, "paragraph"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
-            found = Stretches(part.column("text"))
-            own, lines = found.paragraphs, found.paragraphs.whole_lines()
+            own = Paragraphs(part.column("text"))
+            lines = own.whole_lines()
             line = np.flatnonzero(_passes(shared.value, lines.ids))
-            at = np.flatnonzero(found.whole & _passes(shared.value, found.windows))
-            first = np.searchsorted(own.starts, np.concatenate([lines.starts[line], at]))
-            end = np.searchsorted(own.ends, np.concatenate([lines.ends[line], at + WINDOW_WORDS]), "right")
-            ids, sizes = np.concatenate([lines.ids[line], found.windows[at]]), np.maximum(end - first, 0)
-            offsets = np.concatenate([[0], np.cumsum(sizes)])
-            inside = pa.array(np.arange(offsets[-1]) + np.repeat(first - offsets[:-1], sizes))
-            columns = {name: pa.array(x).take(inside) for name, x in _placed(own).items()}
-            row = own.words.row[np.concatenate([lines.starts[line], at])]
-            stretch = np.concatenate([lines.lengths[line], np.full(len(at), WINDOW_WORDS)])
+            first, end = np.searchsorted(own.starts, lines.starts[line]), np.searchsorted(own.ends, lines.ends[line], "right")
             yield pa.record_batch(
-                [part.column("doc_id").take(pa.array(row)), pa.array(ids), pa.array(stretch), pa.ListArray.from_arrays(
-                    pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(list(columns.values()), list(columns)))],
-                ["doc_id", "paragraph", "stretch", "inside"])
+                [part.column("doc_id").take(pa.array(lines.row[line])), pa.array(lines.ids[line]),
+                 pa.array(lines.lengths[line]), _inside(own, first, end)], ["doc_id", "paragraph", "stretch", "inside"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     found = docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {kind}, paragraph long, stretch long, "
-             "inside array<struct<number:bigint,words:bigint,start:bigint,length:bigint>>") \
-        .join(roots, "paragraph").checkpoint()
+        run, f"doc_id {kind}, paragraph long, stretch long, {INSIDE}").join(roots, "paragraph").checkpoint()
     groups = found.groupBy("root").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_id")) \
         .filter("first_doc_id < last_id").drop("last_id")
     return found.join(groups, "root").groupBy("doc_id", "inside", (F.col("first_doc_id") < F.col("doc_id")).alias("later")) \
@@ -341,6 +320,79 @@ def _near_places(docs: DataFrame, roots: DataFrame) -> DataFrame:
         .select("doc_id", F.inline("inside"), "later", "stretch", "group.first_doc_id", F.col("group.root").alias("passage_id"))
 
 
+INSIDE = "inside array<struct<number:bigint,words:bigint,start:bigint,length:bigint>>"
+
+
+def _inside(found: Paragraphs, first: np.ndarray, end: np.ndarray) -> pa.Array:
+    """For each range of paragraphs, what ``_placed`` says of them."""
+    offsets, at = _lists(found.ends, first, end)
+    columns = {name: pa.array(x).take(pa.array(at)) for name, x in _placed(found).items()}
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(list(columns.values()), list(columns)))
+
+
+def _gap_contents(docs: DataFrame, gaps: DataFrame) -> DataFrame:
+    """The distinct shingles that touch each gap (``doc_id``, and the paragraphs ``low`` and ``high`` around it), and what is inside."""
+    ranges = gaps.groupBy("doc_id").agg(F.collect_set(F.struct("low", "high")).alias("gaps")).checkpoint()
+    shared = docs.sparkSession.sparkContext.broadcast(_sieve(ranges.select(F.xxhash64("doc_id").alias("id")), "id"))
+
+    def with_gaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_passes(shared.value, batch.column("id").to_numpy()))).drop_columns(["id"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, "text"):
+            own = Paragraphs(part.column("text"))
+            shingles = _shingle_from_each_word(own.words, own.hashes)
+            lists = part.column("gaps")
+            row = np.repeat(np.arange(part.num_rows), lists.value_lengths().to_numpy())
+            low, high = (lists.flatten().field(name).to_numpy() for name in ("low", "high"))
+            first = np.searchsorted(own.row, row)
+            # Rows that share a doc_id may have other texts, without these paragraphs.
+            there = first + high < np.searchsorted(own.row, row, "right")
+            row, low, high, first = row[there], low[there], high[there], first[there]
+            offsets, at = _lists(shingles, np.maximum(own.ends[first + low] - SHINGLE_WORDS + 1, own.starts[first + low]),
+                                 own.starts[first + high])
+            yield pa.record_batch(
+                [part.column("doc_id").take(pa.array(row)), pa.array(low), pa.array(high),
+                 pa.ListArray.from_arrays(offsets, _short(shingles[at])), _inside(own, first + low + 1, first + high)],
+                ["doc_id", "low", "high", "shingles", "inside"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    likely = docs.select("doc_id", "text", F.xxhash64("doc_id").alias("id")).mapInArrow(with_gaps, f"doc_id {kind}, text string")
+    return likely.join(ranges, "doc_id").mapInArrow(
+        run, f"doc_id {kind}, low long, high long, shingles array<int>, {INSIDE}") \
+        .withColumn("shingles", F.array_distinct("shingles")).dropDuplicates(["doc_id", "low", "high"])
+
+
+def _gaps(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """Changed paragraphs inside later copies of a passage.
+
+    ``found`` has the repeated paragraphs, with ``first``, the place of the first copy of each.
+    """
+    later = found.filter(F.struct("doc_id", "number") > F.col("first")).dropDuplicates(["doc_id", "number"])
+    order = Window.partitionBy("doc_id").orderBy("number")
+    after = _with_run_words(later, "run_words", "doc_id").withColumns({
+        f"next_{name}": F.lead(name).over(order) for name in ("number", "first", "run_words")})
+    same = F.col("first.doc_id") == F.col("next_first.doc_id")
+    width, first_width = F.col("next_number") - F.col("number"), F.col("next_first.number") - F.col("first.number")
+    gaps = after.filter(same & width.between(2, GAP_PARAGRAPHS + 1) & first_width.between(1, GAP_PARAGRAPHS + 2)).select(
+        "doc_id", F.col("number").alias("low"), F.col("next_number").alias("high"), F.col("first.doc_id").alias("first_doc_id"),
+        F.col("first.number").alias("first_low"), F.col("next_first.number").alias("first_high"), "passage_id",
+        (F.col("run_words") + F.col("next_run_words")).alias("around")).checkpoint()
+    sides = gaps.select("doc_id", "low", "high").union(gaps.select("first_doc_id", "first_low", "first_high")).distinct()
+    contents = _gap_contents(docs, sides).checkpoint()
+    firsts = contents.select(F.col("doc_id").alias("first_doc_id"), F.col("low").alias("first_low"),
+                             F.col("high").alias("first_high"), F.col("shingles").alias("first_shingles"),
+                             F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    pairs = gaps.join(contents, ["doc_id", "low", "high"]).withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int")) \
+        .join(firsts, ["first_doc_id", "first_low", "first_high", "salt"])
+    common = F.size(F.array_intersect("shingles", "first_shingles"))
+    flanks = F.col("around") - 2 * (SHINGLE_WORDS - 1)
+    alike = (flanks + common) >= GAP_SIMILARITY * (flanks + F.size("shingles") + F.size("first_shingles") - common)
+    return pairs.filter(alike).select("doc_id", F.inline("inside"), F.lit(True).alias("later"), F.lit(0).cast("long").alias("stretch"),
+                                      "first_doc_id", "passage_id")
+
+
 def _with_run_words(found: DataFrame, name: str, *keys: str) -> DataFrame:
     """Add the number of words in the unbroken run of paragraphs, among those with equal keys, around each."""
     order = Window.partitionBy(*keys).orderBy("number")
@@ -356,9 +408,9 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     characters, ``passage_id`` (equal for copies), ``first_doc_id``, the
     document that has its first copy, and ``removed``, true for later copies in
     a run of as many words: single common words or lines stay everywhere.
-    Near copies are paragraphs, whole lines or windows of 50 words whose 5-word
-    shingles have a Jaccard similarity of 0.8 or more; every paragraph inside
-    such a line or window is repeated, also one with a changed word.
+    Near copies are paragraphs or whole lines whose 5-word shingles have a
+    Jaccard similarity of 0.8 or more, with every paragraph inside such a line,
+    and paragraphs with changed words in the midst of a later copy.
     The copy that stays is the first by ``doc_id`` and place. Null and blank
     texts have no paragraphs, and texts without a ``doc_id`` are not compared.
     Rows that repeat a ``doc_id`` are taken as the same document, so they keep
@@ -376,19 +428,19 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
         .select("paragraph", F.coalesce("root", "paragraph").alias("passage_id"), "first", "last_id").checkpoint()
     firsts = repeated.groupBy("passage_id").agg(F.min("first").alias("first"), F.max("last_id").alias("last_id")) \
         .filter("first.doc_id < last_id").drop("last_id")
-    found = places.join(repeated.select("paragraph", "passage_id").join(firsts, "passage_id"), "paragraph")
+    found = places.join(repeated.select("paragraph", "passage_id").join(firsts, "passage_id"), "paragraph").checkpoint()
     keys = ["doc_id", "number", "words", "start", "length"]
     columns = [*keys, "later", "stretch", "first_doc_id", "passage_id", "near"]
+    near = _near_lines(docs, roots).union(_gaps(docs, found)).withColumn("near", F.lit(True))
     found = found.withColumns({"later": ~here.eqNullSafe(F.col("first")), "stretch": F.lit(0).cast("long"),
                                "first_doc_id": F.col("first.doc_id"), "near": F.lit(False)})
-    near = _near_places(docs, roots).withColumn("near", F.lit(True))
     # A later copy in any way is one; of two ways, the paragraph's own copies come first.
     best = F.min(F.struct((~F.col("later")).alias("stays"), "near", "first_doc_id", "passage_id"))
     found = found.select(columns).union(near.select(columns)).groupBy(*keys) \
         .agg(best.alias("best"), F.max("stretch").alias("stretch"),
              F.max(F.when(F.col("later"), F.col("stretch"))).alias("later_stretch")) \
         .select("*", "best.*", (~F.col("best.stays")).alias("later"))
-    # The line or window around a paragraph is a run too, though it may cut paragraphs at its ends.
+    # The line around a paragraph is a run too.
     found = _with_run_words(found, "run_words", "doc_id") \
         .filter(F.greatest("run_words", "stretch") >= least_words)
     return _with_run_words(found, "later_words", "doc_id", "later").select(
