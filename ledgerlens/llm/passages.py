@@ -34,6 +34,8 @@ from ledgerlens.session import ensure_checkpoint_dir
 SHINGLE_WORDS = 5
 LEAST_SIMILARITY = 0.8
 LEAST_RECALL = 0.98
+# Among smaller sets, two that differ by one shingle are not similar enough, so only equal ones match.
+LEAST_SHINGLES = math.ceil(round(LEAST_SIMILARITY / (1 - LEAST_SIMILARITY), 6))
 BAND_ROWS = 2
 # Of two cuts fewer words apart than this, the better one stays.
 CUT_DISTANCE = 6
@@ -118,7 +120,7 @@ class Paragraphs:
 class Stretches:
     """What may have near copies in a slice of texts: paragraphs and whole lines.
 
-    ``spans`` has the first word, the end and the hash of each that is long enough for a shingle.
+    ``spans`` has the first word, the end and the hash of each that is long enough to have a near copy.
     """
 
     def __init__(self, texts: pa.Array):
@@ -126,8 +128,10 @@ class Stretches:
         words, hashes = self.paragraphs.words, self.paragraphs.hashes
         cuts = [self.paragraphs, self.paragraphs.whole_lines()]
         starts, ends, ids = (np.concatenate([getattr(x, name) for x in cuts]) for name in ("starts", "ends", "ids"))
-        own = np.flatnonzero(ends - starts >= SHINGLE_WORDS)
+        own = np.flatnonzero(ends - starts - SHINGLE_WORDS + 1 >= LEAST_SHINGLES)
         own = own[np.unique(ids[own], return_index=True)[1]]
+        # In order of place, so that the minima of neighbours below read each shingle a few times only.
+        own = own[np.argsort(starts[own], kind="stable")]
         self.spans = starts[own], ends[own], ids[own]
         self.shingles = _shingle_from_each_word(words, hashes)
 
