@@ -244,6 +244,22 @@ def _similar_to(flat: np.ndarray, offsets: np.ndarray):
     return near
 
 
+def _pairs_alike(flat: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For shingle sets 0 and 1, 2 and 3, and so on, whether the two have a similarity of ``LEAST_SIMILARITY``."""
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    order = np.lexsort((flat, owner))
+    flat, owner = flat[order], owner[order]
+    new = np.ones(len(flat), bool)
+    new[1:] = (flat[1:] != flat[:-1]) | (owner[1:] != owner[:-1])
+    flat, owner = flat[new], owner[new]
+    distinct = np.bincount(owner, minlength=len(sizes))
+    order = np.lexsort((flat, owner // 2))
+    flat, pair = flat[order], owner[order] // 2
+    shared = pair[1:][(flat[1:] == flat[:-1]) & (pair[1:] == pair[:-1])]
+    common = np.bincount(shared, minlength=len(sizes) // 2)
+    return common >= LEAST_SIMILARITY * (distinct[::2] + distinct[1::2] - common) - 1e-9
+
+
 def similar_paragraphs(docs: DataFrame) -> DataFrame:
     """Columns ``a`` and ``b``: edges that tie together different stretches that are near copies."""
     ensure_checkpoint_dir(docs.sparkSession)
@@ -255,8 +271,15 @@ def similar_paragraphs(docs: DataFrame) -> DataFrame:
             ids, lists = group.column("paragraph").to_numpy(), group.column("shingles").combine_chunks()
             flat, offsets = lists.flatten().to_numpy(), np.concatenate([[0], np.cumsum(lists.value_lengths())])
             roots = ids.copy()
-            bounds = group_bounds(group.column("block").to_numpy())
-            for start, end in zip(bounds, bounds[1:]):
+            bounds = np.array(group_bounds(group.column("block").to_numpy()))
+            sizes = np.diff(bounds)
+            # Most blocks hold two; these are compared together.
+            first = bounds[:-1][sizes == 2]
+            both, lengths = np.column_stack([first, first + 1]).ravel(), np.diff(offsets)
+            at = _lists(flat, offsets[both], offsets[both + 1])[1]
+            alike = first[_pairs_alike(flat[at], lengths[both])]
+            roots[alike + 1] = ids[alike]
+            for start, end in zip(bounds[:-1][sizes > 2].tolist(), bounds[1:][sizes > 2].tolist()):
                 own = offsets[start:end + 1]
                 near = _similar_to(flat[own[0]:own[-1]], own - own[0])
                 roots[start:end] = ids[start:end][linked_roots(end - start, near)]
@@ -280,16 +303,21 @@ def _placed(found: Paragraphs) -> dict[str, np.ndarray]:
             "start": start - chars[words.offsets[found.row]], "length": length}
 
 
-def _places(docs: DataFrame) -> DataFrame:
-    """Every paragraph of every document: its hash, number, words, and characters from ``start``."""
+def _places(docs: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """Every paragraph of every document: its hash, number, words, and characters from ``start``.
+
+    With ``wanted``, most that are not among its ``paragraph`` are left out.
+    """
+    shared = None if wanted is None else docs.sparkSession.sparkContext.broadcast(_sieve(wanted, "paragraph"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
             found = Paragraphs(part.column("text"))
             columns = {"doc_id": part.column("doc_id").take(pa.array(found.row)), "paragraph": found.ids,
                        **_placed(found)}
-            yield pa.record_batch([pa.array(x) if isinstance(x, np.ndarray) else x for x in columns.values()],
-                                  list(columns))
+            batch = pa.record_batch([pa.array(x) if isinstance(x, np.ndarray) else x for x in columns.values()],
+                                    list(columns))
+            yield batch if shared is None else batch.filter(pa.array(_passes(shared.value, found.ids)))
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
@@ -432,7 +460,7 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
         .select("paragraph", F.coalesce("root", "paragraph").alias("passage_id"), "first", "last_id").checkpoint()
     firsts = repeated.groupBy("passage_id").agg(F.min("first").alias("first"), F.max("last_id").alias("last_id")) \
         .filter("first.doc_id < last_id").drop("last_id")
-    found = places.join(repeated.select("paragraph", "passage_id").join(firsts, "passage_id"), "paragraph").checkpoint()
+    found = _places(docs, repeated).join(repeated.select("paragraph", "passage_id").join(firsts, "passage_id"), "paragraph").checkpoint()
     keys = ["doc_id", "number", "words", "start", "length"]
     columns = [*keys, "later", "stretch", "first_doc_id", "passage_id", "near"]
     near = _near_lines(docs, roots).union(_gaps(docs, found)).withColumn("near", F.lit(True))
