@@ -15,7 +15,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import slicing
-from ledgerlens.plans import estimates, insights, load, movements, quality, refresh, sliced, views
+from ledgerlens.plans import (enforcement, estimates, insights, load, movements, quality, refresh, sliced, trends,
+                              views)
 from ledgerlens.session import shared_dir
 from ledgerlens.sources import sinks
 from ledgerlens.sources.tables import load_export, load_warehouse, read_table, table_path
@@ -188,6 +189,16 @@ def repurchase_propensity(spark, data_dir):
     return movements.repurchase_propensity(load_warehouse(spark, data_dir))
 
 
+# ------------------------------------------------------------------ trends
+
+def slow_moving_products(spark, data_dir, months: int = 3):
+    return trends.slow_moving_products(load_warehouse(spark, data_dir), months)
+
+
+def seasonal_decomposition(spark, data_dir):
+    return trends.seasonal_decomposition(load_warehouse(spark, data_dir))
+
+
 # -------------------------------------------------------------- selections
 
 def sliced_kpis(spark, data_dir, slicers=None):
@@ -313,6 +324,12 @@ def export_quarantine(spark, data_dir):
     return quality.export_quarantine(export)
 
 
+def enforce_warehouse_rules(spark, data_dir):
+    """Rejected rows by table, key and outcome; kept and rejected rows are written."""
+    return enforcement.enforce_warehouse_rules(spark, load_warehouse(spark, data_dir),
+                                               run_dir(spark, "enforce_warehouse_rules", data_dir))
+
+
 # --------------------------------------------------------- loads and sinks
 
 def export_to_warehouse(spark, data_dir):

@@ -163,7 +163,7 @@ def rule_violations(wh: Warehouse) -> list[tuple[str, str, str, DataFrame]]:
     return rules
 
 
-def _row_rules(wh: Warehouse) -> dict[str, list[tuple[str, str, Column]]]:
+def row_rules(wh: Warehouse) -> dict[str, list[tuple[str, str, Column]]]:
     """Per table: (check, column, violating-row predicate) for every row-local rule."""
     rules: dict[str, list] = {t: [] for t in WAREHOUSE_TABLES}
     for table, column in required_columns(wh):
@@ -195,7 +195,7 @@ def validation_report(wh: Warehouse) -> DataFrame:
                       .select(F.lit("check_unique_keys").alias("check"),
                               F.lit(table).alias("table_name"), F.lit(key).alias("column_name"),
                               "violations"))
-    for table, rules in _row_rules(wh).items():
+    for table, rules in row_rules(wh).items():
         if not rules:
             continue
         counts = wh.table(table).agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(f"r{i}")
@@ -227,7 +227,7 @@ def write_offending_rows(wh: Warehouse, report_rows, target: str) -> list[str]:
     failed = {(r["check"], r["table_name"], r["column_name"]) for r in report_rows
               if not r["passed"]}
     written = []
-    for table, rules in _row_rules(wh).items():
+    for table, rules in row_rules(wh).items():
         chosen = [(f"{check}.{column}", cond) for check, column, cond in rules
                   if (check, table, column) in failed]
         if not chosen:
