@@ -1,15 +1,17 @@
 """Extract the main text of web pages with wrappers inferred for each host.
 
 The pages of a host are aligned one after the other into a wrapper, a
-union-free regular expression over their elements: elements that some pages
-lack become optional, neighbours of the same kind become one repeated group,
-and text becomes a slot that records how much it holds. The part of the
-wrapper with most of the text, menus, forms and the like aside, is where the
-host keeps its articles, and the text found there is the page's.
+union-free regular expression over their elements and text: elements that some
+pages lack become optional, neighbours of the same kind become one repeated
+group, text that is the same on every page is part of the template, and text that
+differs is a slot, which records how much it holds. The part of the wrapper with
+most of the text in slots, menus, forms and the like aside, is where the
+host keeps its articles. The text found there, without the template's, is the page's.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html as references
 import json
 import re
@@ -29,7 +31,9 @@ TOKEN = re.compile(
     r"|<(script|style|noscript|template|textarea|title|iframe|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>"""
     r"|</?[a-zA-Z][^>]*(?:>|\Z)|([^<]+|<)", re.S | re.I)
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+# Names that say what is around a part, not what it is, such as "has-sidebar".
+AROUND = re.compile(r"(?:has|with|without|no|hide|show)[-_]")
 
 # Elements that stay inside a line of text.
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby rt rp s samp "
@@ -50,43 +54,80 @@ ARTICLES = {"article", "main"}
 # A part with this share of the text around it holds the article.
 MAIN_SHARE = 0.5
 HELD_HOSTS = 2_000
+# Text that is the same on this many pages, and on all that have its place, belongs to the template.
+TEMPLATE_PAGES = 4
+# Elements nested deeper than this are taken as blocks of the one around them.
+DEEPEST = 150
 
 
 class Element:
-    """An element of a page, or of a wrapper, where it stands for all elements it was aligned with."""
+    """An element of a page, or of a wrapper, where it stands for all elements it was aligned with.
 
-    __slots__ = ("key", "kind", "parts", "size", "optional", "repeated", "skipped")
+    ``text`` is a digest of its own text, or None where pages differ, and ``pages`` how many have it.
+    """
+
+    __slots__ = ("key", "kind", "parts", "size", "optional", "repeated", "skipped", "text", "pages")
 
-    def __init__(self, key: str):
-        self.key, self.kind = key, key.split(".")[0]
+    def __init__(self, key: str, skipped: bool = False):
+        self.key, self.kind, self.skipped = key, key.split(".")[0], skipped
         self.parts: list[Element | str] = []
         self.size, self.optional, self.repeated = 0, False, False
-        names = re.split(r"[^a-z0-9]+", key[len(self.kind):])
-        self.skipped = self.kind in BOILERPLATE or not BOILERPLATE_NAMES.isdisjoint(names)
+        self.text, self.pages = None, 1
 
     @property
     def elements(self) -> list[Element]:
         return [x for x in self.parts if not isinstance(x, str)]
 
+    @property
+    def is_template(self) -> bool:
+        return bool(self.text) and self.pages >= TEMPLATE_PAGES
+
     def total(self) -> int:
-        """Characters of text inside, without boilerplate."""
-        return 0 if self.skipped else self.size + sum(x.total() for x in self.elements)
+        """Characters of text in slots inside, without boilerplate."""
+        if self.skipped:
+            return 0
+        return (0 if self.is_template else self.size) + sum([x.total() for x in self.elements])
 
     def to_list(self) -> list:
-        return [self.key, self.size, int(self.optional), int(self.repeated), [x.to_list() for x in self.elements]]
+        return [self.key, int(self.skipped), self.size, int(self.optional), int(self.repeated), self.text, self.pages,
+                [x.to_list() for x in self.elements]]
 
     @classmethod
     def from_list(cls, saved: list) -> Element:
-        made = cls(saved[0])
-        made.size, made.optional, made.repeated = saved[1], bool(saved[2]), bool(saved[3])
-        made.parts = [cls.from_list(x) for x in saved[4]]
+        made = cls(saved[0], bool(saved[1]))
+        made.size, made.optional, made.repeated, made.text, made.pages = saved[2], bool(saved[3]), bool(saved[4]), *saved[5:7]
+        made.parts = [cls.from_list(x) for x in saved[7]]
         return made
 
 
+def digest(text: str) -> str:
+    return hashlib.blake2b(" ".join(text.split()).encode("utf-8", "replace"), digest_size=8).hexdigest() if text.strip() else ""
+
+
+def own_text(element: Element) -> str:
+    return digest("".join([x for x in element.parts if isinstance(x, str)]))
+
+
+def new_element(name: str, attributes: str, around: list[Element]) -> Element:
+    """An element keyed by its kind and first class; numbers, which differ from page to page, are left out."""
+    names = [(kind.lower(), (a or b or c).lower().split()) for kind, a, b, c in NAMES.findall(attributes)]
+    classes = [x for kind, values in names if kind == "class" for x in values]
+    words = {word for _, values in names for x in values if not AROUND.match(x) for word in re.split(r"[^a-z0-9]+", x)}
+    in_article = name in ARTICLES or any(x.kind in ARTICLES for x in around)
+    if name in ARTICLES:
+        # What holds an article is no boilerplate, whatever it is called.
+        for element in around:
+            element.skipped = element.skipped and element.kind in BOILERPLATE
+    skipped = name in BOILERPLATE or name == "header" and not in_article \
+        or name not in ARTICLES and not BOILERPLATE_NAMES.isdisjoint(words)
+    return Element(".".join([name, *[re.sub(r"[0-9]+", "", x) for x in classes[:1]]]), skipped)
+
+
 def parse(page: str | None) -> Element:
     """The page's blocks and their text; inline markup, scripts and styles are gone."""
     root = Element("page")
-    open_elements = [root]
+    # The kind of each open element, and the element that takes what is inside.
+    kinds, open_elements = ["page"], [root]
     for token in TOKEN.finditer(page or ""):
         _, closes, name, rest, text = token.groups()
         top = open_elements[-1]
@@ -100,54 +141,62 @@ def parse(page: str | None) -> Element:
         if name in VOID:
             top.parts.append(" ")
         elif closes:
-            depth = next((i for i in range(len(open_elements) - 1, 0, -1) if open_elements[i].kind == name), None)
+            depth = next((i for i in range(len(kinds) - 1, 0, -1) if kinds[i] == name), None)
             if depth:
-                del open_elements[depth:]
+                if depth >= DEEPEST:
+                    top.parts.append(Element("break"))
+                del kinds[depth:], open_elements[depth:]
         elif name not in ("html", "head", "body"):
-            if top.kind == "p" or top.kind == name and name in ENDS_ITSELF:
+            if kinds[-1] == "p" or kinds[-1] == name and name in ENDS_ITSELF:
+                kinds.pop()
                 open_elements.pop()
-            names = " ".join(a or b or c for a, b, c in NAMES.findall(rest)).lower().split()
-            made = Element(".".join([name, *names]))
+            deep = len(kinds) >= DEEPEST
+            made = Element("break") if deep else new_element(name, rest, open_elements)
             open_elements[-1].parts.append(made)
-            open_elements.append(made)
+            kinds.append(name)
+            open_elements.append(open_elements[-1] if deep else made)
     return root
 
 
 def as_wrapper(element: Element) -> Element:
     """The wrapper that matches this element alone."""
-    made = Element(element.key)
-    made.size = element.size
-    made.parts = fold_repeats([as_wrapper(x) for x in element.elements])
+    made = Element(element.key, element.skipped)
+    made.size, made.text = element.size, own_text(element)
+    made.parts = fold_repeats([as_wrapper(x) for x in element.elements if x.key != "break"], same_page=True)
     return made
 
 
-def fold_repeats(parts: list[Element]) -> list[Element]:
+def fold_repeats(parts: list[Element], same_page: bool = False) -> list[Element]:
     """Make each run of neighbours of the same kind one repeated group."""
     folded: list[Element] = []
     for part in parts:
         if folded and folded[-1].key == part.key:
-            folded[-1] = align(folded[-1], part)
-            folded[-1].repeated = True
+            # On one page, the texts of a group are one text, which other pages may have too.
+            text = digest(f"{folded[-1].text} {part.text}") if same_page and (folded[-1].text or part.text) else None
+            pages = max(folded[-1].pages, part.pages)
+            folded[-1] = align(folded[-1], part, same_page)
+            folded[-1].repeated, folded[-1].text, folded[-1].pages = True, text, pages
         else:
             folded.append(part)
     return folded
 
 
-def align(a: Element, b: Element) -> Element:
+def align(a: Element, b: Element, same_page: bool = False) -> Element:
     """The wrapper that matches what ``a`` and what ``b`` match; both have the same key."""
-    made = Element(a.key)
-    made.size = a.size + b.size
+    made = Element(a.key, a.skipped and b.skipped)
+    made.size, made.pages = a.size + b.size, a.pages + b.pages
+    made.text = a.text if a.text == b.text else None
     made.optional, made.repeated = a.optional or b.optional, a.repeated or b.repeated
     left, right = a.elements, b.elements
     matches = SequenceMatcher(None, [x.key for x in left], [x.key for x in right], autojunk=False)
     for kind, i, i_end, j, j_end in matches.get_opcodes():
         if kind == "equal":
-            made.parts += [align(x, y) for x, y in zip(left[i:i_end], right[j:j_end])]
+            made.parts += [align(x, y, same_page) for x, y in zip(left[i:i_end], right[j:j_end])]
         else:
             for missing in left[i:i_end] + right[j:j_end]:
                 missing.optional = True
                 made.parts.append(missing)
-    made.parts = fold_repeats(made.parts)
+    made.parts = fold_repeats(made.parts, same_page)
     return made
 
 
@@ -166,19 +215,26 @@ def main_path(wrapper: Element) -> list[str]:
     return path
 
 
-def blocks(element: Element) -> Iterator[str]:
-    """The text of an element block by block, without boilerplate."""
+def template_texts(wrapper: Element) -> list[str]:
+    """Digests of the texts that belong to the template."""
+    own = [wrapper.text] if wrapper.is_template and not wrapper.repeated else []
+    return own + [x for part in wrapper.elements for x in template_texts(part)]
+
+
+def blocks(element: Element, template: set[str]) -> Iterator[str]:
+    """The text of an element block by block, without boilerplate and the template's text."""
     line: list[str] = []
+    is_own = not template or own_text(element) not in template
     for part in [*element.parts, None]:
         if isinstance(part, str):
             line.append(part)
             continue
         text = " ".join(references.unescape("".join(line)).split())
-        if text:
+        if text and is_own:
             yield text
         line = []
         if part is not None and not part.skipped:
-            yield from blocks(part)
+            yield from blocks(part, template)
 
 
 def _at(element: Element, path: list[str]) -> Iterator[Element]:
@@ -189,13 +245,15 @@ def _at(element: Element, path: list[str]) -> Iterator[Element]:
             yield from _at(part, path[1:])
 
 
-def main_text(page: str | None, path: list[str] | None) -> str:
-    """The text at ``path``, or where the page itself has most text if there is none."""
+def main_text(page: str | None, place: dict | None) -> str:
+    """The text at the host's ``place`` for articles, or where the page itself has most text if there is none."""
     root = parse(page)
-    for where in (path, main_path(as_wrapper(root))):
-        found = [] if where is None else [text for part in _at(root, where) for text in blocks(part)]
-        if found:
-            break
+    found: list[str] = []
+    if place is not None:
+        template = set(place["template"])
+        found = [text for part in _at(root, place["path"]) for text in blocks(part, template)]
+    if not found:
+        found = [text for part in _at(root, main_path(as_wrapper(root))) for text in blocks(part, set())]
     return "\n\n".join(found)
 
 
@@ -218,7 +276,8 @@ def _merge_wrappers(rows: DataFrame, *keys: str) -> DataFrame:
 
     def told(own: tuple, wrapper: Element) -> pa.RecordBatch:
         return pa.record_batch([pa.array([own[0]], pa.string()), pa.array([json.dumps(wrapper.to_list())]),
-                                pa.array([json.dumps(main_path(wrapper))])], ["host", "wrapper", "path"])
+                                pa.array([json.dumps({"path": main_path(wrapper), "template": template_texts(wrapper)})])],
+                               ["host", "wrapper", "path"])
 
     return rows.repartition(*keys).sortWithinPartitions(*keys, "wrapper") \
         .mapInArrow(run, "host string, wrapper string, path string")

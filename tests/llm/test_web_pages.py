@@ -42,6 +42,35 @@ def test_wrapper_marks_optional_and_repeated_elements():
     assert [(x.key, x.optional, x.repeated) for x in main.elements] == [("h1", False, False), ("p", True, True)]
 
 
+def test_ordinary_markup(spark):
+    """Class names, headers, disclaimers, ids and nesting as many sites have them; made up for the test."""
+    note = "This disclaimer is on every page and is much longer than what the page itself has to say. " * 3
+    pages, expected = [], {}
+    for n in range(8):
+        for site, markup, text in (
+                ("a", f'<div class="page has-sidebar"><article class="post has-sidebar"><p>Story {n}</p></article></div>', f"Story {n}"),
+                ("b", f"<header>A long name of the site and its motto</header><p>Short {n}</p>", f"Short {n}"),
+                ("c", f'<div class="text"><h1>Title {n}</h1><p>Body {n}</p></div><div class="x"><span>{note}</span></div>',
+                 f"Title {n}\n\nBody {n}"),
+                ("d", f'<div class="post" id="post-{n}"><h1>Title {n}</h1><div class="info">{note}</div><p>Text {n}</p></div>',
+                 f"Title {n}\n\nText {n}"),
+                ("e", "<div>" * 700 + f"Deep {n}" + "</div>" * 700, f"Deep {n}")):
+            pages.append((f"{site}{n}", f"http://{site}.com/{n}", markup))
+            expected[f"{site}{n}"] = text
+    frame = spark.createDataFrame(pages, "page_id string, url string, html string")
+    assert {r["page_id"]: r["text"] for r in html.extract_main_text(frame).collect()} == expected
+
+
+def test_wrapper_stays_level_as_pages_grow():
+    def size(pages):
+        made = html.as_wrapper(html.parse('<div class="post-0" id="post-0"><p>0</p></div>'))
+        for n in range(1, pages):
+            made = html.align(made, html.as_wrapper(html.parse(f'<div class="post-{n} c{n}" id="post-{n}"><p>{n}</p></div>')))
+        return len(str(made.to_list()))
+
+    assert size(400) < size(20) + 20
+
+
 def test_canonical_urls(spark):
     same = ["http://www.Example.com:80/a/?b=2&a=1&utm_source=x#top", "https://example.com/a?a=1&b=2", "https://u@example.com/a/?a=1&b=2&"]
     urls = spark.createDataFrame([(u,) for u in [*same, "mailto:x", "", None, "http://example.com"]], "url string")
