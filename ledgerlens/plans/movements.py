@@ -111,7 +111,9 @@ def revenue_restatements(export: DataFrame) -> DataFrame:
     exports it again, the old copy is taken back and the new one added. The
     running sum of these changes is what was known.
     """
-    known_month = F.trunc(F.col("extracted_at").cast("date"), "month")
+    # The day in UTC, whatever the session's time zone is.
+    known_day = F.date_from_unix_date(F.floor(F.unix_seconds("extracted_at") / 86400).cast("int"))
+    known_month = F.trunc(known_day, "month")
     latest = F.max_by(F.struct("order_date", "sales"), F.struct("extracted_at", "source_file", *export.columns))
     copies = export.groupBy("row_id", known_month.alias("known_month")).agg(latest.alias("copy")).select(
         "row_id", "known_month", F.trunc(parse_dayfirst_date(F.col("copy.order_date")), "month").alias("order_month"),

@@ -70,3 +70,11 @@ def test_repurchase_of_a_single_order(spark, data_root):
     wh = load_warehouse(spark, f"{data_root}/sf0.001")
     one = wh.order_headers.limit(1).withColumn("order_date", F.lit(dt.date(2018, 1, 1)))
     assert movements.repurchase_propensity(wh.with_tables(order_headers=one)).count() == 1
+
+
+def test_restated_months_do_not_depend_on_the_time_zone(spark, data_root):
+    found = {}
+    for zone in ("America/Los_Angeles", "UTC"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        found[zone] = sorted(map(tuple, movements.revenue_restatements(load_export(spark, f"{data_root}/sf0.001")).collect()))
+    assert found["UTC"] == found["America/Los_Angeles"]
