@@ -50,6 +50,7 @@ GAP_SIMILARITY = 0.7
 # A passage may have very many later copies: what they are compared with is spread over this many join keys.
 SALTS = 8
 SIEVE_BITS = 1 << 26
+HELD_HASHES = 1 << 19
 
 
 def band_count(similarity: float, rows: int, recall: float) -> int:
@@ -164,12 +165,30 @@ def _lists(flat: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[pa.A
     return pa.array(offsets, pa.int32()), np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)
 
 
+class Unseen:
+    """Picks the hashes that a task has not met before, as far as it remembers: copies need not be told twice."""
+
+    def __init__(self):
+        self.seen = np.zeros(0, np.int64)
+
+    def __call__(self, ids: np.ndarray) -> np.ndarray:
+        at = np.minimum(np.searchsorted(self.seen, ids), max(len(self.seen) - 1, 0))
+        new = self.seen[at] != ids if len(self.seen) else np.ones(len(ids), bool)
+        if len(self.seen) < HELD_HASHES:
+            self.seen = np.union1d(self.seen, ids[new])
+        return new
+
+
 def _bands(docs: DataFrame) -> DataFrame:
     """Columns ``band`` and ``paragraph``: the MinHash bands of every distinct stretch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unseen = Unseen()
         for part in text_slices(batches, "text"):
-            for keys, ids in Stretches(part.column("text")).bands():
+            found = Stretches(part.column("text"))
+            new = unseen(found.spans[2])
+            found.spans = tuple(x[new] for x in found.spans)
+            for keys, ids in found.bands():
                 yield pa.record_batch([pa.array(keys), pa.array(ids)], ["band", "paragraph"])
 
     return docs.select("text").mapInArrow(run, "band long, paragraph long")
@@ -216,10 +235,12 @@ def _shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(_sieve(wanted, "paragraph"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unseen = Unseen()
         for part in text_slices(batches, "text"):
             found = Stretches(part.column("text"))
             starts, ends, ids = found.spans
-            own = _passes(shared.value, ids)
+            own = np.flatnonzero(_passes(shared.value, ids))
+            own = own[unseen(ids[own])]
             offsets, at = _lists(found.shingles, starts[own], ends[own] - SHINGLE_WORDS + 1)
             yield pa.record_batch([pa.array(ids[own]), pa.ListArray.from_arrays(offsets, _short(found.shingles[at]))],
                                   ["paragraph", "shingles"])
