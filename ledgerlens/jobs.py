@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import slicing
-from ledgerlens.plans import (enforcement, estimates, insights, load, movements, quality, refresh, sliced, trends,
+from ledgerlens.plans import (discovery, enforcement, estimates, insights, load, movements, quality, refresh, sliced, trends,
                               views)
 from ledgerlens.session import shared_dir
 from ledgerlens.sources import sinks
@@ -316,6 +316,10 @@ def validate_warehouse(spark, data_dir):
     return stored
 
 
+def discover_dependencies(spark, data_dir, max_columns: int = 2, max_pct: float = 1):
+    return discovery.discover_dependencies(load_export(spark, data_dir), max_columns, max_pct)
+
+
 def export_quarantine(spark, data_dir):
     """Per-line verdicts; clean and quarantined lines are written to two folders."""
     export = load_export(spark, data_dir)
