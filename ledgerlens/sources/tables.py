@@ -9,13 +9,16 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerlens import schema
 
 # A noncharacter, which no text holds.
 UNUSED_TEXT = "\uffff"
+# The column for the text of CSV records that do not fit the header.
+DAMAGED = "_damaged"
 
 WAREHOUSE_TABLES = ("regions", "customers", "products", "order_headers", "order_items")
 
@@ -90,22 +93,26 @@ def load_export(spark: SparkSession, data_dir: str, name: str = "order_export")
 
 
 def read_export_csv(spark: SparkSession, path: str, null_tokens: tuple[str, ...] = (),
-                    multi_line: bool = False, keep_empty: bool = False) -> DataFrame:
+                    multi_line: bool = False, keep_empty: bool = False, skip_damaged: bool = False) -> DataFrame:
     """Read a headed, quoted CSV export; columns are found by header name.
 
     Every field is read as text (no inference) and renamed to the export's
     column names, so the column order of the file does not matter and extra
     columns are ignored. An empty field reads as missing (null); with
     ``keep_empty``, a quoted empty field (``""``, as Spark writes it) stays empty text.
-    ``null_tokens`` lists further text that means missing.
+    ``null_tokens`` lists further text that means missing. A record with too few
+    or too many fields is read as far as it goes, or left out with ``skip_damaged``;
+    :func:`damaged_records` lists these.
     """
-    raw = (spark.read
-           .option("header", True)
-           .option("escape", '"')
-           .option("multiLine", multi_line)
-           .option("inferSchema", False)
-           .option("nullValue", UNUSED_TEXT if keep_empty else "")
-           .csv(path))
+    reader = (spark.read
+              .option("header", True)
+              .option("escape", '"')
+              .option("multiLine", multi_line)
+              .option("inferSchema", False)
+              .option("nullValue", UNUSED_TEXT if keep_empty else ""))
+    raw = reader.csv(path)
+    if skip_damaged:
+        raw = _with_damage(reader, path, raw.columns).where(F.col(DAMAGED).isNull())
     # Either the source system's headers ("Row ID") or the export's own column
     # names ("row_id"), as written by the flat export.
     names = schema.CSV_HEADERS if "Row ID" in raw.columns else {
@@ -125,6 +132,26 @@ def read_export_csv(spark: SparkSession, path: str, null_tokens: tuple[str, ...]
     )
 
 
+def _with_damage(reader: DataFrameReader, path: str, columns: list[str]) -> DataFrame:
+    """The CSV files with the text of each record that has another number of fields than the header."""
+    fields = [StructField(name, StringType()) for name in (*columns, DAMAGED)]
+    found = reader.options(columnNameOfCorruptRecord=DAMAGED, columnPruning=False).schema(StructType(fields)).csv(path)
+    # Spark refuses to read this column alone, so another one is always read with it.
+    return found.withColumn(DAMAGED, F.element_at(F.array(DAMAGED, f"`{columns[0]}`"), 1))
+
+
+def damaged_records(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Records of a headed CSV export with another number of fields than the header, for quarantine.
+
+    Returns ``source_file``, ``record`` (its text) and ``reason``, always ``wrong_field_count``.
+    A quoted field that does not end swallows what follows, so its record is listed too.
+    All files are expected to have the same header.
+    """
+    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
+    return _with_damage(reader, path, reader.csv(path).columns).where(F.col(DAMAGED).isNotNull()).select(
+        F.input_file_name().alias("source_file"), F.col(DAMAGED).alias("record"), F.lit("wrong_field_count").alias("reason"))
+
+
 def region_seed(spark: SparkSession, region_map=schema.REGION_MAP) -> DataFrame:
     """The fixed region lookup as an inline relation."""
     return spark.createDataFrame(list(region_map), schema.REGIONS)

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.plans import insights, load, quality, views
-from ledgerlens.sources.tables import read_export_csv, region_seed, warehouse_from_frames
+from ledgerlens.sources.tables import damaged_records, read_export_csv, region_seed, warehouse_from_frames
 from test_golden import GOLDEN_CSV
 
 HEADER, *LINES = GOLDEN_CSV.strip("\n").split("\n")
@@ -120,3 +120,18 @@ def test_state_spelled_in_capitals(spark, tmp_path):
     collated = {(r["region_name"], r["state"]) for r in insights.regional_sales_collated(wh).collect()}
     assert ("West", "Oregon") in binary and ("West", "OREGON") in binary
     assert ("West", "OREGON") in collated and ("West", "Oregon") not in collated
+
+
+def test_records_with_missing_or_extra_fields_are_set_apart(spark, tmp_path):
+    short, long = LINES[1].rsplit(",", 2)[0], LINES[2] + ",,"
+    unclosed = LINES[3].rsplit(",", 3)[0] + ',"half a name,1.5'
+    path = os.path.join(str(tmp_path), "export.csv")
+    with open(path, "w", encoding="utf-8") as handle:
+        handle.write("\n".join([HEADER, LINES[0], short, long, unclosed, *LINES[4:]]) + "\n")
+    found = damaged_records(spark, path).collect()
+    assert sorted(r["record"] for r in found) == sorted([short, long, unclosed])
+    assert {r["reason"] for r in found} == {"wrong_field_count"}
+    kept = read_export_csv(spark, path, skip_damaged=True)
+    assert kept.count() == len(LINES) - 3
+    whole = {r["row_id"]: r for r in read_export_csv(spark, path).collect()}
+    assert all(whole[r["row_id"]] == r for r in kept.collect())
