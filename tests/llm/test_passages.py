@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import time
 from collections import Counter
 
+import numpy as np
 from llm.awkward import prose
 
 from ledgerlens.llm import decontaminate, passages
+from ledgerlens.llm.buckets import linked_roots
 
 
 def similarity(words, item):
@@ -105,3 +108,15 @@ def test_passages_with_changed_words_are_found(spark):
 def test_bands_find_similar_pairs_often_enough():
     bands = passages.band_count(0.8, 2, 0.98)
     assert 1 - (1 - 0.8 ** 2) ** bands >= 0.98 > 1 - (1 - 0.8 ** 2) ** (bands - 1)
+
+
+def test_lines_alike_in_common_words_only_are_not_compared_with_each_other():
+    random = np.random.default_rng(3)
+    lines = 8000
+    shingles = random.integers(10, 1 << 30, (lines, 40)).astype(np.int32)
+    shingles[:, :4] = range(4)
+    shingles[1::1000, :36] = shingles[::1000, :36]
+    began = time.perf_counter()
+    roots = linked_roots(lines, passages._similar_to(shingles.ravel(), np.arange(lines + 1) * 40))
+    assert time.perf_counter() - began < 10
+    assert np.flatnonzero(roots != np.arange(lines)).tolist() == list(range(1, lines, 1000))
