@@ -96,12 +96,18 @@ def kpi_totals(lines: DataFrame) -> DataFrame:
         F.min("order_date").alias("first_order_date"), F.max("order_date").alias("last_order_date"))
 
 
-def refresh_months(spark: SparkSession, table_dir: str, months: list[int], batch_id: int) -> None:
-    """Append the new figures of ``months``; a month without lines left gets a row without figures."""
+def month_figures(spark: SparkSession, table_dir: str, months: list[int]) -> DataFrame:
+    """The new figures of ``months``, in one partition; a month without lines left gets a row without figures."""
     touched = spark.createDataFrame([(m // 100, m % 100) for m in months], "order_year int, order_month int")
     totals = monthly_totals(read_line_table(spark, table_dir, months))
-    touched.join(totals, ["order_year", "order_month"], "left").withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
-        .coalesce(1).write.mode("append").parquet(f"{table_dir}/months")
+    # Not coalesce(1), with which a single task would sum up the lines of all months.
+    return touched.join(totals, ["order_year", "order_month"], "left").repartition(1)
+
+
+def refresh_months(spark: SparkSession, table_dir: str, months: list[int], batch_id: int) -> None:
+    """Append the new figures of ``months``."""
+    month_figures(spark, table_dir, months).withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
+        .write.mode("append").parquet(f"{table_dir}/months")
 
 
 def read_monthly_table(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -87,3 +87,11 @@ def test_replaced_files_start_the_stream_over(spark, data_root, tmp_path):
     assert second > first and ingest.state_folder(spark, base, source) == second
     assert ingest.read_line_table(spark, f"{second}/table").isEmpty()
     assert ingest.read_monthly_table(spark, f"{second}/table").isEmpty()
+
+
+def test_months_are_summed_up_by_many_tasks(spark, data_root, tmp_path):
+    landing, table, checkpoint = f"{data_root}/sf0.001/order_export.parquet", f"{tmp_path}/table", f"{tmp_path}/checkpoint"
+    ingest.run_to_end(spark, landing, table, checkpoint)
+    figures = ingest.month_figures(spark, table, [201901, 201902])
+    assert "Coalesce" not in figures._jdf.queryExecution().executedPlan().toString()
+    assert figures.count() == 2 and figures.rdd.getNumPartitions() == 1
