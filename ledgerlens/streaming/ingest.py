@@ -50,9 +50,10 @@ def line_rows(export: DataFrame) -> DataFrame:
 def latest_lines(copies: DataFrame, *also_by: str) -> DataFrame:
     """One row per line id (and ``also_by``): the copy exported last, then from the greatest file name."""
     columns = [c for c in _names(STORED_COLUMNS)[1:-1]]
+    first = ["extracted_at", "source_file"]
     latest = copies.groupBy(*also_by, "order_item_id").agg(
-        F.max_by(F.struct(*columns), F.struct("extracted_at", "source_file", *columns)).alias("line"))
-    return latest.select(*also_by, "order_item_id", "line.*")
+        F.max(F.struct(*first, *[c for c in columns if c not in first])).alias("line"))
+    return latest.select(*also_by, "order_item_id", *[f"line.{c}" for c in columns])
 
 
 def _changed_lines(export: DataFrame) -> DataFrame:

@@ -95,3 +95,8 @@ def test_months_are_summed_up_by_many_tasks(spark, data_root, tmp_path):
     figures = ingest.month_figures(spark, table, [201901, 201902])
     assert "Coalesce" not in figures._jdf.queryExecution().executedPlan().toString()
     assert figures.count() == 2 and figures.rdd.getNumPartitions() == 1
+
+
+def test_copies_are_shuffled_once(spark, data_root):
+    export = load_export(spark, f"{data_root}/sf0.001")
+    assert "max_by" not in ingest.latest_lines(ingest.line_rows(export))._jdf.queryExecution().executedPlan().toString()
