@@ -78,6 +78,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(root)
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Size of a file, or of all files under a folder."""
+    fs, root = _fs(spark, path)
+    return fs.getContentSummary(root).getLength()
+
+
 COMPLETE = "_COMPLETE"
 
 

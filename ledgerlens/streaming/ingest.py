@@ -19,13 +19,15 @@ from pyspark.sql import functions as F
 
 from ledgerlens import schema
 from ledgerlens.functions.parsing import parse_dayfirst_date, parse_sales
-from ledgerlens.sources.sinks import path_exists, run_stamp
+from ledgerlens.sources.sinks import path_exists, run_stamp, stored_bytes
 
 LINE_COLUMNS = ("order_item_id bigint, order_id string, customer_id string, product_id string, "
                 "order_date date, sales decimal(12,4), extracted_at timestamp")
 STORED_COLUMNS = f"{LINE_COLUMNS}, source_file string, order_month int"
 MONTH_COLUMNS = ("order_year int, order_month int, monthly_revenue decimal(22,4), line_items bigint, "
                  "order_count bigint, active_customers bigint")
+# A stream keeps the number of state partitions that it starts with: at least one for so many bytes of its first files.
+STATE_BYTES = 16 << 20
 # State per line outgrows the memory of the executors, so it is kept on their disks.
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -160,6 +162,8 @@ def start_export_stream(spark: SparkSession, source: str, table_dir: str, checkp
     session = spark.newSession()
     session.conf.set("spark.sql.session.timeZone", "UTC")
     session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), stored_bytes(spark, source) // STATE_BYTES)
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
     reader = session.readStream.schema(schema.EXPORT)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

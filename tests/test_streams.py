@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 
 import pytest
@@ -100,3 +101,11 @@ def test_months_are_summed_up_by_many_tasks(spark, data_root, tmp_path):
 def test_copies_are_shuffled_once(spark, data_root):
     export = load_export(spark, f"{data_root}/sf0.001")
     assert "max_by" not in ingest.latest_lines(ingest.line_rows(export))._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_large_backlog_gets_more_state_partitions(spark, data_root, tmp_path, monkeypatch):
+    landing, checkpoint = f"{data_root}/sf0.001/order_export.parquet", tmp_path / "checkpoint"
+    wanted = int(spark.conf.get("spark.sql.shuffle.partitions")) + 3
+    monkeypatch.setattr(ingest, "STATE_BYTES", os.path.getsize(landing) // wanted)
+    ingest.run_to_end(spark, landing, f"{tmp_path}/table", str(checkpoint))
+    assert len([x for x in (checkpoint / "state" / "0").iterdir() if x.name.isdigit()]) >= wanted
