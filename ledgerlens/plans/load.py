@@ -62,10 +62,11 @@ def latest_copy_per_line(export: DataFrame) -> DataFrame:
 
     Of copies that still differ, the one that sorts last by its columns counts.
     """
-    cols = [c for c in export.columns if c != "row_id"]
+    first = ["extracted_at", "source_file"]
+    # The row is its own sort key, so that it is shuffled once.
     latest = export.groupBy("row_id").agg(
-        F.max_by(F.struct(*cols), F.struct("extracted_at", "source_file", *cols)).alias("_row"))
-    return latest.select("row_id", *[F.col(f"_row.{c}").alias(c) for c in cols])
+        F.max(F.struct(*first, *[c for c in export.columns if c not in ("row_id", *first)])).alias("_row"))
+    return latest.select("row_id", *[F.col(f"_row.{c}").alias(c) for c in export.columns if c != "row_id"])
 
 
 def rejection_reasons(export: DataFrame) -> Column:

@@ -44,3 +44,8 @@ def test_slicers_reach_the_scans(spark, data_root):
     for column, value in (("segment", "Consumer"), ("category", "Technology")):
         assert re.search(rf"PushedFilters: \[[^\]]*(EqualTo\({column},{value}\)|In\({column})",
                          plan), column
+
+
+def test_export_copies_are_shuffled_once(spark, data_root):
+    plan = jobs.dedup_export_lines(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "max_by" not in plan
