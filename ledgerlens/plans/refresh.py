@@ -110,38 +110,28 @@ MERGE_TABLES = (("customers", "customer_id"), ("products", "product_id"),
                 ("order_headers", "order_id"), ("order_items", "order_item_id"))
 
 
-def merge_by_key(stored: DataFrame, incoming: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """(merged table, per-key flags): incoming rows replace every stored row with their key."""
-    incoming_keys = incoming.select(key).distinct()
-    kept = stored.join(incoming_keys, stored[key].eqNullSafe(incoming_keys[key]), "left_anti")
-    merged = kept.unionByName(incoming)
-    return merged, incoming_keys
+def merge_by_key(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+    """The merged table: incoming rows replace every stored row with their key."""
+    keys = incoming.select(key)
+    return stored.join(keys, stored[key].eqNullSafe(keys[key]), "left_anti").unionByName(incoming)
 
 
 def _write_merged(spark: SparkSession, export: DataFrame, stored: Warehouse, target: str) -> list[tuple]:
     """Write the merged tables and return what changed in each."""
-    # Written once, so that all tables take the same copy of every line.
-    ensure_checkpoint_dir(spark)
-    latest = load.latest_copy_per_line(export).checkpoint()
-    built = load.build_warehouse_frames(latest)
+    # Written once, so that all tables take the same copy of every line, and each reads only its own columns.
+    built = load.build_warehouse_frames(sinks.kept(load.latest_copy_per_line(export), f"{target}/incoming/lines"))
     rows = []
     for name, key in MERGE_TABLES:
         old = conform(stored.table(name), schema.WAREHOUSE_SCHEMAS[name])
-        new = built[name].select(*old.columns)
-        merged, _ = merge_by_key(old, new, key)
-        stored_keys = old.select(key).distinct().withColumn("_stored", F.lit(True))
-        flags = new.join(stored_keys, new[key].eqNullSafe(stored_keys[key]), "left") \
-            .agg(F.count(F.lit(1)).alias("incoming"),
-                 F.count_if(F.col("_stored").isNull()).alias("inserted"))
-        replaced = old.join(new.select(key).distinct(), key, "left_semi").count()
-        before = old.count()
-        stats = flags.first()
+        new = sinks.kept(built[name].select(*old.columns), f"{target}/incoming/{name}")
+        merged, path = merge_by_key(old, new, key), table_path(f"{target}/tables", name)
         if name == "order_headers":
-            sinks.write_orders_by_month(merged, table_path(f"{target}/tables", name))
+            sinks.write_orders_by_month(merged, path)
         else:
-            sinks.write_parquet(merged, table_path(f"{target}/tables", name))
-        rows.append((name, before, stats["inserted"], stats["incoming"] - stats["inserted"],
-                     before - replaced + stats["incoming"]))
+            sinks.write_parquet(merged, path)
+        stored_keys = old.select(key)
+        inserted = new.join(stored_keys, new[key].eqNullSafe(stored_keys[key]), "left_anti").count()
+        rows.append((name, old.count(), inserted, new.count() - inserted, spark.read.parquet(path).count()))
     sinks.write_parquet(stored.regions, table_path(f"{target}/tables", "regions"))
     return rows
 

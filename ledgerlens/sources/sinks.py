@@ -40,6 +40,15 @@ def write_parquet(df: DataFrame, path: str) -> int:
     return df.sparkSession.read.parquet(path).count()
 
 
+def kept(df: DataFrame, path: str) -> DataFrame:
+    """``df`` as stored in the new folder ``path``, for use in several queries.
+
+    Unlike a checkpoint, which has whole uncompressed rows, each of them reads only the columns that it needs.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def write_tables(tables: Mapping[str, DataFrame], target: str,
                  order=PARENT_FIRST) -> dict[str, int]:
     """Write each table to ``target/<name>.parquet``, parents before children."""

@@ -284,3 +284,12 @@ def test_sorted_lines_read_back_in_order_from_many_files(spark, data_root):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert [p for p, _ in rows] == list(range(1, len(rows) + 1))
     assert [i for _, i in rows] == sorted(i for _, i in rows)
+
+
+@pytest.mark.parametrize("job", ["warehouse_incremental_merge"])
+def test_lines_are_kept_by_column(spark, data_root, monkeypatch, job):
+    def fail(*args):
+        raise AssertionError("a checkpoint holds whole rows, and every table would read all columns of them")
+
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", fail)
+    assert getattr(jobs, job)(spark, f"{data_root}/sf0.001").count()
