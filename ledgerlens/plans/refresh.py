@@ -15,7 +15,6 @@ from ledgerlens import schema
 from ledgerlens.plans import load, quality, views
 from ledgerlens.plans.totals import (MonthlyTotals, kpi_views, line_count, lines_that_may_differ, monthly_revenue,
                                      monthly_totals, read_totals, refreshed_totals, row_changes, touched_months)
-from ledgerlens.session import ensure_checkpoint_dir
 from ledgerlens.sources import sinks
 from ledgerlens.sources.tables import (Warehouse, conform, load_warehouse, region_seed, table_path,
                                        warehouse_from_frames)
@@ -37,8 +36,7 @@ def export_to_warehouse(spark: SparkSession, export: DataFrame, target: str,
     writes identical tables.
     """
     # Read and typed once; every table is built from these rows.
-    ensure_checkpoint_dir(spark)
-    export = export.checkpoint()
+    export = sinks.kept(export, f"{target}/export")
     _, rejected = load.split_kept_rejected(export)
     frames = load.build_warehouse_frames(export, region_map)
     frames["regions"] = region_seed(spark, region_map)

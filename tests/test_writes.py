@@ -286,7 +286,7 @@ def test_sorted_lines_read_back_in_order_from_many_files(spark, data_root):
     assert [i for _, i in rows] == sorted(i for _, i in rows)
 
 
-@pytest.mark.parametrize("job", ["warehouse_incremental_merge"])
+@pytest.mark.parametrize("job", ["warehouse_incremental_merge", "export_to_warehouse"])
 def test_lines_are_kept_by_column(spark, data_root, monkeypatch, job):
     def fail(*args):
         raise AssertionError("a checkpoint holds whole rows, and every table would read all columns of them")
