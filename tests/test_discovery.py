@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from ledgerlens.plans import discovery
 from ledgerlens.plans.discovery import EXPORT_ORIGIN, discover_dependencies
 
 
@@ -56,3 +57,22 @@ def test_export_columns_match_a_plain_search(spark, data_root, tables):
     rows = [r.asDict() for r in export.select(names).collect()]
     found = [tuple(r) for r in discover_dependencies(export).collect()]
     assert len(found) == len(set(found)) and set(found) == plain_search(rows, names, 2, 1)
+
+
+def test_rows_are_shuffled_only_for_dependencies_that_nearly_hold(spark, monkeypatch):
+    # Made up: half of the lines are one guest's, so that value is counted apart; two lines have another town.
+    rows = [(i, 0 if i % 2 else i // 8, i % 3, i % 7, f"town {0 if i % 2 else i // 8}") for i in range(4000)]
+    rows[1], rows[8] = (*rows[1][:4], "odd"), (*rows[8][:4], None)
+    table = spark.createDataFrame(rows, "line int, customer int, mode int, colour int, town string")
+    shuffled, count = [], discovery._disagreement
+
+    def recorded(rows, candidates, *rest):
+        shuffled.extend(candidates)
+        return count(rows, candidates, *rest)
+
+    monkeypatch.setattr(discovery, "_disagreement", recorded)
+    monkeypatch.setattr(discovery, "BLOCK_ROWS", 500)
+    found = {tuple(r) for r in discover_dependencies(table).collect()}
+    assert ("customer", "town", 2, 2) in found
+    assert found == plain_search([r.asDict() for r in table.collect()], table.columns, 2, 1)
+    assert len(shuffled) <= len(found) + 2
