@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens import schema
+from ledgerlens.operators.skew import is_broadcast
 from ledgerlens.plans import load, quality, views
-from ledgerlens.plans.totals import (MonthlyTotals, kpi_views, line_count, lines_that_may_differ, monthly_revenue,
-                                     monthly_totals, read_totals, refreshed_totals, row_changes, touched_months)
+from ledgerlens.plans.totals import (MonthlyTotals, TableChange, kpi_views, line_count, lines_that_may_differ,
+                                     monthly_revenue, monthly_totals, read_totals, refreshed_totals, row_changes,
+                                     touched_months)
 from ledgerlens.sources import sinks
 from ledgerlens.sources.tables import (Warehouse, conform, load_warehouse, region_seed, table_path,
                                        warehouse_from_frames)
@@ -108,30 +110,46 @@ MERGE_TABLES = (("customers", "customer_id"), ("products", "product_id"),
                 ("order_headers", "order_id"), ("order_items", "order_item_id"))
 
 
-def merge_by_key(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
-    """The merged table: incoming rows replace every stored row with their key."""
-    keys = incoming.select(key)
-    return stored.join(keys, stored[key].eqNullSafe(keys[key]), "left_anti").unionByName(incoming)
+def _matching(df: DataFrame, keys: DataFrame, key: str, how: str = "left_semi") -> DataFrame:
+    """Rows of ``df`` whose key is (``left_semi``) or is not (``left_anti``) among ``keys``; a null equals a null."""
+    return df.join(keys, df[key].eqNullSafe(keys[key]), how)
 
 
-def _write_merged(spark: SparkSession, export: DataFrame, stored: Warehouse, target: str) -> list[tuple]:
-    """Write the merged tables and return what changed in each."""
-    # Written once, so that all tables take the same copy of every line, and each reads only its own columns.
-    built = load.build_warehouse_frames(sinks.kept(load.latest_copy_per_line(export), f"{target}/incoming/lines"))
-    rows = []
+def _latest_lines(export: DataFrame, folder: str) -> DataFrame:
+    """The export with the latest copy of each line.
+
+    Most lines are exported once. Only those that came more than once are gathered
+    and compared as whole rows; the others are read from the export as they are.
+    """
+    repeated = sinks.kept(export.groupBy("row_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("row_id"),
+                          f"{folder}/repeated")
+    if not is_broadcast(repeated):
+        return sinks.kept(load.latest_copy_per_line(export), f"{folder}/lines")
+    latest = sinks.kept(load.latest_copy_per_line(_matching(export, repeated, "row_id")), f"{folder}/lines")
+    return _matching(export, repeated, "row_id", "left_anti").unionByName(latest)
+
+
+def _write_merged(spark: SparkSession, export: DataFrame, stored: Warehouse,
+                  target: str) -> tuple[list[tuple], dict[str, TableChange]]:
+    """Write the merged tables; return the row counts of each, and the rows in which it may differ from the stored one."""
+    built = load.build_warehouse_frames(_latest_lines(export, f"{target}/incoming"))
+    rows, changes = [], {}
     for name, key in MERGE_TABLES:
         old = conform(stored.table(name), schema.WAREHOUSE_SCHEMAS[name])
         new = sinks.kept(built[name].select(*old.columns), f"{target}/incoming/{name}")
-        merged, path = merge_by_key(old, new, key), table_path(f"{target}/tables", name)
+        # Keys alone are matched first: where few are known already, no whole row has to be shuffled.
+        known = sinks.kept(_matching(new.select(key), old.select(key), key), f"{target}/incoming/known_{name}")
+        merged, path = _matching(old, known, key, "left_anti").unionByName(new), table_path(f"{target}/tables", name)
         if name == "order_headers":
             sinks.write_orders_by_month(merged, path)
         else:
             sinks.write_parquet(merged, path)
-        stored_keys = old.select(key)
-        inserted = new.join(stored_keys, new[key].eqNullSafe(stored_keys[key]), "left_anti").count()
-        rows.append((name, old.count(), inserted, new.count() - inserted, spark.read.parquet(path).count()))
+        updated = known.count()
+        rows.append((name, old.count(), new.count() - updated, updated, spark.read.parquet(path).count()))
+        changes[name] = TableChange(_matching(old, known, key), _matching(new, known, key),
+                                    _matching(new, known, key, "left_anti"))
     sinks.write_parquet(stored.regions, table_path(f"{target}/tables", "regions"))
-    return rows
+    return rows, changes
 
 
 def warehouse_incremental_merge(spark: SparkSession, export: DataFrame, stored: Warehouse,
@@ -143,7 +161,7 @@ def warehouse_incremental_merge(spark: SparkSession, export: DataFrame, stored:
     current warehouse once all five are complete; a later merge starts from
     it (``current_warehouse``). Orders are stored by month (``orders_between``).
     """
-    rows = _write_merged(spark, export, stored, target)
+    rows, _ = _write_merged(spark, export, stored, target)
     sinks.mark_complete(spark, target)
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, "
                                        "rows_inserted bigint, rows_updated bigint, "
@@ -152,9 +170,10 @@ def warehouse_incremental_merge(spark: SparkSession, export: DataFrame, stored:
 
 @dataclass(frozen=True)
 class MergedVersion:
-    """The merged tables, and the monthly totals before and after the merge."""
+    """The merged tables, where they may differ from those before, and the monthly totals before and after the merge."""
 
     tables: Warehouse
+    changes: dict[str, TableChange]
     before: MonthlyTotals
     after: MonthlyTotals
 
@@ -166,17 +185,17 @@ def merge_with_totals(spark: SparkSession, export: DataFrame, stored: Warehouse,
     Only months that the merge touches are summed anew. ``totals`` are those of
     ``stored``; they are computed if the version before had none.
     """
-    _write_merged(spark, export, stored, target)
+    _, changes = _write_merged(spark, export, stored, target)
     merged = load_warehouse(spark, f"{target}/tables")
-    before = totals or monthly_totals(stored).checkpoint()
-    months = touched_months(stored, merged).checkpoint()
-    return MergedVersion(merged, before, refreshed_totals(before, merged, months).write(f"{target}/totals"))
+    before = totals or monthly_totals(stored).write(f"{target}/totals_before")
+    months = sinks.kept(touched_months(stored, merged, changes), f"{target}/touched_months")
+    return MergedVersion(merged, changes, before, refreshed_totals(before, merged, months).write(f"{target}/totals"))
 
 
 def current_totals(spark: SparkSession, base: str) -> MonthlyTotals | None:
     """The monthly totals of the newest complete refresh under ``base``."""
     run = sinks.current_run(spark, base)
-    return read_totals(spark, f"{run}/totals") if run and sinks.path_exists(spark, f"{run}/totals") else None
+    return read_totals(spark, f"{run}/totals") if run and sinks.path_exists(spark, f"{run}/totals/total=customers") else None
 
 
 def publish_snapshot(spark: SparkSession, folder: str, database: str = "ledgerlens") -> None:
@@ -227,12 +246,23 @@ def kpi_view_changes(spark: SparkSession, export: DataFrame, stored: Warehouse,
     version = merge_with_totals(spark, export, stored, target, totals)
     before, after = kpi_views(version.before, stored), kpi_views(version.after, version.tables)
     # Of the lines, which are many, only those that the merge may change are joined and compared.
-    old, new = lines_that_may_differ(stored, version.tables)
-    before["v_order_revenue"], after["v_order_revenue"] = views.order_revenue(old), views.order_revenue(new)
+    ids = sinks.kept(lines_that_may_differ(stored, version.changes), f"{target}/compared/ids")
+    before["v_order_revenue"], after["v_order_revenue"] = (
+        views.order_revenue(wh.with_tables(order_items=sinks.kept(
+            wh.order_items.join(ids, "order_item_id", "left_semi"), f"{target}/compared/{which}")))
+        for which, wh in (("before", stored), ("after", version.tables)))
+    # The export has the order of each of its lines.
+    orders = spark.read.parquet(f"{target}/incoming/order_headers")
+    new_lines = views.order_revenue(version.tables.with_tables(
+        order_items=version.changes["order_items"].new, order_headers=orders))
     counts = []
     for name in before:
+        if name != "v_order_revenue":
+            before[name] = sinks.kept(before[name], f"{target}/before/{name}")
         changes = row_changes(before[name], after[name]).withColumn("change", F.when(F.col("n") > 0, "added").otherwise("removed")) \
             .withColumn("n", F.explode(F.array_repeat(F.lit(1), F.abs("n").cast("int")))).drop("n")
+        if name == "v_order_revenue":
+            changes = changes.unionByName(new_lines.withColumn("change", F.lit("added")))
         changes.write.mode("errorifexists").partitionBy("change").parquet(f"{target}/changes/{name}")
         schema_of_changes = before[name].withColumn("change", F.lit("")).schema
         stored_changes = spark.read.schema(schema_of_changes).parquet(f"{target}/changes/{name}")

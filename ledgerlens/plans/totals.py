@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.plans import views
 from ledgerlens.session import ensure_checkpoint_dir
-from ledgerlens.sources.tables import Warehouse
+from ledgerlens.sources.tables import UNUSED_TEXT, Warehouse
 
 # Lines without an order have no month; their totals are kept under this one.
 NO_MONTH = 0
@@ -45,15 +45,32 @@ class MonthlyTotals:
         ensure_checkpoint_dir(self.customers.sparkSession)
         return MonthlyTotals(**{name: table.checkpoint() for name, table in self.tables().items()})
 
+    def together(self) -> DataFrame:
+        """The rows of all three tables, named in ``total``.
+
+        Read by one query, the lines and orders that they are summed from are shuffled once for all three.
+        """
+        named = [table.withColumn("total", F.lit(name)) for name, table in self.tables().items()]
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
+
     def write(self, folder: str) -> MonthlyTotals:
         """Write the tables into the new folder and return them as stored."""
-        for name, table in self.tables().items():
-            table.write.mode("errorifexists").parquet(f"{folder}/{name}")
+        self.together().write.mode("errorifexists").partitionBy("total").parquet(folder)
         return read_totals(self.customers.sparkSession, folder)
 
 
+TOTALS_COLUMNS = {
+    "customers": ("customer_id", "region_id", "state", "month", "orders", "sales", "priced_lines", "first_date", "last_date",
+                  "sold_orders", "sold_sales", "sold_lines", "first_sold_date", "last_sold_date"),
+    "products": ("product_id", "month", "lines", "sales", "bought_lines"),
+    "categories": ("category", "sub_category", "month", "orders", "lines", "sales", "priced_lines"),
+}
+
+
 def read_totals(spark: SparkSession, folder: str) -> MonthlyTotals:
-    return MonthlyTotals(*[spark.read.parquet(f"{folder}/{name}") for name in ("customers", "products", "categories")])
+    stored = spark.read.parquet(folder)
+    return MonthlyTotals(**{name: stored.where(F.col("total") == name).select(*columns)
+                            for name, columns in TOTALS_COLUMNS.items()})
 
 
 def _month(order_date):
@@ -61,8 +78,9 @@ def _month(order_date):
 
 
 def _headers(wh: Warehouse) -> DataFrame:
-    """Orders with their month and the number of times that each is stored."""
-    return wh.order_headers.groupBy("order_id", "customer_id", "order_date", "region_id", "state") \
+    """Orders with their month and the number of times that each is stored, gathered by order as the lines are."""
+    columns = ["order_id", "customer_id", "order_date", "region_id", "state"]
+    return wh.order_headers.select(columns).repartition("order_id").groupBy(columns) \
         .agg(F.count(F.lit(1)).alias("order_copies")).withColumn("month", _month(F.col("order_date")))
 
 
@@ -72,15 +90,15 @@ def _copies(table: DataFrame, key: str, name: str) -> DataFrame:
 
 def monthly_totals(wh: Warehouse, months: DataFrame | None = None) -> MonthlyTotals:
     """Sum the lines; with ``months`` (a column ``month``), only those of these months."""
-    headers, items = _headers(wh), wh.order_items
+    headers = _headers(wh)
+    # All three tables read the same lines by order, so that Spark shuffles these once. Missing ids get a text that
+    # matches nothing: else each table would leave out other lines first.
+    items = wh.order_items.select(*[F.coalesce(c, F.lit(UNUSED_TEXT)).alias(c) for c in ("order_id", "product_id")], "sales") \
+        .repartition("order_id") \
+        .join(headers.select("order_id", "month").distinct(), "order_id", "left") \
+        .withColumn("month", F.coalesce("month", F.lit(NO_MONTH)))
     if months is not None:
-        headers = headers.join(months, "month", "left_semi")
-        months_of_orders = _headers(wh).select("order_id", "month").distinct()
-        items = items.join(months_of_orders, "order_id", "left") \
-            .withColumn("month", F.coalesce("month", F.lit(NO_MONTH))).join(months, "month", "left_semi")
-    else:
-        items = items.join(headers.select("order_id", "month").distinct(), "order_id", "left") \
-            .withColumn("month", F.coalesce("month", F.lit(NO_MONTH)))
+        headers, items = headers.join(months, "month", "left_semi"), items.join(months, "month", "left_semi")
     sold = items.join(_copies(wh.products, "product_id", "copies"), "product_id", "left")
     per_order = sold.groupBy("order_id").agg(
         F.sum("sales").alias("sales"), F.count("sales").alias("priced_lines"),
@@ -107,7 +125,7 @@ def monthly_totals(wh: Warehouse, months: DataFrame | None = None) -> MonthlyTot
         .groupBy("category", "sub_category", "month", "order_id").agg(
             F.count(F.lit(1)).alias("lines"), F.sum("sales").alias("sales"), F.count("sales").alias("priced_lines"))
     categories = in_order.groupBy("category", "sub_category", "month").agg(
-        F.count("order_id").alias("orders"), F.sum("lines").alias("lines"),
+        F.count_if(F.col("order_id") != UNUSED_TEXT).alias("orders"), F.sum("lines").alias("lines"),
         F.sum("sales").cast("decimal(28,4)").alias("sales"), F.sum("priced_lines").alias("priced_lines"))
     return MonthlyTotals(customers, products, categories)
 
@@ -118,34 +136,51 @@ def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return rows.groupBy(before.columns).agg(F.sum("n").alias("n")).where("n != 0")
 
 
-def _changed(before: DataFrame, after: DataFrame, key: str, *columns: str) -> DataFrame:
-    """Keys of the rows that changed in the given columns."""
-    return row_changes(before.select(key, *columns), after.select(key, *columns)).select(key).distinct()
+@dataclass(frozen=True)
+class TableChange:
+    """The rows in which two versions of a table may differ.
+
+    ``new`` are rows whose key only the later version has. They need no comparison,
+    unlike those of ``before`` and ``after``.
+    """
+
+    before: DataFrame
+    after: DataFrame
+    new: DataFrame
+
+    def rows(self, *columns: str) -> DataFrame:
+        """The rows that differ in these columns, of either version."""
+        return row_changes(self.before.select(*columns), self.after.select(*columns)).select(*columns) \
+            .union(self.new.select(*columns))
+
+
+def _whole_tables(before: Warehouse, after: Warehouse) -> dict[str, TableChange]:
+    return {name: TableChange(table, after.table(name), after.table(name).where(F.lit(False)))
+            for name, table in before.tables().items()}
 
 
-def touched_months(before: Warehouse, after: Warehouse) -> DataFrame:
+def touched_months(before: Warehouse, after: Warehouse, changes: dict[str, TableChange] | None = None) -> DataFrame:
     """The months, of either version, whose totals may differ between two versions of the warehouse.
 
     Names and segments are no part of the totals, so a customer that only
-    got another name touches no month.
+    got another name touches no month. Without ``changes``, the tables are compared whole.
     """
-    lines = _changed(before.order_items, after.order_items, "order_item_id", "order_id", "product_id", "sales")
-    orders = _changed(before.order_headers, after.order_headers, "order_id", "customer_id", "order_date", "region_id", "state")
-    products = _changed(before.products, after.products, "product_id", "category", "sub_category")
-    customers = _copies(before.customers, "customer_id", "n").select("customer_id")
-    others = _copies(after.customers, "customer_id", "n").select("customer_id")
-    customers = customers.join(others, "customer_id", "left_anti").union(others.join(customers, "customer_id", "left_anti"))
-    found = []
-    for wh in (before, after):
-        headers = wh.order_headers.select("order_id", "customer_id", _month(F.col("order_date")).alias("month"))
-        changed_lines = wh.order_items.join(lines, "order_item_id", "left_semi").select("order_id") \
-            .union(wh.order_items.join(products, "product_id", "left_semi").select("order_id"))
-        found += [headers.join(orders, "order_id", "left_semi").select("month"),
-                  headers.join(customers, "customer_id", "left_semi").select("month"),
-                  changed_lines.distinct().join(headers, "order_id", "left")
-                  .select(F.coalesce("month", F.lit(NO_MONTH)).alias("month"))]
-    # Lines of an order that has come or gone move from or to no month.
-    found.append(found[0].sparkSession.createDataFrame([(NO_MONTH,)], "month int"))
+    changes = changes or _whole_tables(before, after)
+    month = _month(F.col("order_date")).alias("month")
+    orders = changes["order_headers"].rows("order_id", "customer_id", "order_date", "region_id", "state")
+    products = changes["products"].rows("product_id", "category", "sub_category").select("product_id")
+    customers = changes["customers"]
+    old, new = (_copies(table, "customer_id", "n").select("customer_id") for table in (customers.before, customers.after))
+    buyers = old.join(new, "customer_id", "left_anti").union(new.join(old, "customer_id", "left_anti")) \
+        .union(customers.new.select("customer_id"))
+    # An order that changed itself is in ``orders`` with both its months; any other has the same month in both versions.
+    lines = changes["order_items"].rows("order_item_id", "order_id", "product_id", "sales").select("order_id") \
+        .union(after.order_items.join(products, "product_id", "left_semi").select("order_id"))
+    found = [orders.select(month),
+             after.order_headers.join(buyers, "customer_id", "left_semi").select(month),
+             after.order_headers.select("order_id", "order_date").join(lines.distinct(), "order_id", "left_semi").select(month),
+             # Lines of an order that has come or gone move from or to no month.
+             before.regions.sparkSession.createDataFrame([(NO_MONTH,)], "month int")]
     return reduce(DataFrame.union, found).distinct()
 
 
@@ -156,21 +191,17 @@ def refreshed_totals(totals: MonthlyTotals, after: Warehouse, months: DataFrame)
                             for name, old in totals.tables().items()})
 
 
-def lines_that_may_differ(before: Warehouse, after: Warehouse) -> tuple[Warehouse, Warehouse]:
-    """Both versions with only those lines whose row in the line view may not be the same."""
-    lines, orders, products, customers = (
-        _changed(before.table(name), after.table(name), key, *[c for c in before.table(name).columns if c != key])
-        for name, key in (("order_items", "order_item_id"), ("order_headers", "order_id"),
-                          ("products", "product_id"), ("customers", "customer_id")))
-    narrowed = []
-    for wh in (before, after):
-        concerned = wh.order_headers.join(customers, "customer_id", "left_semi").select("order_id").union(orders).distinct()
-        items = wh.order_items
-        for key, keys in (("order_item_id", lines), ("order_id", concerned), ("product_id", products)):
-            items = items.join(keys.withColumn(f"by_{key}", F.lit(True)), key, "left")
-        found = items.where(F.coalesce("by_order_item_id", "by_order_id", "by_product_id"))
-        narrowed.append(wh.with_tables(order_items=found.select(wh.order_items.columns)))
-    return narrowed[0], narrowed[1]
+def lines_that_may_differ(before: Warehouse, changes: dict[str, TableChange]) -> DataFrame:
+    """The ids of lines, other than new ones, whose row in the line view may not be the same after the changes."""
+    orders, products, customers = (
+        changes[name].rows(*before.table(name).columns).select(key)
+        for name, key in (("order_headers", "order_id"), ("products", "product_id"), ("customers", "customer_id")))
+    changed = changes["order_items"]
+    lines = row_changes(changed.before, changed.after).select("order_item_id")
+    orders = orders.union(before.order_headers.join(customers, "customer_id", "left_semi").select("order_id")).distinct()
+    items = before.order_items
+    return lines.union(items.select("order_item_id", "order_id").join(orders, "order_id", "left_semi").select("order_item_id")) \
+        .union(items.join(products, "product_id", "left_semi").select("order_item_id")).distinct()
 
 
 # ------------------------------------------------------------ views from totals
@@ -241,7 +272,9 @@ def kpi_summary(totals: MonthlyTotals, wh: Warehouse) -> DataFrame:
 
 def kpi_views(totals: MonthlyTotals, wh: Warehouse) -> dict[str, DataFrame]:
     """The eight KPI views by name; all but the view of single lines come from the totals."""
-    per_customer = customer_totals(totals, wh)
+    ensure_checkpoint_dir(wh.customers.sparkSession)
+    # Two views rank the customers several times over.
+    per_customer = customer_totals(totals, wh).checkpoint()
     return {
         "v_order_revenue": views.order_revenue(wh),
         "v_monthly_revenue": monthly_revenue(totals, wh),

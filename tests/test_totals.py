@@ -59,6 +59,23 @@ def test_only_touched_months_are_summed_anew(spark, data_root, scratch_dir):
     _assert_same_views(totals.kpi_views(after, changed), changed)
 
 
+def test_totals_shuffle_the_lines_once(spark, data_root):
+    together = totals.monthly_totals(load_warehouse(spark, f"{data_root}/sf0.001")).together()
+    together.collect()
+    plan = together._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    lines = [x for x in plan.splitlines() if "ReusedExchange [order_id" in x and ", product_id" in x]
+    assert len(lines) == 2
+
+
+def test_lines_with_new_ids_are_not_compared(spark, data_root, scratch_dir):
+    data = f"{data_root}/sf0.001"
+    export, stored = load_export(spark, data), load_warehouse(spark, data)
+    refresh.kpi_view_changes(spark, export, stored, f"{scratch_dir}/a")
+    known = {r[0] for r in stored.order_items.select("order_item_id").collect()}
+    compared = {r[0] for r in spark.read.parquet(f"{scratch_dir}/a/compared/after").select("order_item_id").collect()}
+    assert compared <= known
+
+
 def test_changes_bring_a_copy_of_each_view_up_to_date(spark, data_root, scratch_dir):
     export, stored = load_export(spark, f"{data_root}/odd"), load_warehouse(spark, f"{data_root}/odd")
     counts = {r["view_name"]: r for r in refresh.kpi_view_changes(spark, export, stored, f"{scratch_dir}/a").collect()}

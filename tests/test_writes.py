@@ -293,3 +293,11 @@ def test_lines_are_kept_by_column(spark, data_root, monkeypatch, job):
 
     monkeypatch.setattr(type(spark.range(0)), "checkpoint", fail)
     assert getattr(jobs, job)(spark, f"{data_root}/sf0.001").count()
+
+
+def test_only_repeated_lines_are_gathered_whole(spark, data_root, scratch_dir):
+    data = f"{data_root}/sf0.01"
+    export = load_export(spark, data)
+    refresh.warehouse_incremental_merge(spark, export, load_warehouse(spark, data), scratch_dir + "/merge")
+    repeated = export.groupBy("row_id").count().where("count > 1").count()
+    assert 0 < repeated == spark.read.parquet(f"{scratch_dir}/merge/incoming/lines").count()
