@@ -135,15 +135,21 @@ def _write_merged(spark: SparkSession, export: DataFrame, stored: Warehouse,
     built = load.build_warehouse_frames(_latest_lines(export, f"{target}/incoming"))
     rows, changes = [], {}
     for name, key in MERGE_TABLES:
-        old = conform(stored.table(name), schema.WAREHOUSE_SCHEMAS[name])
-        new = sinks.kept(built[name].select(*old.columns), f"{target}/incoming/{name}")
+        columns, path = schema.WAREHOUSE_SCHEMAS[name], table_path(f"{target}/tables", name)
+        old, new = conform(stored.table(name), columns), conform(built[name], columns)
+        # Incoming rows are written once, as a part of the merged table, and read from there.
+        if name == "order_headers":
+            sinks.write_orders_by_month(new, f"{path}/incoming=true", gather=False)
+        else:
+            new.write.mode("errorifexists").parquet(f"{path}/incoming=true")
+        new = spark.read.schema(columns).parquet(f"{path}/incoming=true").select(*old.columns)
         # Keys alone are matched first: where few are known already, no whole row has to be shuffled.
         known = sinks.kept(_matching(new.select(key), old.select(key), key), f"{target}/incoming/known_{name}")
-        merged, path = _matching(old, known, key, "left_anti").unionByName(new), table_path(f"{target}/tables", name)
+        others = _matching(old, known, key, "left_anti")
         if name == "order_headers":
-            sinks.write_orders_by_month(merged, path)
+            sinks.write_orders_by_month(others, f"{path}/incoming=false")
         else:
-            sinks.write_parquet(merged, path)
+            others.write.mode("errorifexists").parquet(f"{path}/incoming=false")
         updated = known.count()
         rows.append((name, old.count(), new.count() - updated, updated, spark.read.parquet(path).count()))
         changes[name] = TableChange(_matching(old, known, key), _matching(new, known, key),
@@ -252,7 +258,7 @@ def kpi_view_changes(spark: SparkSession, export: DataFrame, stored: Warehouse,
             wh.order_items.join(ids, "order_item_id", "left_semi"), f"{target}/compared/{which}")))
         for which, wh in (("before", stored), ("after", version.tables)))
     # The export has the order of each of its lines.
-    orders = spark.read.parquet(f"{target}/incoming/order_headers")
+    orders = conform(spark.read.parquet(f"{table_path(f'{target}/tables', 'order_headers')}/incoming=true"), schema.ORDER_HEADERS)
     new_lines = views.order_revenue(version.tables.with_tables(
         order_items=version.changes["order_items"].new, order_headers=orders))
     counts = []

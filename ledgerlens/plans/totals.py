@@ -22,12 +22,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.skew import sent_whole
 from ledgerlens.plans import views
 from ledgerlens.session import ensure_checkpoint_dir
 from ledgerlens.sources.tables import UNUSED_TEXT, Warehouse
 
 # Lines without an order have no month; their totals are kept under this one.
 NO_MONTH = 0
+# So many order ids with their months, some 50 MB, are sent whole to every task.
+FEW_ORDERS = 500_000
 
 
 @dataclass(frozen=True)
@@ -115,8 +118,10 @@ def monthly_totals(wh: Warehouse, months: DataFrame | None = None) -> MonthlyTot
         F.sum(F.col("sold_lines") * copies).alias("sold_lines"),
         F.min(F.when(is_sold, F.col("order_date"))).alias("first_sold_date"),
         F.max(F.when(is_sold, F.col("order_date"))).alias("last_sold_date"))
-    buyers = _copies(wh.customers, "customer_id", "buyers").select("customer_id")
-    bought = headers.join(buyers, "customer_id", "left_semi").select("order_id", F.lit(True).alias("bought")).distinct()
+    # Only the two ids are shuffled to find the orders of known buyers.
+    bought = wh.order_headers.select("order_id", "customer_id")\
+        .join(sent_whole(wh.customers.select("customer_id")), "customer_id", "left_semi") \
+        .select("order_id").distinct().withColumn("bought", F.lit(True))
     products = items.join(bought, "order_id", "left").groupBy("product_id", "month").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("sales").cast("decimal(28,4)").alias("sales"),
         F.count("bought").alias("bought_lines"))
@@ -159,6 +164,11 @@ def _whole_tables(before: Warehouse, after: Warehouse) -> dict[str, TableChange]
             for name, table in before.tables().items()}
 
 
+def _months(rows: DataFrame) -> set[int]:
+    """The different months of the rows: a few hundred at most, as they are calendar months."""
+    return {r[0] for r in rows.distinct().collect()}
+
+
 def touched_months(before: Warehouse, after: Warehouse, changes: dict[str, TableChange] | None = None) -> DataFrame:
     """The months, of either version, whose totals may differ between two versions of the warehouse.
 
@@ -173,15 +183,20 @@ def touched_months(before: Warehouse, after: Warehouse, changes: dict[str, Table
     old, new = (_copies(table, "customer_id", "n").select("customer_id") for table in (customers.before, customers.after))
     buyers = old.join(new, "customer_id", "left_anti").union(new.join(old, "customer_id", "left_anti")) \
         .union(customers.new.select("customer_id"))
+    # Lines of an order that has come or gone move from or to no month.
+    found = {NO_MONTH} | _months(orders.select(month).union(
+        after.order_headers.join(buyers, "customer_id", "left_semi").select(month)))
+    # Lines are many, so they are only read for the months that are not known to be touched yet.
     # An order that changed itself is in ``orders`` with both its months; any other has the same month in both versions.
-    lines = changes["order_items"].rows("order_item_id", "order_id", "product_id", "sales").select("order_id") \
-        .union(after.order_items.join(products, "product_id", "left_semi").select("order_id"))
-    found = [orders.select(month),
-             after.order_headers.join(buyers, "customer_id", "left_semi").select(month),
-             after.order_headers.select("order_id", "order_date").join(lines.distinct(), "order_id", "left_semi").select(month),
-             # Lines of an order that has come or gone move from or to no month.
-             before.regions.sparkSession.createDataFrame([(NO_MONTH,)], "month int")]
-    return reduce(DataFrame.union, found).distinct()
+    others = after.order_headers.select("order_id", month).where(~F.col("month").isin(found))
+    count = others.count()
+    if count:
+        others = F.broadcast(others) if count <= FEW_ORDERS else others
+        lines = changes["order_items"].rows("order_item_id", "order_id", "product_id", "sales")
+        found |= _months(lines.join(others, "order_id").select("month").union(
+            # No semi-join: Spark would do that first, with all lines.
+            after.order_items.join(others, "order_id").join(products, "product_id").select("month")))
+    return before.regions.sparkSession.createDataFrame([(m,) for m in sorted(found)], "month int")
 
 
 def refreshed_totals(totals: MonthlyTotals, after: Warehouse, months: DataFrame) -> MonthlyTotals:
@@ -257,9 +272,12 @@ def top_products_per_category(totals: MonthlyTotals, wh: Warehouse) -> DataFrame
 
 
 def kpi_summary(totals: MonthlyTotals, wh: Warehouse) -> DataFrame:
-    per_customer = _known_buyers(totals, wh).groupBy("customer_id").agg(
-        F.sum("revenue").alias("revenue"), F.sum("sold_orders").alias("orders"),
-        F.min("first_sold_date").alias("first_date"), F.max("last_sold_date").alias("last_date"))
+    # Summed up before the join, so that one row per customer is shuffled.
+    per_customer = totals.customers.where("sold_lines > 0").groupBy("customer_id").agg(
+        F.sum("sold_sales").cast("decimal(28,4)").alias("sales"), F.sum("sold_orders").alias("orders"),
+        F.min("first_sold_date").alias("first_date"), F.max("last_sold_date").alias("last_date")) \
+        .join(_copies(wh.customers, "customer_id", "copies"), "customer_id") \
+        .withColumn("revenue", F.col("sales") * F.col("copies"))
     products = totals.products.where("bought_lines > 0").join(wh.products, "product_id", "left_semi") \
         .select("product_id").distinct().agg(F.count(F.lit(1)).alias("total_products"))
     found = per_customer.agg(

@@ -59,13 +59,15 @@ def write_tables(tables: Mapping[str, DataFrame], target: str,
     return counts
 
 
-def write_orders_by_month(orders: DataFrame, path: str) -> None:
+def write_orders_by_month(orders: DataFrame, path: str, gather: bool = True) -> None:
     """Store order headers in a folder for each month, in order of date within its files.
 
     ``sources.tables.orders_between`` then reads only the months of a date
-    range, and of their files only the parts that hold its dates.
+    range, and of their files only the parts that hold its dates. Without
+    ``gather``, the orders are not shuffled, and a month has a file from each task that holds some of it.
     """
-    orders.withColumn("month", F.trunc("order_date", "MM")).repartition("month") \
+    dated = orders.withColumn("month", F.trunc("order_date", "MM"))
+    (dated.repartition("month") if gather else dated) \
         .sortWithinPartitions("month", "order_date").write.mode("errorifexists").partitionBy("month").parquet(path)
 
 

@@ -67,6 +67,19 @@ def test_totals_shuffle_the_lines_once(spark, data_root):
     assert len(lines) == 2
 
 
+def test_the_line_view_is_not_shuffled_by_product(spark, data_root):
+    wh = load_warehouse(spark, f"{data_root}/sf0.01")
+    size = wh.products._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # The catalogue is somewhat larger than what Spark sends whole to every task on its own.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", str(int(size / 1.5)))
+    try:
+        plan = views.order_revenue(wh)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "Exchange hashpartitioning(order_id" in plan and "Exchange hashpartitioning(product_id" not in plan
+
+
 def test_lines_with_new_ids_are_not_compared(spark, data_root, scratch_dir):
     data = f"{data_root}/sf0.001"
     export, stored = load_export(spark, data), load_warehouse(spark, data)

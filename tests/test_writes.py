@@ -301,3 +301,12 @@ def test_only_repeated_lines_are_gathered_whole(spark, data_root, scratch_dir):
     refresh.warehouse_incremental_merge(spark, export, load_warehouse(spark, data), scratch_dir + "/merge")
     repeated = export.groupBy("row_id").count().where("count > 1").count()
     assert 0 < repeated == spark.read.parquet(f"{scratch_dir}/merge/incoming/lines").count()
+
+
+def test_incoming_rows_are_written_once(spark, data_root, scratch_dir):
+    data = f"{data_root}/sf0.001"
+    export = load_export(spark, data)
+    refresh.warehouse_incremental_merge(spark, export, load_warehouse(spark, data), scratch_dir + "/merge")
+    assert not sinks.path_exists(spark, f"{scratch_dir}/merge/incoming/order_items")
+    incoming = spark.read.parquet(f"{scratch_dir}/merge/tables/order_items.parquet").where("incoming = 'true'")
+    assert incoming.count() == load.split_kept_rejected(load.latest_copy_per_line(export))[0].count()
